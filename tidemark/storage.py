@@ -102,11 +102,35 @@ def delete_inside(spark: SparkSession, root: str, paths: list[str]) -> int:
     return deleted
 
 
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file (a marker or a note) atomically enough for one writer."""
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small text file."""
     fs, p = _fs(spark, path)
-    out = fs.create(p, True)
+    stream = fs.open(p)
+    try:
+        reader = spark._jvm.java.io.BufferedReader(
+            spark._jvm.java.io.InputStreamReader(stream, "UTF-8")
+        )
+        lines = []
+        line = reader.readLine()
+        while line is not None:
+            lines.append(line)
+            line = reader.readLine()
+        return "\n".join(lines)
+    finally:
+        stream.close()
+
+
+def create_text(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file; False when it already exists (never overwrites)."""
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        return False
+    try:
+        out = fs.create(p, False)
+    except Exception:
+        return False
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
+    return True
