@@ -68,9 +68,13 @@ def merge(
     not_matched: Sequence[Clause] = (),
     not_matched_by_source: Sequence[Clause] = (),
     check_unique_source: bool = True,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Merge ``source`` into ``target`` on equal ``on`` keys.
 
+    ``carry`` names target columns whose old values are kept as ``_old_<c>``,
+    for change detection and for finding the partitions rows leave.
+
     The join is a full outer join only when unmatched source rows can be
     inserted; otherwise a left outer join keeps the target side, which Spark
     may run as a broadcast join when the source is small.
@@ -137,12 +141,14 @@ def merge(
     action = F.lit("keep")
     for label, kind in kinds.items():
         action = F.when(F.col("__c") == label, kind).otherwise(action)
-    return joined.select(*out, action.alias(ACTION))
+    old = [t(c).alias(f"_old_{c}") for c in carry]
+    return joined.select(*out, *old, action.alias(ACTION))
 
 
 def apply(merged: DataFrame) -> DataFrame:
-    """The merged rows without deletes and without the action column."""
-    return merged.where(F.col(ACTION) != "delete").drop(ACTION)
+    """The merged rows without deletes, the action column and carried values."""
+    extra = [c for c in merged.columns if c.startswith("_old_")]
+    return merged.where(F.col(ACTION) != "delete").drop(ACTION, *extra)
 
 
 def metrics(merged: DataFrame) -> dict[str, int]:

@@ -12,6 +12,7 @@ works for local paths, HDFS and object stores.
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 
@@ -44,6 +45,15 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex[:12]}"
 
 
+def _local(path: str) -> str | None:
+    """The OS path of a local-file location, else None (use Hadoop's FileSystem)."""
+    if path.startswith("file:"):
+        return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
+    if path.startswith("/"):
+        return path
+    return None
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
@@ -51,17 +61,32 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    if _local(path):
+        return os.path.exists(_local(path))
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:
+    if _local(path):
+        os.makedirs(_local(path), exist_ok=True)
+        return
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
 
 
 def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool, int]]:
     """Entries of a folder as (name, is_dir, size); empty when it is absent."""
+    local = _local(path)
+    if local:
+        if not os.path.isdir(local):
+            return []
+        out = []
+        with os.scandir(local) as it:
+            for e in it:
+                d = e.is_dir()
+                out.append((e.name, d, 0 if d else e.stat().st_size))
+        return out
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -104,6 +129,10 @@ def delete_inside(spark: SparkSession, root: str, paths: list[str]) -> int:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
+    local = _local(path)
+    if local:
+        with open(local, encoding="utf-8") as f:
+            return f.read()
     fs, p = _fs(spark, path)
     stream = fs.open(p)
     try:
@@ -122,6 +151,15 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small text file; False when it already exists (never overwrites)."""
+    local = _local(path)
+    if local:
+        os.makedirs(os.path.dirname(local), exist_ok=True)
+        try:
+            with open(local, "x", encoding="utf-8") as f:
+                f.write(text)
+        except FileExistsError:
+            return False
+        return True
     fs, p = _fs(spark, path)
     if fs.exists(p):
         return False

@@ -86,6 +86,16 @@ def _jsonable(v):
     return v
 
 
+def _sql_text(v) -> str:
+    """A SQL literal for a partition value or commit id."""
+    if isinstance(v, bool):
+        return "TRUE" if v else "FALSE"
+    if isinstance(v, (int, float)):
+        return repr(v)
+    text = str(v).replace("\\", "\\\\").replace("'", "\\'")
+    return f"'{text}'"
+
+
 def _now_ms() -> int:
     return int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
 
@@ -99,6 +109,7 @@ class VersionedTable:
         self.data = f"{self.root}/data"
         self.log_dir = f"{self.root}/_log"
         self.tomb_dir = f"{self.root}/_tombstones"
+        self._cache: dict[str, dict] = {}
 
     # ----------------------------------------------------------------- log
     def log(self) -> list[dict]:
@@ -107,7 +118,10 @@ class VersionedTable:
         for name, is_dir, _ in storage.list_dir(self.spark, self.log_dir):
             if is_dir or not name.endswith(".json"):
                 continue
-            entries.append(json.loads(storage.read_text(self.spark, f"{self.log_dir}/{name}")))
+            if name not in self._cache:
+                text = storage.read_text(self.spark, f"{self.log_dir}/{name}")
+                self._cache[name] = json.loads(text)
+            entries.append(self._cache[name])
         return sorted(entries, key=lambda e: (e["version"], e.get("seq", 0)))
 
     def commits(self) -> list[dict]:
@@ -166,13 +180,25 @@ class VersionedTable:
         return {e["batch_id"] for e in self.commits() if e.get("batch_id") is not None}
 
     # ---------------------------------------------------------------- read
-    def _pmatch(self, spec: Spec, values: Sequence) -> Column:
+    def _pmatch_sql(self, spec: Spec, values: Sequence) -> str:
         conds = []
         for c, v in zip(spec.partition_by, values):
-            dtype = spec.schema[c].dataType
-            lit = F.lit(None).cast(dtype) if v is None else F.lit(v).cast(dtype)
-            conds.append(F.col(c).eqNullSafe(lit))
-        return reduce(lambda a, b: a & b, conds)
+            dtype = spec.schema[c].dataType.simpleString()
+            if v is None:
+                conds.append(f"`{c}` IS NULL")
+            else:
+                conds.append(f"`{c}` = CAST({_sql_text(v)} AS {dtype})")
+        return "(" + " AND ".join(conds) + ")"
+
+    def _pmatch(self, spec: Spec, values: Sequence) -> Column:
+        """A predicate matching one partition (null matches null)."""
+        return F.expr(self._pmatch_sql(spec, values))
+
+    def partitions_predicate(self, spec: Spec, partitions: Sequence[Sequence]) -> Column:
+        """A predicate matching any of ``partitions``, built as one SQL expression."""
+        if not partitions:
+            return F.lit(False)
+        return F.expr(" OR ".join(self._pmatch_sql(spec, p) for p in partitions))
 
     def _live_predicate(self, version: int) -> tuple[Spec, Column, list[dict]]:
         commits = [e for e in self.commits() if e["version"] <= version]
@@ -192,23 +218,36 @@ class VersionedTable:
                 for p in e["replaced_partitions"]:
                     lower[tuple(p)] = i
         ids = [e["commit_id"] for e in live]
-        pred = None
-        for p, i in lower.items():
-            cond = self._pmatch(spec, p)
-            allowed = F.col("_commit").isin(ids[i:])
-            pred = F.when(cond, allowed) if pred is None else pred.when(cond, allowed)
-        default = F.col("_commit").isin(ids)
-        pred = default if pred is None else pred.otherwise(default)
+
+        def among(some):
+            return "_commit IN (" + ", ".join(_sql_text(i) for i in some) + ")"
+
+        if lower:
+            branches = " ".join(
+                f"WHEN {self._pmatch_sql(spec, p)} THEN {among(ids[i:])}" for p, i in lower.items()
+            )
+            pred = F.expr(f"CASE {branches} ELSE {among(ids)} END")
+        else:
+            pred = F.expr(among(ids))
+        self._live_ids = ids
         return spec, pred, commits
 
+    def _scan(self, spec: Spec, ids: Sequence[str]) -> DataFrame:
+        """Rows of the given commits only: only their directories are listed."""
+        schema = T.StructType(list(spec.schema.fields) + [T.StructField("_commit", T.StringType())])
+        paths = [f"{self.data}/_commit={i}" for i in ids]
+        paths = [p for p in paths if storage.exists(self.spark, p)]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.data).parquet(*paths)
+
     def read(self, version: int | None = None, with_commit: bool = False) -> DataFrame:
         """The rows of ``version`` (default: the latest) with that version's schema."""
         if version is None:
             version = self.latest_version()
         spec, pred, commits = self._live_predicate(version)
         fields = list(spec.schema.fields)
-        schema = T.StructType(fields + [T.StructField("_commit", T.StringType())])
-        rows = self.spark.read.schema(schema).parquet(self.data).where(pred)
+        rows = self._scan(spec, self._live_ids).where(pred)
         tombstoned = [e for e in self.log() if e["kind"] == "tombstone" and e["version"] <= version]
         if tombstoned:
             rows = self._hide_tombstoned(rows, tombstoned)
@@ -250,7 +289,15 @@ class VersionedTable:
             raise RuntimeError(f"concurrent commit of version {entry['version']} to {self.root}")
 
     def _write(self, df: DataFrame, spec: Spec, commit_id: str) -> None:
+        """Write one commit's rows.
+
+        Partitioned writes are rebalanced on the partition columns first, so
+        each partition is written by one task (a few files, not one per input
+        split), while adaptive execution still splits an oversized partition.
+        """
         df = df.select(*[f.name for f in spec.schema.fields])
+        if spec.partition_by:
+            df = df.hint("rebalance", *spec.partition_by)
         writer = df.write.mode("errorifexists")
         if spec.partition_by:
             writer = writer.partitionBy(*spec.partition_by)
@@ -278,14 +325,20 @@ class VersionedTable:
         batch_id: int | None = None,
         data_change: bool = True,
         committed_at_ms: int | None = None,
+        checked: bool = False,
     ) -> int:
-        """Write ``df`` as the next version and log it; returns the version."""
+        """Write ``df`` as the next version and log it; returns the version.
+
+        ``checked`` tells that the caller already verified the partition
+        values, saving the extra scan.
+        """
         version = self._next_version()
         if spec is None:
             spec = self.spec()
         commit_id = f"{version:012d}-{uuid.uuid4().hex[:8]}"
         if df is not None:
-            self._check_partition_values(df, spec)
+            if not checked:
+                self._check_partition_values(df, spec)
             self._write(df, spec, commit_id)
         if not spec.partition_by and replaced == "partitions":
             replaced = "all"
@@ -410,14 +463,13 @@ class VersionedTable:
                        .select(*spec.partition_by).distinct().collect()]
             if not touched:
                 return self.latest_version()
-            keep = current.where(reduce(lambda a, b: a | b, [self._pmatch(spec, p) for p in touched]))
+            keep = current.where(self.partitions_predicate(spec, touched))
             return self.replace_partitions(keep, touched, operation="PURGE", data_change=False)
         return self.overwrite(current, operation="PURGE", data_change=False)
 
     def _read_without_tombstones(self) -> DataFrame:
         spec, pred, _ = self._live_predicate(self.latest_version())
-        schema = T.StructType(list(spec.schema.fields) + [T.StructField("_commit", T.StringType())])
-        return self.spark.read.schema(schema).parquet(self.data).where(pred)
+        return self._scan(spec, self._live_ids).where(pred)
 
     # ----------------------------------------------------------- expiry
     def record_expiry(self, oldest_readable: int) -> None:
