@@ -385,6 +385,61 @@ class VersionedTable:
         return self.commit(df, operation=operation, replaced="none", spec=spec,
                            parameters={"mode": "Append", **kw.pop("parameters", {})}, **kw)
 
+    def append_batches(
+        self,
+        df: DataFrame,
+        batch_col: str,
+        committed_at: Mapping[int, int] | None = None,
+        operation: str = "WRITE",
+    ) -> list[int]:
+        """Append each value of ``batch_col``, in ascending order, as its own version.
+
+        All batches are written by one distributed job into per-version
+        directories, then one log entry per batch is created in batch order;
+        the result is the same as appending the batches one by one, without a
+        Spark job per batch.  Batches already recorded in the log are skipped,
+        so a rerun after an interruption adds only what is missing.
+        ``committed_at`` optionally gives a commit time (ms) per batch.
+        """
+        spec = self.spec()
+        done = self.applied_batches()
+        batches = sorted(
+            r[0] for r in df.select(batch_col).distinct().collect() if r[0] not in done
+        )
+        if not batches:
+            return []
+        first = self._next_version()
+        tag = uuid.uuid4().hex[:8]
+        ids = {b: f"{first + i:012d}-{tag}" for i, b in enumerate(batches)}
+        mapping = self.spark.createDataFrame(
+            [(b, cid) for b, cid in ids.items()],
+            T.StructType([T.StructField(batch_col, df.schema[batch_col].dataType),
+                          T.StructField("_commit", T.StringType())]),
+        )
+        self._check_partition_values(df, spec)
+        rows = df.join(F.broadcast(mapping), batch_col).select(
+            *[f.name for f in spec.schema.fields], "_commit")
+        rows = rows.hint("rebalance", "_commit", *spec.partition_by)
+        rows.write.mode("append").partitionBy("_commit", *spec.partition_by).parquet(self.data)
+        versions = []
+        for i, b in enumerate(batches):
+            version = first + i
+            self._log_entry({
+                "kind": "commit", "version": version, "commit_id": ids[b],
+                "committed_at": (committed_at or {}).get(b, _now_ms()),
+                "operation": operation, "parameters": {"mode": "Append", "batch": str(b)},
+                "metrics": {}, "replaced": "none", "replaced_partitions": [],
+                "batch_id": b, "data_change": True, "spec": spec.to_json(),
+            })
+            versions.append(version)
+        return versions
+
+    def read_commit(self, version: int) -> DataFrame:
+        """Only the rows written by the commit of ``version``."""
+        e = self._entry(version)
+        spec = Spec.from_json(e["spec"])
+        return self._scan(spec, [e["commit_id"]]).select(*[f.name for f in spec.schema.fields])
+
     def overwrite(self, df: DataFrame, operation: str = "WRITE", **kw) -> int:
         """Replace every row as a new version; older versions stay readable."""
         spec = kw.pop("spec", None) or self.spec()
