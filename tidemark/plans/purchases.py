@@ -124,10 +124,8 @@ def appended_purchases(spark: SparkSession, folder: str) -> VersionedTable:
     rows = _purchases(spark, folder)
     table = VersionedTable(spark, storage.run_folder(spark, "purchases_appended"))
     arrivals = {
-        r["batch_id"]: int(r["t"].replace(tzinfo=r["t"].tzinfo or dt.timezone.utc).timestamp() * 1000)
-        for r in rows.groupBy("batch_id").agg(
-            F.unix_micros(F.max("loaded_at")).alias("us")).select(
-            "batch_id", F.timestamp_micros("us").alias("t")).collect()
+        r["batch_id"]: r["ms"]
+        for r in rows.groupBy("batch_id").agg(F.unix_millis(F.max("loaded_at")).alias("ms")).collect()
     }
     # The empty version 0 shares the first batch's time, so no earlier time can be read.
     table.create(rows.limit(0), operation="CREATE", committed_at_ms=min(arrivals.values(), default=0))
