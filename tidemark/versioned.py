@@ -235,23 +235,38 @@ class VersionedTable:
     def _scan(self, spec: Spec, ids: Sequence[str]) -> DataFrame:
         """Rows of the given commits only: only their directories are listed."""
         schema = T.StructType(list(spec.schema.fields) + [T.StructField("_commit", T.StringType())])
+        if len(ids) > 64:
+            # Many commits: one listing of the whole folder is cheaper than one per
+            # commit; the caller's predicate on _commit prunes what is not live.
+            if not storage.exists(self.spark, self.data):
+                return self.spark.createDataFrame([], schema)
+            return self.spark.read.schema(schema).parquet(self.data)
         paths = [f"{self.data}/_commit={i}" for i in ids]
         paths = [p for p in paths if storage.exists(self.spark, p)]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", self.data).parquet(*paths)
 
-    def read(self, version: int | None = None, with_commit: bool = False) -> DataFrame:
-        """The rows of ``version`` (default: the latest) with that version's schema."""
+    def read(
+        self, version: int | None = None, with_commit: bool = False, with_file: bool = False
+    ) -> DataFrame:
+        """The rows of ``version`` (default: the latest) with that version's schema.
+
+        ``with_file`` adds ``_file``, the data file each row comes from.
+        """
         if version is None:
             version = self.latest_version()
         spec, pred, commits = self._live_predicate(version)
         fields = list(spec.schema.fields)
-        rows = self._scan(spec, self._live_ids).where(pred)
+        rows = self._scan(spec, self._live_ids)
+        if with_file:
+            rows = rows.withColumn("_file", F.col("_metadata.file_path"))
+        rows = rows.where(pred)
         tombstoned = [e for e in self.log() if e["kind"] == "tombstone" and e["version"] <= version]
         if tombstoned:
             rows = self._hide_tombstoned(rows, tombstoned)
-        cols = [f.name for f in fields] + (["_commit"] if with_commit else [])
+        cols = [f.name for f in fields] + (["_commit"] if with_commit else []) + (
+            ["_file"] if with_file else [])
         return rows.select(*cols)
 
     def _hide_tombstoned(self, rows: DataFrame, entries: list[dict]) -> DataFrame:
@@ -419,7 +434,10 @@ class VersionedTable:
         self._check_partition_values(df, spec)
         rows = df.join(F.broadcast(mapping), batch_col).select(
             *[f.name for f in spec.schema.fields], "_commit")
-        rows = rows.hint("rebalance", "_commit", *spec.partition_by)
+        # Hashing on the commit keeps each batch's files in one task while the
+        # tasks write different batches in parallel.
+        # An explicit task count keeps adaptive execution from merging the tasks.
+        rows = rows.repartition(self.spark.sparkContext.defaultParallelism, "_commit")
         rows.write.mode("append").partitionBy("_commit", *spec.partition_by).parquet(self.data)
         versions = []
         for i, b in enumerate(batches):
