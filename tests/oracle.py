@@ -9,6 +9,7 @@ import os
 
 import duckdb
 import pandas as pd
+from pyspark.sql import Row
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
@@ -31,6 +32,8 @@ def _norm(v):
         return v.to_pydatetime()
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, Row):
+        return tuple(sorted((k, _norm(x)) for k, x in v.asDict().items()))
     if hasattr(v, "tolist"):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
@@ -59,7 +62,7 @@ def _same(a, b) -> bool:
 
 
 def spark_rows(df):
-    return [tuple(_norm(v) for v in r) for r in df.collect()]
+    return [tuple(_norm(v) for v in tuple(r)) for r in df.collect()]
 
 
 def duck_rows(con, sql):

@@ -101,7 +101,9 @@ def file_ranges(path: str, spark, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def rewrite_clustered(spark, df: DataFrame, path: str, cols: Sequence[str], files: int) -> dict:
+def rewrite_clustered(
+    spark, df: DataFrame, path: str, cols: Sequence[str], files: int, bits: int = 10
+) -> dict:
     """Write ``df`` clustered on ``cols`` into a new folder; report files added."""
-    zorder(df, cols, files).write.mode("errorifexists").parquet(path)
+    zorder(df, cols, files, bits).write.mode("errorifexists").parquet(path)
     return {"files_added": len(storage.list_files(spark, path))}
