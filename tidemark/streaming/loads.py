@@ -86,7 +86,7 @@ def ingest_lines_batch(table: VersionedTable, quarantine: VersionedTable, batch:
 
 def run_reading_lines(
     spark: SparkSession, landing: str, table: VersionedTable, quarantine: VersionedTable,
-    checkpoint: str, files_per_batch: int = 4,
+    checkpoint: str, files_per_batch: int = 16,
 ) -> None:
     """Stream landed JSON line files in arrival order into the typed readings table."""
     schema = "line_id bigint, received_at timestamp, sensor string, obs_ts timestamp, value double"
