@@ -87,3 +87,28 @@ def test_branch_leaves_main_alone(spark, sf001, versions):
 def test_copy(spark, sf001, versions):
     out = H.copy_people_table(spark, sf001)
     assert_same_rows(out, sf001, H.PEOPLE_AFTER_ALL_BATCHES_SQL)
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_scd2_matches_sql(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    assert_same_rows(H.scd2_people(spark, folder), folder, H.SCD2_SQL)
+
+
+def test_scd2_fixture(spark):
+    import datetime as dt
+
+    from tidemark.operators import scd2
+
+    t = [dt.datetime(2020, 1, d) for d in range(1, 6)]
+    # Made-up dimension rows: key 2 changes twice (once to the same value), key 3 is new.
+    init = spark.createDataFrame([(1, "A", "B", t[0]), (2, "C", None, t[0]), (4, "E", "F", t[0])],
+                                 "pkey int, attr1 string, attr2 string, eff timestamp")
+    ch = spark.createDataFrame([(2, "Z", None, t[2]), (2, "Z", None, t[3]), (3, "Y", "Y", t[2]),
+                                (4, "G", "G", t[0])],
+                               "pkey int, attr1 string, attr2 string, ts timestamp")
+    versions, ignored = scd2.history(init, ch, "pkey", ["attr1", "attr2"], "eff", "ts")
+    got = sorted((r.pkey, r.attr1, r.is_current, r.end_time) for r in versions.collect())
+    assert got == [(1, "A", True, None), (2, "C", False, t[2]), (2, "Z", True, None),
+                   (3, "Y", True, None), (4, "E", True, None)]
+    assert ignored.count() == 2

@@ -335,3 +335,45 @@ PEOPLE_AFTER_BATCH_5_SQL = _state_sql(5)
 PEOPLE_BRANCH_SQL = f"""
 SELECT * FROM ({_state_sql(12)}) WHERE status IS DISTINCT FROM 'inactive'
 """
+
+
+SCD2_ATTRIBUTES = ["first_name", "last_name", "country"]
+
+
+def scd2_people(spark: SparkSession, folder: str) -> DataFrame:
+    """Type 2 history of names and country; the ignored changes are stored beside it."""
+    from tidemark.operators import scd2
+
+    initial = people(spark, folder).distinct().select("id", *SCD2_ATTRIBUTES, "signup_ts")
+    rows = changes(spark, folder).where(F.col("op").isin("INSERT", "UPDATE"))
+    latest = rows.groupBy("id", "change_ts").agg(
+        F.max(F.struct("change_id", *SCD2_ATTRIBUTES)).alias("_r")
+    ).select("id", "change_ts", *[F.col(f"_r.{a}").alias(a) for a in SCD2_ATTRIBUTES])
+    versions, ignored = scd2.history(initial, latest, "id", SCD2_ATTRIBUTES, "signup_ts", "change_ts")
+    root = storage.run_folder(spark, "people_scd2")
+    table = VersionedTable(spark, f"{root}/history")
+    table.create(versions, operation="SCD2")
+    ignored.write.mode("errorifexists").parquet(f"{root}/ignored_changes")
+    return table.read()
+
+
+SCD2_SQL = """
+WITH init AS (SELECT DISTINCT id, first_name, last_name, country, signup_ts AS t, 0 AS src FROM people),
+ch AS (SELECT id, change_ts AS t, first_name, last_name, country FROM people_changes
+       WHERE op IN ('INSERT', 'UPDATE')
+       QUALIFY ROW_NUMBER() OVER (PARTITION BY id, change_ts ORDER BY change_id DESC) = 1),
+seq AS (SELECT id, first_name, last_name, country, t, 0 AS src FROM init
+        UNION ALL
+        SELECT c.id, c.first_name, c.last_name, c.country, c.t, 1 FROM ch c
+        LEFT JOIN init i ON c.id = i.id WHERE i.id IS NULL OR c.t > i.t),
+marked AS (SELECT *, LAG(t) OVER w IS NULL
+                     OR NOT (first_name IS NOT DISTINCT FROM LAG(first_name) OVER w
+                             AND last_name IS NOT DISTINCT FROM LAG(last_name) OVER w
+                             AND country IS NOT DISTINCT FROM LAG(country) OVER w) AS keep
+           FROM seq WINDOW w AS (PARTITION BY id ORDER BY t, src)),
+kept AS (SELECT * FROM marked WHERE keep)
+SELECT id, first_name, last_name, country,
+       LEAD(t) OVER (PARTITION BY id ORDER BY t) IS NULL AS is_current,
+       t AS effective_time, LEAD(t) OVER (PARTITION BY id ORDER BY t) AS end_time
+FROM kept
+"""
