@@ -41,8 +41,9 @@ def keep_valid_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Readings tagged with the rules they fail; valid and rejected rows are stored apart."""
     root = storage.run_folder(spark, "valid_readings")
     tagged = rules.split_valid(_readings(spark, folder), reading_rules())
-    tagged.where(F.size("failed_rules") == 0).drop("failed_rules").write.mode(
-        "errorifexists").partitionBy(*PARTITION_BY).parquet(f"{root}/valid")
+    valid_rows = tagged.where(F.size("failed_rules") == 0).drop("failed_rules")
+    valid_rows.hint("rebalance", *PARTITION_BY).write.mode("errorifexists").partitionBy(
+        *PARTITION_BY).parquet(f"{root}/valid")
     tagged.where(F.size("failed_rules") > 0).write.mode("errorifexists").parquet(
         f"{root}/quarantine")
     valid = spark.read.parquet(f"{root}/valid").withColumn(
