@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.operators.ordinal import dictionary_codes, hash_unit
+from tidemark.operators.ordinal import hash_unit, number_rows
 
 # Loan statuses of finished loans; only 'Fully Paid' is a good outcome.
 FINISHED_STATUSES = ["Default", "Charged Off", "Fully Paid"]
@@ -68,16 +68,33 @@ def prepare_features(loans: DataFrame) -> DataFrame:
 
 
 def encode_categories(features: DataFrame) -> DataFrame:
-    """Label and categorical features replaced by their alphabetical codes; null is -1."""
+    """Label and categorical features replaced by their alphabetical codes; null is -1.
+
+    All dictionaries come from one numbering job over the distinct
+    (column, value) pairs; each column's codes start where its values start.
+    """
+    cols = ["bad_loan", *CATEGORICAL]
+    codes = column_dictionaries(features, cols).persist()
     out = features
-    for c in ["bad_loan", *CATEGORICAL]:
-        codes = dictionary_codes(features, c)
-        out = out.join(codes, c, "left").withColumn(
-            c, F.coalesce(F.col("_code"), F.lit(-1)).cast("int")
-        ).drop("_code")
+    for c in cols:
+        d = codes.where(F.col("_column") == c).select(
+            F.col("_value").alias(c), F.col("_code").alias(f"_code_{c}"))
+        out = out.join(d, c, "left").withColumn(
+            c, F.coalesce(F.col(f"_code_{c}"), F.lit(-1)).cast("int")).drop(f"_code_{c}")
     return out.select("loan_id", "bad_loan", *CATEGORICAL, *NUMERIC)
 
 
+def column_dictionaries(df: DataFrame, cols: list[str]) -> DataFrame:
+    """(_column, _value, _code): per column, each distinct non-null value's ascending rank from 0."""
+    pairs = df.select(F.explode(F.array(*[
+        F.struct(F.lit(c).alias("_column"), F.col(c).cast("string").alias("_value")) for c in cols
+    ])).alias("_p")).select("_p.*").where(F.col("_value").isNotNull()).distinct()
+    numbered = number_rows(pairs, [F.col("_column"), F.col("_value")], name="_ord")
+    first = numbered.groupBy("_column").agg(F.min("_ord").alias("_first"))
+    return numbered.join(first, "_column").select(
+        "_column", "_value", (F.col("_ord") - F.col("_first")).cast("int").alias("_code"))
+
+
 def split(df: DataFrame, seed: int = 7, train_share: float = 0.8, key: str = "loan_id") -> DataFrame:
     """(key, 'train' | 'validation'), repeatable for a seed on any cluster size."""
     u = hash_unit([F.lit(seed), F.col(key)])
