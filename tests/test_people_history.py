@@ -78,6 +78,19 @@ def test_restore(spark, sf001):
     assert_same_rows(out, sf001, H.PEOPLE_AFTER_BATCH_5_SQL)
 
 
+def test_restore_copies_nothing_and_keeps_later_versions(spark, sf001):
+    table = H.build_people_versions(spark, sf001, stop_after=8)
+    dirs = set(storage.list_dir(spark, table.data))
+    later = table.read(7)
+    v = H.restore(table, 3)
+    assert v == 9 and set(storage.list_dir(spark, table.data)) == dirs
+    assert table.read().exceptAll(table.read(3)).count() == 0
+    assert table.read(3).exceptAll(table.read()).count() == 0
+    assert table.read(7).exceptAll(later).count() == 0
+    H.apply_change_batches_to(table, H.people(spark, sf001), H.changes(spark, sf001), stop_after=8)
+    assert table.latest_version() == 9
+
+
 def test_branch_leaves_main_alone(spark, sf001, versions):
     out = H.branch_people(spark, sf001)
     assert_same_rows(out, sf001, H.PEOPLE_BRANCH_SQL)

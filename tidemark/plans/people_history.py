@@ -204,12 +204,12 @@ def people_change_feed(spark: SparkSession, folder: str, start: int = 10, end: i
 
 
 def restore(table: VersionedTable, version: int) -> int:
-    """Make ``version`` current again as a new version; later versions stay readable."""
-    old = table.read(version)
-    return table.commit(
-        old, operation="RESTORE", replaced="all", spec=table.spec(version),
-        parameters={"version": version},
-    )
+    """Make ``version`` current again as a new version; later versions stay readable.
+
+    The restore is a log entry that points at the old version's files: no
+    row is copied, whatever the table's size.
+    """
+    return table.restore(version)
 
 
 def people_restore(spark: SparkSession, folder: str, version: int = 5) -> DataFrame:

@@ -200,6 +200,34 @@ class VersionedTable:
             return F.lit(False)
         return F.expr(" OR ".join(self._pmatch_sql(spec, p) for p in partitions))
 
+    def _live_state(self, version: int, commits: list[dict]) -> tuple[list[str], dict]:
+        """(commits live in every partition, per-partition commit lists) at ``version``.
+
+        Appends add their commit everywhere; a partition replacement restarts
+        the list of the partitions it names; a full replacement restarts all;
+        a restore takes the state of the version it restores, without copying
+        any data.
+        """
+        default: list[str] = []
+        per: dict[tuple, list[str]] = {}
+        for e in commits:
+            if e["version"] > version:
+                break
+            cid, kind = e["commit_id"], e["replaced"]
+            if kind == "all":
+                default, per = [cid], {}
+            elif kind == "partitions":
+                for p in e["replaced_partitions"]:
+                    per[tuple(p)] = [cid]
+            elif kind == "restore":
+                default, per = self._live_state(e["restore_of"], commits)
+                default, per = list(default), {k: list(v) for k, v in per.items()}
+            else:
+                default.append(cid)
+                for ids in per.values():
+                    ids.append(cid)
+        return default, per
+
     def _live_predicate(self, version: int) -> tuple[Spec, Column, list[dict]]:
         commits = [e for e in self.commits() if e["version"] <= version]
         if not commits or commits[-1]["version"] != version:
@@ -210,28 +238,43 @@ class VersionedTable:
                 f"the oldest readable version is {self.oldest_readable()}"
             )
         spec = Spec.from_json(commits[-1]["spec"])
-        base = max(i for i, e in enumerate(commits) if e["replaced"] == "all" or i == 0)
-        live = commits[base:]
-        lower: dict[tuple, int] = {}
-        for i, e in enumerate(live):
-            if e["replaced"] == "partitions":
-                for p in e["replaced_partitions"]:
-                    lower[tuple(p)] = i
-        ids = [e["commit_id"] for e in live]
+        default, per = self._live_state(version, commits)
 
         def among(some):
+            if not some:
+                return "FALSE"
             return "_commit IN (" + ", ".join(_sql_text(i) for i in some) + ")"
 
-        if lower:
+        if per:
             branches = " ".join(
-                f"WHEN {self._pmatch_sql(spec, p)} THEN {among(ids[i:])}" for p, i in lower.items()
+                f"WHEN {self._pmatch_sql(spec, p)} THEN {among(ids)}" for p, ids in per.items()
             )
-            pred = F.expr(f"CASE {branches} ELSE {among(ids)} END")
+            pred = F.expr(f"CASE {branches} ELSE {among(default)} END")
         else:
-            pred = F.expr(among(ids))
-        self._live_ids = ids
+            pred = F.expr(among(default))
+        live = set(default)
+        for ids in per.values():
+            live.update(ids)
+        self._live_ids = sorted(live)
         return spec, pred, commits
 
+    def restore(self, version: int) -> int:
+        """Make ``version`` current again as a new version, without copying data.
+
+        The new version lists the same live files as ``version``; later
+        versions stay readable.  Expired versions cannot be restored.
+        """
+        self._live_predicate(version)
+        new = self._next_version()
+        self._log_entry({
+            "kind": "commit", "version": new, "commit_id": f"{new:012d}-restore",
+            "committed_at": _now_ms(), "operation": "RESTORE",
+            "parameters": {"version": str(version)}, "metrics": {},
+            "replaced": "restore", "restore_of": version, "replaced_partitions": [],
+            "batch_id": None, "data_change": True, "spec": self._entry(version)["spec"],
+        })
+        return new
+
     def _scan(self, spec: Spec, ids: Sequence[str]) -> DataFrame:
         """Rows of the given commits only: only their directories are listed."""
         schema = T.StructType(list(spec.schema.fields) + [T.StructField("_commit", T.StringType())])
