@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.storage import work_root
+
 _LOCAL_BITS = 33
 
 
@@ -22,16 +24,18 @@ def number_rows(
     """Add ``name``: the row's position (0..n-1) under ``order``.
 
     ``order`` should be total (end with a unique column) for the numbering to
-    be repeatable.  The range-partitioned frame is cached so that counting
-    and numbering see the same partitioning.
+    be repeatable.  The range-partitioned frame is checkpointed to the shared
+    checkpoint folder, so counting and numbering see the same rows in the same
+    partitions even if an executor is lost in between.
     """
     spark = df.sparkSession
+    work_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (
         df.repartitionByRange(n, *order)
         .sortWithinPartitions(*order)
         .withColumn("_m", F.monotonically_increasing_id())
-        .persist()
+        .checkpoint(eager=True)
     )
     part = F.shiftright(F.col("_m"), _LOCAL_BITS)
     local = F.col("_m").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
