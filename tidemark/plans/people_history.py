@@ -43,6 +43,13 @@ def apply_batch(table: VersionedTable, batch: DataFrame, batch_id: int) -> int:
     spec = table.spec()
     pcols = spec.partition_by
     current = table.read()
+    if pcols and all(c in batch.columns for c in pcols):
+        # Only partitions holding a batch id, or receiving a new or moved row,
+        # can change: find them from a key-only scan, then merge just those.
+        held = current.select("id", *pcols).join(batch.select("id"), "id", "left_semi")
+        entering = batch.where(F.col("op").isin("INSERT", "UPDATE")).select(*pcols)
+        candidates = [tuple(r) for r in held.select(*pcols).union(entering).distinct().collect()]
+        current = current.where(table.partitions_predicate(spec, candidates))
     merged = mg.merge(
         current, batch, ["id"],
         matched=[
