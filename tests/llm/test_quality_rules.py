@@ -24,18 +24,19 @@ def test_counts(spark):
     assert sorted((tuple(r)[:6] for r in got), key=str) == sorted(((i, *slow_counts(t)) for i, t in rows), key=str)
 
 
-def test_estimation_recovers_rule_accuracies():
+def test_estimation_finds_defects_that_one_rule_sees():
     rng = random.Random(1)
-    right = [0.95, 0.9, 0.7, 0.55]
-    seen = {}
-    for _ in range(20_000):
-        good = rng.random() < 0.85
-        votes = tuple(0 if rng.random() < 0.3 else (1 if (rng.random() < a) == good else -1) for a in right)
+    seen, truth = {}, {}
+    for _ in range(30_000):
+        defect = rng.choice([0, 1, 2, 2]) if rng.random() < 0.12 else None
+        found = [rng.random() < (0.9 if k == defect or (k == 3 and defect == 2) else 0.0002) for k in range(4)]
+        votes = tuple(-1 if f else (0 if rng.random() < 0.1 else 1) for f in found)
         seen[votes] = seen.get(votes, 0) + 1
+        truth.setdefault(votes, []).append(defect is None)
     model = Q.estimate_votes(list(seen.items()))
-    assert abs(model.good - 0.85) < 0.05
-    for a, chance in zip(right, model.chances, strict=True):
-        assert abs(chance[1][2] / (1 - chance[1][1]) - a) < 0.07
+    assert abs(model.good - 0.88) < 0.06
+    wrong = sum((model.evidence(v) > 0) != good for v, all_good in truth.items() for good in all_good)
+    assert wrong / 30_000 < 0.015
 
 
 def test_empty_table(spark):

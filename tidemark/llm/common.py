@@ -76,3 +76,20 @@ def text_scorer(
             yield pd.concat(parts, ignore_index=True)
 
     return lambda text: scorer(text.cast("binary"))
+
+
+def labelled_texts(
+    docs: DataFrame, labels: DataFrame, label: str, per_class: int, most_chars: int = 20_000
+) -> tuple[list[bytes], np.ndarray]:
+    """Texts and 0/1 labels of about ``per_class`` documents of either class.
+
+    Labels are sampled before their texts are looked up, so the side that is
+    broadcast, and what reaches the driver, are bounded. Texts of more than
+    ``most_chars`` characters are not used for training.
+    """
+    own = labels.select("doc_id", F.col(label).cast("int").alias("label")).where(F.col("label").isin(0, 1))
+    sample = labelled_sample(own, "label", per_class)
+    texts = docs.select("doc_id", "text").where(F.length("text") <= most_chars)
+    rows = texts.join(F.broadcast(sample), "doc_id").select("doc_id", "text", "label").collect()
+    rows.sort(key=lambda r: (r.doc_id, r.text))
+    return [r.text.encode() for r in rows], np.array([r.label for r in rows], dtype=np.int64)

@@ -47,8 +47,8 @@ RULES = (
     Rule("n_symbols", "word_chars", good=0.005, bad=0.03),
     Rule("n_capitals", "word_chars", good=0.15, bad=0.3),
     Rule("n_exclamations", "n_words", good=0.05, bad=0.2),
-    Rule("n_dup_lines", "n_lines", good=0.1, bad=0.3),
-    Rule("n_repeat_words", "n_words", good=0.05, bad=0.2),
+    Rule("n_dup_lines", "n_lines", good=0.1, bad=0.6),
+    Rule("n_repeat_words", "n_words", good=0.05, bad=0.6),
     Rule("n_same_neighbours", "n_words", good=0.05, bad=0.2),
 )
 
@@ -106,40 +106,50 @@ def text_counts(docs: DataFrame) -> DataFrame:
 
 @dataclass
 class VoteModel:
-    """The share of good texts, and each rule's chances of its votes -1, 0 and 1
-    for a bad (row 0) and a good text (row 1)."""
+    """The share of good texts, and how often each rule calls a bad and a good text bad.
+
+    Only texts on which a rule votes count; that it abstains says nothing.
+    """
 
     good: float
-    chances: list[list[list[float]]]
+    called_bad: list[tuple[float, float]]
+
+    def weights(self) -> list[tuple[float, float]]:
+        """What a vote for bad, and one for good, of each rule adds to the evidence."""
+        return [(math.log(g / b), math.log((1 - g) / (1 - b))) for b, g in self.called_bad]
+
+    def prior(self) -> float:
+        return math.log(self.good / (1 - self.good))
 
     def evidence(self, votes: tuple[int, ...]) -> float:
         """The logarithm of the odds that a text with these votes is good."""
-        odds = math.log(self.good / (1 - self.good))
-        return odds + sum(math.log(c[1][v + 1] / c[0][v + 1]) for c, v in zip(self.chances, votes, strict=True))
+        return self.prior() + sum(w[v > 0] for w, v in zip(self.weights(), votes, strict=True) if v)
 
 
-def estimate_votes(patterns: list[tuple[tuple[int, ...], int]], passes: int = 100) -> VoteModel:
+def estimate_votes(
+    patterns: list[tuple[tuple[int, ...], int]], passes: int = 100, false_alarms: float = 0.0005
+) -> VoteModel:
     """Fit the model to vote patterns and their counts by expectation-maximisation.
 
-    Starts from rules that are right four times in five, which settles which of
-    the two classes is the good one.
+    Rules are to be strict: the share of good texts that one calls bad is at most
+    ``false_alarms``. Without this bound a defect that only one rule sees would
+    pass for a habit of good texts, as nothing else speaks against them.
     """
     rules = len(patterns[0][0]) if patterns else 0
-    model = VoteModel(0.8, [[[0.6, 0.25, 0.15], [0.15, 0.25, 0.6]] for _ in range(rules)])
+    model = VoteModel(0.8, [(0.3, false_alarms)] * rules)
     for _ in range(passes):
-        weight = [[0.0, 0.0] for _ in patterns]
-        for w, (votes, n) in zip(weight, patterns, strict=True):
-            good = 1 / (1 + math.exp(-max(-700.0, min(700.0, model.evidence(votes)))))
-            w[0], w[1] = n * (1 - good), n * good
-        total = [sum(w[y] for w in weight) for y in (0, 1)]
-        before, model = model.good, VoteModel((total[1] + 1) / (sum(total) + 2), [])
+        good = [n / (1 + math.exp(-max(-700.0, min(700.0, model.evidence(votes))))) for votes, n in patterns]
+        bad = [n - g for g, (_, n) in zip(good, patterns, strict=True)]
+        found = VoteModel((sum(good) + 1) / (sum(good) + sum(bad) + 2), [])
         for j in range(rules):
-            seen = [[0.5] * 3, [0.5] * 3]
-            for w, (votes, _n) in zip(weight, patterns, strict=True):
-                seen[0][votes[j] + 1] += w[0]
-                seen[1][votes[j] + 1] += w[1]
-            model.chances.append([[x / sum(row) for x in row] for row in seen])
-        if abs(model.good - before) < 1e-9:
+            rates = []
+            for weight in (bad, good):
+                voted = sum(w for w, (votes, _) in zip(weight, patterns, strict=True) if votes[j])
+                called = sum(w for w, (votes, _) in zip(weight, patterns, strict=True) if votes[j] < 0)
+                rates.append((called + 0.5) / (voted + 1))
+            found.called_bad.append((max(rates[0], 2 * false_alarms), min(rates[1], false_alarms)))
+        settled, model = abs(found.good - model.good) < 1e-9, found
+        if settled:
             break
     return model
 
@@ -149,10 +159,9 @@ def judge_texts(counts: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame
     votes = [r.vote().alias(f"v{k}") for k, r in enumerate(rules)]
     patterns = counts.select(*votes).groupBy([f"v{k}" for k in range(len(rules))]).count().collect()
     model = estimate_votes([(tuple(r)[:-1], r[-1]) for r in patterns])
-    odds = F.lit(math.log(model.good / (1 - model.good)))
-    for rule, chance in zip(rules, model.chances, strict=False):
-        weight = [math.log(g / b) for b, g in zip(*chance, strict=True)]
-        odds = odds + F.when(rule.vote() == -1, weight[0]).when(rule.vote() == 1, weight[2]).otherwise(weight[1])
+    odds = F.lit(model.prior())
+    for rule, (bad, good) in zip(rules, model.weights(), strict=False):
+        odds = odds + F.when(rule.vote() == -1, bad).when(rule.vote() == 1, good).otherwise(0.0)
     return counts.withColumn("good_probability", 1 / (1 + F.exp(-odds)))
 
 
