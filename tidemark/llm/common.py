@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.storage import run_folder
@@ -59,6 +59,16 @@ def chunks(sizes: Sequence[int], limit: int) -> Iterator[tuple[int, int]]:
         yield lo, len(sizes)
 
 
+def shorten_batches(rows: int = 1000) -> None:
+    """Send whole texts to Python in batches of ``rows``, unless the session names a number.
+
+    Spark's default of 10,000 rows can take gigabytes if texts are long.
+    """
+    spark, setting = SparkSession.active(), "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, str(rows))
+
+
 def text_scorer(
     score: Callable[[list[bytes]], dict[str, np.ndarray]], schema: str, limit: int = 1 << 20
 ) -> Callable[[Column], Column]:
@@ -68,6 +78,8 @@ def text_scorer(
     of ``schema``; the result is a struct of these fields.
     """
 
+    shorten_batches()
+
     @F.pandas_udf(schema)
     def scorer(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -57,7 +57,10 @@ def add_fingerprint(docs: DataFrame, text: str, name: str, shingle_words: int =
     least, bins, places = f"_{name}_least", f"_{name}_bins", f"_{name}_places"
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
     starts = F.sequence(F.lit(1), F.greatest(F.size(least) - (shingle_words - 1), F.lit(1)))
-    hashes = F.sort_array(F.transform(starts, lambda i: F.xxhash64(F.slice(least, i, shingle_words))))
+    word = lambda i, k: F.get(least, i + (k - 1))  # null beyond the end, which a hash passes over
+    hashes = F.sort_array(
+        F.transform(starts, lambda i: F.xxhash64(*[word(i, k) for k in range(shingle_words)]))
+    )
     first = F.filter(least, lambda h, i: (i == 0) | (_bin(h) != _bin(F.get(least, i - 1))))
     for step in (words, hashes, first):
         docs = docs.withColumn(least, step)
@@ -66,9 +69,10 @@ def add_fingerprint(docs: DataFrame, text: str, name: str, shingle_words: int =
         every, lambda k: _let(F.array_position(bins, k), lambda p: F.when(p > 0, p).otherwise(_donor(k, bins)))
     )
     digits = F.transform(least, lambda h: F.substring(F.hex(h.bitwiseAND(F.lit(255)) + 256), 2, 2))
-    docs = docs.withColumn(bins, F.transform(least, _bin)).withColumn(places, place).withColumn(least, digits)
-    packed = F.array_join(F.transform(places, lambda p: F.get(least, (p - 1).cast("int"))), "")
-    return docs.withColumn(name, F.lower(packed)).drop(least, bins, places)
+    docs = docs.withColumn(bins, F.transform(least, _bin)).withColumn(places, place)
+    # bound by _let: the optimizer would else compute all digits anew for every place
+    packed = _let(digits, lambda d: F.transform(places, lambda p: F.get(d, (p - 1).cast("int"))))
+    return docs.withColumn(name, F.lower(F.array_join(packed, ""))).drop(least, bins, places)
 
 
 def likeness(a: Column, b: Column) -> Column:

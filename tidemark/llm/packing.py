@@ -41,7 +41,7 @@ class WordTokenizer:
     of its words in turn. At most ``most_words`` words are remembered.
     """
 
-    def __init__(self, specification: str, most_words: int = 800_000):
+    def __init__(self, specification: str, most_words: int = 400_000):
         self.tokenizer = Tokenizer.from_str(specification)
         self.most_words = most_words
         self.forget()

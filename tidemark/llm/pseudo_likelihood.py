@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import chunks, stored, text_scorer
+from tidemark.llm.common import chunks, shorten_batches, stored, text_scorer
 from tidemark.sources.tables import read_table
 
 SIDE = 2
@@ -59,6 +59,7 @@ def count_windows(docs: DataFrame) -> DataFrame:
                 found, n = np.unique(windows(texts[lo:hi])[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["window", "n"])
 
+    shorten_batches()
     counted = docs.select(F.col("text").cast("binary")).mapInArrow(run, "window long, n long")
     return counted.groupBy("window").agg(F.sum("n").alias("count"))
 

@@ -86,7 +86,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     )
     lines = F.filter(F.split("text", "\n", -1), lambda line: line.rlike(WORD))
     starts = F.when(F.size("words") >= WINDOW, F.sequence(F.lit(1), F.size("words") - (WINDOW - 1)))
-    windows = F.transform(starts, lambda i: F.xxhash64(F.slice("words", i, WINDOW)))
+    windows = F.transform(starts, lambda i: F.xxhash64(*[F.get("words", i + (k - 1)) for k in range(WINDOW)]))
     parts = words.select("*", lines.alias("lines"), F.coalesce(windows, F.array().cast("array<long>")).alias("windows"))
     same = F.filter("words", lambda w, i: F.coalesce(w == F.get("words", i - 1), F.lit(False)))
     left = lambda dropped: F.length("text") - F.length(F.regexp_replace("text", dropped, ""))
