@@ -49,27 +49,25 @@ def test_md5_key_laws(spark):
     assert keys[0] != keys[1] and keys[2] != keys[3] and keys[2] == keys[4]
 
 
-def test_merge_fixture(spark):
-    """Insert, update and delete driven by an action column."""
+def test_merge_moves_stock_between_shelves(spark):
+    """Deliveries raise stock, recalls remove articles, returns of unknown articles are ignored."""
     from tidemark.operators import merge as mg
     from tidemark.operators.merge import s, t
 
-    target = spark.createDataFrame([(0, "Bob", 23), (1, "Sue", 25), (2, "Jim", 27)],
-                                   "id long, name string, age long")
-    source = spark.createDataFrame(
-        [(9, "Richard", 75, "INSERT"), (1, "SueNew", None, "UPDATE"), (0, None, None, "DELETE"),
-         (7, "Ghost", 1, "UPDATE")],
-        "id long, name string, age long, _op string")
+    target = spark.range(100, 140).selectExpr("id AS article", "id % 7 AS stock", "concat('shelf ', id % 4) AS shelf")
+    source = spark.range(130, 160).selectExpr(
+        "id AS article", "10L AS pieces",
+        "CASE WHEN id % 5 = 0 THEN 'recall' WHEN id % 5 = 1 THEN 'return' ELSE 'delivery' END AS kind")
     merged = mg.merge(
-        target, source, ["id"],
-        matched=[mg.delete(s("_op") == "DELETE"),
-                 mg.update({"name": s("name"), "age": F.coalesce(s("age"), t("age"))},
-                           s("_op") == "UPDATE")],
-        not_matched=[mg.insert({"id": s("id"), "name": s("name"), "age": s("age")},
-                               s("_op") == "INSERT")],
+        target, source, ["article"],
+        matched=[mg.delete(s("kind") == "recall"), mg.update({"stock": t("stock") + s("pieces")})],
+        not_matched=[mg.insert({"article": s("article"), "stock": s("pieces"), "shelf": F.lit("new")},
+                               s("kind") == "delivery")],
     )
-    got = sorted(tuple(r) for r in mg.apply(merged).collect())
-    assert got == [(1, "SueNew", 25), (2, "Jim", 27), (9, "Richard", 75)]
+    want = {(i, i % 7, f"shelf {i % 4}") for i in range(100, 130)}
+    want |= {(i, i % 7 + 10, f"shelf {i % 4}") for i in range(130, 140) if i % 5}
+    want |= {(i, 10, "new") for i in range(140, 160) if i % 5 > 1}
+    assert {tuple(r) for r in mg.apply(merged).collect()} == want
 
 
 def test_merge_rejects_ambiguous_source(spark):
@@ -82,12 +80,13 @@ def test_merge_rejects_ambiguous_source(spark):
         mg.merge(target, source, ["id"], matched=[mg.update({"v": s("v")})])
 
 
-def test_kill_duplicates_fixture(spark):
+def test_duplicates_by_group_size(spark):
     from tidemark.operators import dedup
 
-    rows = [(1, "a", "b"), (2, "c", "d"), (3, "e", "f"), (4, "a", "b"), (5, "e", "f"),
-            (6, "g", "h"), (9, "a", "b")]
-    df = spark.createDataFrame(rows, "id int, firstname string, lastname string")
-    assert sorted(r.id for r in dedup.kill_duplicates(df, ["firstname", "lastname"]).collect()) == [2, 6]
-    kept = dedup.remove_duplicates_by_key(df, ["firstname", "lastname"], "id")
-    assert sorted(r.id for r in kept.collect()) == [1, 2, 3, 6]
+    # Group g has g rows; a null is a value like any other.
+    rows = [(10 * g + k, f"street {g}" if g != 3 else None, g % 2 == 0) for g in range(1, 6) for k in range(g)]
+    df = spark.createDataFrame(rows[::-1], "plot int, street string, even boolean")
+    keys = ["street", "even"]
+    assert [r.plot for r in dedup.kill_duplicates(df, keys).collect()] == [10]
+    kept = dedup.remove_duplicates_by_key(df, keys, "plot")
+    assert sorted(r.plot for r in kept.collect()) == [10, 20, 30, 40, 50]

@@ -108,20 +108,22 @@ def test_scd2_matches_sql(spark, request, scale):
     assert_same_rows(H.scd2_people(spark, folder), folder, H.SCD2_SQL)
 
 
-def test_scd2_fixture(spark):
+def test_scd2_follows_each_change_of_tariff(spark):
     import datetime as dt
 
     from tidemark.operators import scd2
 
-    t = [dt.datetime(2020, 1, d) for d in range(1, 6)]
-    # Made-up dimension rows: key 2 changes twice (once to the same value), key 3 is new.
-    init = spark.createDataFrame([(1, "A", "B", t[0]), (2, "C", None, t[0]), (4, "E", "F", t[0])],
-                                 "pkey int, attr1 string, attr2 string, eff timestamp")
-    ch = spark.createDataFrame([(2, "Z", None, t[2]), (2, "Z", None, t[3]), (3, "Y", "Y", t[2]),
-                                (4, "G", "G", t[0])],
-                               "pkey int, attr1 string, attr2 string, ts timestamp")
-    versions, ignored = scd2.history(init, ch, "pkey", ["attr1", "attr2"], "eff", "ts")
-    got = sorted((r.pkey, r.attr1, r.is_current, r.end_time) for r in versions.collect())
-    assert got == [(1, "A", True, None), (2, "C", False, t[2]), (2, "Z", True, None),
-                   (3, "Y", True, None), (4, "E", True, None)]
-    assert ignored.count() == 2
+    # Meter m changes its tariff on every m-th day; reporting the same tariff again changes nothing.
+    day = [dt.datetime(2023, 5, 1) + dt.timedelta(days=d) for d in range(13)]
+    meters = spark.createDataFrame([(m, "T0", day[0]) for m in (2, 3, 5)], "meter int, tariff string, since timestamp")
+    reports = [(m, f"T{d // m}", day[d]) for m in (2, 3, 5, 6) for d in range(1, 13)]
+    changes = spark.createDataFrame(reports, "meter int, tariff string, at timestamp")
+    versions, _ = scd2.history(meters, changes, "meter", ["tariff"], "since", "at")
+    got = {(r.meter, r.tariff, r.effective_time, r.end_time, r.is_current) for r in versions.collect()}
+    want = set()
+    for m in (2, 3, 5, 6):
+        starts = [1 if m == 6 else 0, *range(m, 13, m)]
+        ends = [*starts[1:], None]
+        want |= {(m, f"T{k}", day[a], None if b is None else day[b], b is None)
+                 for k, (a, b) in enumerate(zip(starts, ends, strict=True))}
+    assert got == want

@@ -168,7 +168,7 @@ def save_json(spark, path: str, payload: dict) -> None:
 
 def quality_checks(loans: DataFrame) -> DataFrame:
     """Named checks of the loan extract as (check, value, passed), from one aggregate."""
-    rate_ok = F.col("int_rate").rlike(r"^[0-9]+\.[0-9]{2}%$")
+    rate_ok = F.col("int_rate").rlike(r"^[0-9]+\.[0-9]{2}%\z")
     totals = loans.agg(
         F.count(F.lit(1)).cast("double").alias("row_count"),
         (F.count(F.lit(1)) - F.count_distinct("loan_id")).cast("double").alias("duplicate_loan_id"),

@@ -110,7 +110,9 @@ def parse_reading_lines(lines: DataFrame, extra: Sequence[str] = ()) -> DataFram
     and not null, must be a number.  Other keys are ignored.  The result has
     ``sensor``, ``obs_ts``, ``value`` and ``reason`` (null for accepted lines).
     """
-    v = F.try_parse_json("line")
+    # as the only element of an array, a line can't have text after its object
+    elements = F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]")))
+    v = F.when(F.try_variant_get(elements, "$[1]", "variant").isNull(), F.try_variant_get(elements, "$[0]", "variant"))
     parsed = lines.select(*lines.columns, v.alias("_v"))
 
     def kind(path: str) -> Column:
@@ -130,6 +132,9 @@ def parse_reading_lines(lines: DataFrame, extra: Sequence[str] = ()) -> DataFram
         .when(F.coalesce(kind("sensor"), F.lit("")) != "STRING", F.lit("sensor missing or not text"))
         .when(F.coalesce(kind("obs_ts"), F.lit("")) != "STRING", F.lit("obs_ts missing or not text"))
         .when(text_ts.isNull(), F.lit("obs_ts not a timestamp"))
+        .when(
+            F.expr("variant_get(_v, '$.obs_ts', 'string')").rlike(r":.*[A-Za-z+-]"), F.lit("obs_ts has a time zone")
+        )
         .when(~value_ok, F.lit("value not a number"))
     )
     return parsed.select(

@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark import storage
 from tidemark.operators import layout, rules
@@ -33,7 +35,7 @@ def reading_rules() -> dict:
         "value_present": F.col("value").isNotNull(),
         "value_number": ~F.isnan("value"),
         "date_matches": F.col("obs_date") == utc_date(F.col("obs_ts")),
-        "sensor_format": F.col("sensor").rlike(r"^sensor-[0-9]{4}$"),
+        "sensor_format": F.col("sensor").rlike(r"^sensor-[0-9]{4}\z"),
     }
 
 
@@ -46,9 +48,9 @@ def keep_valid_readings(spark: SparkSession, folder: str) -> DataFrame:
         *PARTITION_BY).parquet(f"{root}/valid")
     tagged.where(F.size("failed_rules") > 0).write.mode("errorifexists").parquet(
         f"{root}/quarantine")
-    valid = spark.read.parquet(f"{root}/valid").withColumn(
+    valid = spark.read.schema(valid_rows.schema).parquet(f"{root}/valid").withColumn(
         "failed_rules", F.array().cast("array<string>"))
-    rejected = spark.read.parquet(f"{root}/quarantine")
+    rejected = spark.read.schema(tagged.schema).parquet(f"{root}/quarantine")
     return valid.unionByName(rejected).select(*READING_COLUMNS, "failed_rules")
 
 
@@ -158,9 +160,15 @@ def overwrite_partitions(
 
     Every incoming row must satisfy the predicate, otherwise nothing is
     written.  Partitions in the filter that receive no rows are emptied; the
-    current rows are never read, only the partition list.
+    current rows are never read, only the partition list.  A filter on other
+    columns is refused: it would also remove rows outside it.
     """
     spec = table.spec()
+    partitions = T.StructType([spec.schema[c] for c in spec.partition_by])
+    try:
+        incoming.sparkSession.createDataFrame([], partitions).where(predicate).schema
+    except AnalysisException as error:
+        raise WriteRejectedError("the overwrite filter must use partition columns only") from error
     bad = incoming.where(~F.coalesce(predicate, F.lit(False))).limit(1).count()
     if bad:
         raise WriteRejectedError("incoming rows lie outside the overwrite filter")

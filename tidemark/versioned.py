@@ -36,6 +36,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import storage
+from tidemark.operators import rules
 
 
 class TableExistsError(RuntimeError):
@@ -163,7 +164,8 @@ class VersionedTable:
                 e["operation"],
                 {k: str(v) for k, v in e.get("parameters", {}).items()},
                 {k: str(v) for k, v in e.get("metrics", {}).items()},
-                e.get("batch_id"),
+                # text batch ids are among the parameters
+                e["batch_id"] if isinstance(e.get("batch_id"), int) else None,
                 e.get("data_change", True),
             )
             for e in self.commits()
@@ -361,6 +363,32 @@ class VersionedTable:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(f"{self.data}/_commit={commit_id}")
 
+    def _checked(self, df: DataFrame, spec: Spec, besides: Sequence[str] = ()) -> DataFrame:
+        """``df`` laid out for ``spec``; every write passes here before anything is stored.
+
+        Refused are unknown columns (but for ``besides``), columns of another
+        type, rows that fail a constraint, and values that differ from their
+        generated column. Generated columns that are absent are computed, other
+        absent ones are null.
+        """
+        kept = [c for c in besides if c not in spec.schema.names]
+        unknown = [c for c in df.columns if c not in spec.schema.names and c not in kept]
+        if unknown:
+            raise WriteRejectedError(f"unknown columns: {', '.join(unknown)}")
+        for f in spec.schema.fields:
+            if f.name in df.columns:
+                own = df.schema[f.name].dataType
+                if own.simpleString() not in ("void", f.dataType.simpleString()):
+                    raise WriteRejectedError(
+                        f"column {f.name} is {own.simpleString()}, the table has {f.dataType.simpleString()}"
+                    )
+            elif f.name not in spec.generated:
+                df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
+        df = rules.apply_generated(df, spec.generated)
+        if spec.constraints:
+            rules.check_batch(df, spec.constraints)
+        return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in spec.schema.fields], *kept)
+
     def _check_partition_values(self, df: DataFrame, spec: Spec) -> None:
         texts = [c for c in spec.partition_by if isinstance(spec.schema[c].dataType, T.StringType)]
         if texts:
@@ -395,6 +423,7 @@ class VersionedTable:
             spec = self.spec()
         commit_id = f"{version:012d}-{uuid.uuid4().hex[:8]}"
         if df is not None:
+            df = self._checked(df, spec)
             if not checked:
                 self._check_partition_values(df, spec)
             self._write(df, spec, commit_id)
@@ -457,9 +486,13 @@ class VersionedTable:
         the result is the same as appending the batches one by one, without a
         Spark job per batch.  Batches already recorded in the log are skipped,
         so a rerun after an interruption adds only what is missing.
-        ``committed_at`` optionally gives a commit time (ms) per batch.
+        ``committed_at`` optionally gives a commit time (ms) per batch. Rows
+        without a batch are refused, as a rerun could not tell that they are in.
         """
         spec = self.spec()
+        if df.where(F.col(batch_col).isNull()).limit(1).count():
+            raise WriteRejectedError(f"rows without {batch_col}")
+        df = self._checked(df, spec, besides=[batch_col])
         done = self.applied_batches()
         batches = sorted(
             r[0] for r in df.select(batch_col).distinct().collect() if r[0] not in done
