@@ -16,7 +16,10 @@ The pieces then take their places in parallel, by their rank in their length.
 from __future__ import annotations
 
 import os
+from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import count, islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +41,8 @@ class WordTokenizer:
     """Token ids of texts, encoding each distinct word only once.
 
     Valid for tokenizers that drop white space, so that a text's ids are those
-    of its words in turn. At most ``most_words`` words are remembered.
+    of its words in turn. At most ``most_words`` words, and those of the texts
+    at hand, are remembered.
     """
 
     def __init__(self, specification: str, most_words: int = 800_000):
@@ -47,39 +51,52 @@ class WordTokenizer:
         self.forget()
 
     def forget(self) -> None:
-        self.known = {b"": 0}
+        """Start anew with the end of a text, the empty word, as the only one known."""
+        self.number = defaultdict(count(1).__next__, {b"": 0})
+        self.learned = 1
         self.ids, self.ends = np.full(1 << 16, SEPARATOR, dtype="<u4"), np.ones(1 << 14, dtype=np.int64)
 
     def learn(self, words: list[bytes]) -> None:
+        """Store the ids of ``words``, whose numbers follow those learned so far."""
         for lo in range(0, len(words), 100):
-            group = words[lo : lo + 100]
-            decoded = [w.decode("utf-8", "replace") for w in group]
+            decoded = [w.decode("utf-8", "replace") for w in words[lo : lo + 100]]
             encoding = self.tokenizer.encode(" ".join(decoded), add_special_tokens=False)
             starts = np.cumsum([0, *(len(w) + 1 for w in decoded)])
             word_of = np.searchsorted(starts, [a for a, _ in encoding.offsets], side="right") - 1
-            first, n = len(self.known), self.ends[len(self.known) - 1]
-            ends = n + np.cumsum(np.bincount(word_of, minlength=len(group)))
-            if first + len(group) > len(self.ends):
+            first, n = self.learned, self.ends[self.learned - 1]
+            ends = n + np.cumsum(np.bincount(word_of, minlength=len(decoded)))
+            if first + len(decoded) > len(self.ends):
                 self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
             while ends[-1] > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
-            self.ends[first : first + len(group)] = ends
+            self.ends[first : first + len(decoded)] = ends
             self.ids[n : ends[-1]] = encoding.ids
-            self.known.update(zip(group, range(first, first + len(group)), strict=True))
+            self.learned += len(decoded)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
         """Each text's ids, followed by the separator."""
-        words = [[*t.split(), b""] for t in texts]
-        flat = [w for own in words for w in own]
-        if len(self.known) > self.most_words:
+        flat: list[bytes] = []
+        text_ends = []
+        for text in texts:
+            flat += text.split()
+            flat.append(b"")
+            text_ends.append(len(flat) - 1)
+        # words with a number but no ids are left over from a call that failed
+        if len(self.number) > self.most_words or len(self.number) > self.learned:
             self.forget()
-        self.learn([w for w in dict.fromkeys(flat) if w not in self.known])
-        at = np.fromiter(map(self.known.__getitem__, flat), dtype=np.int64, count=len(flat))
+        at = np.fromiter(map(self.number.__getitem__, flat), dtype=np.int64, count=len(flat))
+        self.learn([*islice(reversed(self.number), len(self.number) - self.learned)][::-1])
         starts = np.where(at > 0, self.ends[at - 1], 0)
         counts = self.ends[at] - starts
         ends = np.cumsum(counts)
         ids = self.ids[np.repeat(starts - ends + counts, counts) + np.arange(ends[-1])]
-        return np.split(ids, ends[np.cumsum([len(own) for own in words]) - 1][:-1])
+        return np.split(ids, ends[text_ends][:-1])
+
+
+@lru_cache(maxsize=1)
+def _word_tokenizer(specification: str) -> WordTokenizer:
+    """One tokenizer for all tasks that a Python worker runs, with the words it knows."""
+    return WordTokenizer(specification)
 
 
 def token_pieces(text: Column, vocabulary: str, length: int = SEQUENCE) -> Column:
@@ -91,12 +108,9 @@ def token_pieces(text: Column, vocabulary: str, length: int = SEQUENCE) -> Colum
     """
     with open(vocabulary, encoding="utf-8") as f:
         specification = f.read()
-    made: list[WordTokenizer] = []
 
     def score(texts: list[bytes]) -> dict[str, list]:
-        if not made:
-            made.append(WordTokenizer(specification))
-        encoded = [ids.tobytes() for ids in made[0].encode(texts)]
+        encoded = [ids.tobytes() for ids in _word_tokenizer(specification).encode(texts)]
         return {"pieces": [[b[i : i + 4 * length] for i in range(0, len(b), 4 * length)] for b in encoded]}
 
     return text_scorer(score, "pieces array<binary>")(text)["pieces"]
