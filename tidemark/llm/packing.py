@@ -33,6 +33,8 @@ from tidemark.sources.tables import read_table
 SEQUENCE = 2048
 SEPARATOR = 0
 VOCABULARY = "word_bpe_49k.json"
+#: Distinct words whose ids a Python worker remembers, at about half a kilobyte each.
+KNOWN_WORDS = 800_000
 #: A sequence's content as {length: pieces}, and how many sequences have it.
 Configuration = tuple[dict[int, int], int]
 
@@ -45,7 +47,7 @@ class WordTokenizer:
     at hand, are remembered.
     """
 
-    def __init__(self, specification: str, most_words: int = 800_000):
+    def __init__(self, specification: str, most_words: int = KNOWN_WORDS):
         self.tokenizer = Tokenizer.from_str(specification)
         self.most_words = most_words
         self.forget()
@@ -94,23 +96,26 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=1)
-def _word_tokenizer(specification: str) -> WordTokenizer:
+def _word_tokenizer(specification: str, most_words: int) -> WordTokenizer:
     """One tokenizer for all tasks that a Python worker runs, with the words it knows."""
-    return WordTokenizer(specification)
+    return WordTokenizer(specification, most_words)
 
 
-def token_pieces(text: Column, vocabulary: str, length: int = SEQUENCE) -> Column:
+def token_pieces(
+    text: Column, vocabulary: str, length: int = SEQUENCE, known_words: int = KNOWN_WORDS
+) -> Column:
     """The text's token ids and a separator, cut into pieces of ``length`` ids.
 
     An array with a binary value per piece: unsigned little-endian 32-bit ids.
     ``vocabulary`` is the path of a tokenizer file, read here, not on executors.
-    A null text has the separator alone.
+    A null text has the separator alone. Remembering fewer than ``known_words``
+    words takes less memory and more time, with the same result.
     """
     with open(vocabulary, encoding="utf-8") as f:
         specification = f.read()
 
     def score(texts: list[bytes]) -> dict[str, list]:
-        encoded = [ids.tobytes() for ids in _word_tokenizer(specification).encode(texts)]
+        encoded = [ids.tobytes() for ids in _word_tokenizer(specification, known_words).encode(texts)]
         return {"pieces": [[b[i : i + 4 * length] for i in range(0, len(b), 4 * length)] for b in encoded]}
 
     return text_scorer(score, "pieces array<binary>")(text)["pieces"]
@@ -247,10 +252,11 @@ def pack_pieces(pieces: DataFrame, order: list[str], length: int = SEQUENCE) ->
     )
 
 
-def _pieces(docs: DataFrame, vocabulary: str | None) -> DataFrame:
+def _pieces(docs: DataFrame, vocabulary: str | None, known_words: int = KNOWN_WORDS) -> DataFrame:
     """(doc_id, piece, start, length, ids) of every document."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    cut = docs.select("doc_id", F.posexplode(token_pieces(F.col("text"), path)).alias("piece", "ids"))
+    ids = token_pieces(F.col("text"), path, known_words=known_words)
+    cut = docs.select("doc_id", F.posexplode(ids).alias("piece", "ids"))
     return cut.select(
         "doc_id",
         "piece",
@@ -268,12 +274,17 @@ def packed_documents(spark: SparkSession, folder: str, vocabulary: str | None =
 
 
 def pack_into_sequences(
-    spark: SparkSession, docs: DataFrame, folder: str, vocabulary: str | None = None
+    spark: SparkSession,
+    docs: DataFrame,
+    folder: str,
+    vocabulary: str | None = None,
+    known_words: int = KNOWN_WORDS // 16,
 ) -> DataFrame:
     """The pieces of ``docs`` with their token ids and their places in the sequences.
 
-    A row that repeats another is packed as often as it occurs.
+    A row that repeats another is packed as often as it occurs. Few words are
+    remembered: executors that ran other stages before have less memory left.
     """
-    pieces = stored(_pieces(docs, vocabulary).withColumn("row", F.monotonically_increasing_id()), "packing")
+    pieces = stored(_pieces(docs, vocabulary, known_words).withColumn("row", F.monotonically_increasing_id()), "packing")
     placed = pack_pieces(pieces.drop("ids"), ["doc_id", "piece", "row"])
     return placed.join(pieces.select("row", "ids"), "row").drop("row")
