@@ -243,34 +243,38 @@ def people_version_history(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class Branch:
-    """A branch of a versioned table: the source at a pinned version plus the branch's own deletes.
+    """A branch of a versioned table: the source at a pinned version plus the branch's own changes.
 
-    No source file is copied; the branch folder holds only its own changes,
-    kept as key tombstones, so the source table is never written.
+    No source file is copied and the source is never written: the branch folder
+    holds the rows that were inserted or updated on the branch, and a table of
+    the keys whose source rows no longer count.
     """
 
     def __init__(self, source: VersionedTable, version: int, root: str, key: str = "id"):
-        self.source, self.version, self.root, self.key = source, version, root, key
-        self.own = VersionedTable(source.spark, root)
-        if not self.own.exists():
-            base = source.read(version).limit(0)
-            self.own.create(base, operation="BRANCH",
-                            parameters={"source": source.root, "version": version})
+        self.source, self.version, self.key = source, version, key
+        self.own = VersionedTable(source.spark, f"{root}/rows")
+        self.replaced = VersionedTable(source.spark, f"{root}/replaced")
+        base = source.read(version).limit(0)
+        for table, rows in ((self.own, base), (self.replaced, base.select(key))):
+            if not table.exists():
+                table.create(rows, operation="BRANCH", parameters={"source": source.root, "version": version})
+
+    def upsert(self, rows: DataFrame) -> None:
+        """Insert ``rows`` on the branch; they take the place of rows with the same key."""
+        self._change(rows, rows.select(self.key))
 
     def delete_where(self, predicate: F.Column) -> None:
-        doomed = self.read().where(F.coalesce(predicate, F.lit(False))).select(self.key)
-        self.own.soft_delete(doomed, [self.key])
+        """Delete the rows of the branch for which ``predicate`` is true."""
+        self._change(None, self.read().where(F.coalesce(predicate, F.lit(False))).select(self.key))
+
+    def _change(self, rows: DataFrame | None, keys: DataFrame) -> None:
+        # own rows first: if the second write is missing, repeating the change completes it
+        self.own.replace_keys(rows, keys, [self.key])
+        self.replaced.append(keys.distinct())
 
     def read(self) -> DataFrame:
-        hidden = [e for e in self.own.log() if e["kind"] == "tombstone"]
-        rows = self.source.read(self.version)
-        if not hidden:
-            return rows
-        ids = [e["commit_id"] for e in hidden]
-        dtype = rows.schema[self.key].dataType.simpleString()
-        tombs = (self.source.spark.read.schema(f"`{self.key}` {dtype}, _tv bigint, _commit string")
-                 .parquet(self.own.tomb_dir).where(F.col("_commit").isin(ids)).select(self.key))
-        return rows.join(tombs.distinct(), self.key, "left_anti")
+        kept = self.source.read(self.version).join(self.replaced.read(), self.key, "left_anti")
+        return kept.unionByName(self.own.read())
 
 
 def branch_people(spark: SparkSession, folder: str, version: int = 12) -> DataFrame:

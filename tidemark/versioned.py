@@ -27,9 +27,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -97,10 +98,29 @@ def _sql_text(v) -> str:
     return f"'{text}'"
 
 
+def _plain_path(uri: str) -> str:
+    """A data file's place below its table, the same for every way to write its address."""
+    return unquote(uri)[unquote(uri).rindex("/_commit="):]
+
+
 def _now_ms() -> int:
     return int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
 
 
+@dataclass
+class Live:
+    """The data of one version.
+
+    ``added``: commits that hold rows of any partition. ``since``: per replaced
+    partition the commit that replaced it, before which nothing of it is live.
+    ``deletes``: soft deletes in effect.
+    """
+
+    added: list[str] = field(default_factory=list)
+    since: dict[tuple, str] = field(default_factory=dict)
+    deletes: list[dict] = field(default_factory=list)
+
+
 class VersionedTable:
     """A dataset folder with numbered versions; see the module docstring."""
 
@@ -202,35 +222,35 @@ class VersionedTable:
             return F.lit(False)
         return F.expr(" OR ".join(self._pmatch_sql(spec, p) for p in partitions))
 
-    def _live_state(self, version: int, commits: list[dict]) -> tuple[list[str], dict]:
-        """(commits live in every partition, per-partition commit lists) at ``version``.
+    def _live_state(self, version: int, commits: list[dict]) -> Live:
+        """Which data ``version`` consists of.
 
-        Appends add their commit everywhere; a partition replacement restarts
-        the list of the partitions it names; a full replacement restarts all;
-        a restore takes the state of the version it restores, without copying
-        any data.
+        An append adds its commit; a partition replacement hides what older
+        commits hold of the partitions it names; a full replacement starts
+        over; a restore takes the state of the version it restores, soft
+        deletes included, without copying any data.
         """
-        default: list[str] = []
-        per: dict[tuple, list[str]] = {}
+        live = Live()
         for e in commits:
             if e["version"] > version:
                 break
             cid, kind = e["commit_id"], e["replaced"]
             if kind == "all":
-                default, per = [cid], {}
+                live = Live([cid])
             elif kind == "partitions":
-                for p in e["replaced_partitions"]:
-                    per[tuple(p)] = [cid]
+                live.since.update({tuple(p): cid for p in e["replaced_partitions"]})
             elif kind == "restore":
-                default, per = self._live_state(e["restore_of"], commits)
-                default, per = list(default), {k: list(v) for k, v in per.items()}
+                live = self._live_state(e["restore_of"], commits)
             else:
-                default.append(cid)
-                for ids in per.values():
-                    ids.append(cid)
-        return default, per
-
-    def _live_predicate(self, version: int) -> tuple[Spec, Column, list[dict]]:
+                live.added.append(cid)
+            if e.get("purged"):
+                live.deletes = []
+            if e.get("deletes"):
+                live.deletes.append(e["deletes"])
+        return live
+
+    def _live(self, version: int) -> tuple[Spec, Live]:
+        """Schema and live data of a readable version."""
         commits = [e for e in self.commits() if e["version"] <= version]
         if not commits or commits[-1]["version"] != version:
             raise VersionNotFoundError(f"version {version} of {self.root} does not exist")
@@ -239,26 +259,25 @@ class VersionedTable:
                 f"version {version} of {self.root} has expired; "
                 f"the oldest readable version is {self.oldest_readable()}"
             )
-        spec = Spec.from_json(commits[-1]["spec"])
-        default, per = self._live_state(version, commits)
+        return Spec.from_json(commits[-1]["spec"]), self._live_state(version, commits)
 
-        def among(some):
-            if not some:
-                return "FALSE"
-            return "_commit IN (" + ", ".join(_sql_text(i) for i in some) + ")"
+    def live_filter(self, spec: Spec, live: Live) -> str:
+        """SQL that is true for the live rows of the live commits.
 
-        if per:
-            branches = " ".join(
-                f"WHEN {self._pmatch_sql(spec, p)} THEN {among(ids)}" for p, ids in per.items()
-            )
-            pred = F.expr(f"CASE {branches} ELSE {among(default)} END")
-        else:
-            pred = F.expr(among(default))
-        live = set(default)
-        for ids in per.values():
-            live.update(ids)
-        self._live_ids = sorted(live)
-        return spec, pred, commits
+        Commit ids sort by version, so one comparison per replaced partition is
+        enough, however many appends there are.
+        """
+        if not live.since:
+            return "TRUE"
+        branches = " ".join(
+            f"WHEN {self._pmatch_sql(spec, p)} THEN {_sql_text(cid)}" for p, cid in live.since.items()
+        )
+        return f"_commit >= CASE {branches} ELSE '' END"
+
+    def _live_rows(self, spec: Spec, live: Live) -> DataFrame:
+        """The rows of a version before soft deletes, with their ``_commit``."""
+        ids = sorted({*live.added, *live.since.values()})
+        return self._scan(spec, ids).where(F.expr(self.live_filter(spec, live)))
 
     def restore(self, version: int) -> int:
         """Make ``version`` current again as a new version, without copying data.
@@ -266,7 +285,7 @@ class VersionedTable:
         The new version lists the same live files as ``version``; later
         versions stay readable.  Expired versions cannot be restored.
         """
-        self._live_predicate(version)
+        self._live(version)
         new = self._next_version()
         self._log_entry({
             "kind": "commit", "version": new, "commit_id": f"{new:012d}-restore",
@@ -280,14 +299,8 @@ class VersionedTable:
     def _scan(self, spec: Spec, ids: Sequence[str]) -> DataFrame:
         """Rows of the given commits only: only their directories are listed."""
         schema = T.StructType(list(spec.schema.fields) + [T.StructField("_commit", T.StringType())])
-        if len(ids) > 64:
-            # Many commits: one listing of the whole folder is cheaper than one per
-            # commit; the caller's predicate on _commit prunes what is not live.
-            if not storage.exists(self.spark, self.data):
-                return self.spark.createDataFrame([], schema)
-            return self.spark.read.schema(schema).parquet(self.data)
-        paths = [f"{self.data}/_commit={i}" for i in ids]
-        paths = [p for p in paths if storage.exists(self.spark, p)]
+        stored = {name for name, _, _ in storage.list_dir(self.spark, self.data)}
+        paths = [f"{self.data}/_commit={i}" for i in ids if f"_commit={i}" in stored]
         if not paths:
             return self.spark.createDataFrame([], schema)
         return self.spark.read.schema(schema).option("basePath", self.data).parquet(*paths)
@@ -301,34 +314,34 @@ class VersionedTable:
         """
         if version is None:
             version = self.latest_version()
-        spec, pred, commits = self._live_predicate(version)
-        fields = list(spec.schema.fields)
-        rows = self._scan(spec, self._live_ids)
+        spec, live = self._live(version)
+        rows = self._live_rows(spec, live)
         if with_file:
             rows = rows.withColumn("_file", F.col("_metadata.file_path"))
-        rows = rows.where(pred)
-        tombstoned = [e for e in self.log() if e["kind"] == "tombstone" and e["version"] <= version]
-        if tombstoned:
-            rows = self._hide_tombstoned(rows, tombstoned)
-        cols = [f.name for f in fields] + (["_commit"] if with_commit else []) + (
-            ["_file"] if with_file else [])
-        return rows.select(*cols)
-
-    def _hide_tombstoned(self, rows: DataFrame, entries: list[dict]) -> DataFrame:
-        keys = entries[-1]["keys"]
-        ids = [e["commit_id"] for e in entries]
-        tomb_schema = ", ".join(f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys)
-        tombs = (
-            self.spark.read.schema(f"{tomb_schema}, _tv bigint, _commit string")
-            .parquet(self.tomb_dir)
-            .where(F.col("_commit").isin(ids))
-            .select(*[F.col(k).alias(f"_k_{k}") for k in keys], "_tv")
-        )
-        version_of_row = F.substring(rows["_commit"], 1, 12).cast("bigint")
-        cond = reduce(
-            lambda a, b: a & b, [rows[k] == tombs[f"_k_{k}"] for k in keys]
-        ) & (version_of_row <= tombs["_tv"])
-        return rows.join(tombs, cond, "left_anti")
+        for deleted, same in self._deleted_keys(rows, live.deletes):
+            rows = rows.join(deleted, same, "left_anti")
+        extra = ["_commit"] * with_commit + ["_file"] * with_file
+        return rows.select(*[f.name for f in spec.schema.fields], *extra)
+
+    def _deleted_keys(self, rows: DataFrame, deletes: list[dict]) -> Iterator[tuple[DataFrame, Column]]:
+        """Soft-deleted keys, and the condition under which they hide one of ``rows``.
+
+        One pair per set of key columns. A delete hides rows written up to its
+        own last hidden version.
+        """
+        ids: dict[tuple, list[str]] = {}
+        for d in deletes:
+            ids.setdefault(tuple(d["keys"]), []).append(d["commit_id"])
+        for keys, found in ids.items():
+            columns = ", ".join(f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys)
+            deleted = (
+                self.spark.read.schema(f"{columns}, _hides_to bigint")
+                .parquet(*[f"{self.tomb_dir}/_commit={i}" for i in found])
+                .groupBy(*[F.col(f"`{k}`").alias(f"_deleted_{k}") for k in keys])
+                .agg(F.max("_hides_to").alias("_hides_to"))
+            )
+            same = reduce(lambda a, b: a & b, [F.col(f"`{k}`") == F.col(f"`_deleted_{k}`") for k in keys])
+            yield deleted, same & (F.substring("_commit", 1, 12).cast("bigint") <= F.col("_hides_to"))
 
     def read_at_time(self, ts: dt.datetime) -> DataFrame:
         """The latest version committed at or before ``ts``."""
@@ -412,11 +425,14 @@ class VersionedTable:
         data_change: bool = True,
         committed_at_ms: int | None = None,
         checked: bool = False,
+        deletes: dict | None = None,
+        purged: bool = False,
     ) -> int:
         """Write ``df`` as the next version and log it; returns the version.
 
         ``checked`` tells that the caller already verified the partition
-        values, saving the extra scan.
+        values, saving the extra scan. ``deletes`` names soft-deleted keys that
+        take effect with this version, ``purged`` that none are left.
         """
         version = self._next_version()
         if spec is None:
@@ -441,6 +457,8 @@ class VersionedTable:
             "replaced_partitions": [[_jsonable(v) for v in p] for p in replaced_partitions],
             "batch_id": batch_id,
             "data_change": data_change,
+            "deletes": deletes,
+            "purged": purged,
             "spec": spec.to_json(),
         }
         self._log_entry(entry)
@@ -556,71 +574,70 @@ class VersionedTable:
 
     # ------------------------------------------------------ soft deletes
     def soft_delete(self, keys: DataFrame, key_cols: Sequence[str], operation: str = "DELETE") -> int:
-        """Record keys as tombstones: rows with these keys are hidden from now on.
+        """Record keys as deleted: rows with these keys are hidden from now on.
 
-        No data file is rewritten.  A tombstone hides only rows written at or
-        before its version, so a later re-insert of the same key is visible.
+        No data file is rewritten. Only rows written before are hidden, so a
+        key that is inserted again later is visible.
         """
-        version = self._next_version()
-        commit_id = f"{version:012d}-{uuid.uuid4().hex[:8]}"
-        (keys.select(*key_cols).distinct().withColumn("_tv", F.lit(version).cast("bigint"))
-         .write.mode("errorifexists").parquet(f"{self.tomb_dir}/_commit={commit_id}"))
-        spec = self.spec()
-        prev = self.commits()[-1]
-        entry = {
-            "kind": "commit", "version": version, "commit_id": prev["commit_id"],
-            "committed_at": _now_ms(), "operation": operation,
-            "parameters": {"keys": ",".join(key_cols)}, "metrics": {},
-            "replaced": "none", "replaced_partitions": [], "batch_id": None,
-            "data_change": True, "spec": spec.to_json(),
-            "shares_data_of": prev["version"],
-        }
-        # The version reuses the previous data; the tombstone entry hides rows.
-        tomb = {"kind": "tombstone", "version": version, "seq": 1,
-                "commit_id": commit_id, "keys": list(key_cols)}
-        self._log_tombstone(entry, tomb)
-        return version
+        return self.replace_keys(None, keys, key_cols, operation=operation)
 
-    def _log_tombstone(self, entry: dict, tomb: dict) -> None:
-        # A version that writes no rows adds no commit directory; it re-lists
-        # the previous commit so that every live directory stays live.
-        entry = dict(entry)
-        entry["replaced"] = "none"
-        entry["commit_id"] = f"{entry['version']:012d}-none"
-        storage.create_text(
-            self.spark, f"{self.log_dir}/{tomb['version']:012d}-{tomb['seq']}.json", json.dumps(tomb)
-        )
-        self._log_entry(entry)
+    def replace_keys(
+        self, rows: DataFrame | None, keys: DataFrame, key_cols: Sequence[str], operation: str = "MERGE", **kw
+    ) -> int:
+        """Hide all rows with the given keys and append ``rows``, as one version.
 
-    def purge_tombstones(self, key_cols: Sequence[str]) -> int:
-        """Rewrite the partitions that hold tombstoned rows; visible rows stay the same."""
-        current = self.read()
-        entries = [e for e in self.log() if e["kind"] == "tombstone"]
-        if not entries:
+        What is written follows the size of the change, not of the table. The
+        version's log entry names the deleted keys, so neither takes effect alone.
+        """
+        version = self._next_version()
+        delete_id = f"{version:012d}-{uuid.uuid4().hex[:8]}"
+        (keys.select(*key_cols).distinct().withColumn("_hides_to", F.lit(version - 1).cast("bigint"))
+         .write.mode("errorifexists").parquet(f"{self.tomb_dir}/_commit={delete_id}"))
+        return self.commit(rows, operation=operation, deletes={"commit_id": delete_id, "keys": list(key_cols)},
+                           parameters={"keys": ",".join(key_cols), **kw.pop("parameters", {})}, **kw)
+
+    def purge_tombstones(self) -> int:
+        """Rewrite the partitions that hold soft-deleted rows; visible rows stay the same."""
+        spec, live = self._live(self.latest_version())
+        if not live.deletes:
             return self.latest_version()
-        spec = self.spec()
-        everything = self.read(with_commit=True)
-        ids = [e["commit_id"] for e in entries]
-        schema = ", ".join(
-            f"`{k}` {everything.schema[k].dataType.simpleString()}" for k in key_cols
-        )
-        tombs = (self.spark.read.schema(f"{schema}, _tv bigint, _commit string")
-                 .parquet(self.tomb_dir).where(F.col("_commit").isin(ids)).select(*key_cols))
-        if spec.partition_by:
-            raw = self._read_without_tombstones()
-            touched = [tuple(r) for r in raw.join(tombs.distinct(), list(key_cols), "left_semi")
-                       .select(*spec.partition_by).distinct().collect()]
-            if not touched:
-                return self.latest_version()
-            keep = current.where(self.partitions_predicate(spec, touched))
-            return self.replace_partitions(keep, touched, operation="PURGE", data_change=False)
-        return self.overwrite(current, operation="PURGE", data_change=False)
-
-    def _read_without_tombstones(self) -> DataFrame:
-        spec, pred, _ = self._live_predicate(self.latest_version())
-        return self._scan(spec, self._live_ids).where(pred)
+        if not spec.partition_by:
+            return self.overwrite(self.read(), operation="PURGE", data_change=False)
+        rows = self._live_rows(spec, live)
+        hidden = [rows.join(deleted, same, "left_semi").select(*spec.partition_by)
+                  for deleted, same in self._deleted_keys(rows, live.deletes)]
+        touched = [tuple(r) for r in reduce(DataFrame.union, hidden).distinct().collect()]
+        if not touched:
+            return self.latest_version()
+        keep = self.read().where(self.partitions_predicate(spec, touched))
+        return self.replace_partitions(keep, touched, operation="PURGE", data_change=False, purged=True)
 
     # ----------------------------------------------------------- expiry
+    def expire(self, first_kept: int) -> int:
+        """Delete the data that only versions before ``first_kept`` need; returns the number of files.
+
+        Expired versions fail to read from then on, a branch of one included.
+        The latest version cannot expire. The expiry is logged first: if the
+        deletion stops half-way, no readable version lacks a file, and another
+        call deletes the rest.
+        """
+        latest = self.latest_version()
+        if first_kept > latest:
+            raise ValueError(f"version {latest} is the latest and cannot expire")
+        first_kept = max(first_kept, self.oldest_readable())
+        if first_kept > self.oldest_readable():
+            self.record_expiry(first_kept)
+        old = {e["commit_id"] for e in self.commits() if e["version"] < first_kept}
+        needed: set[str] = set()
+        for e in self.commits():
+            if e["version"] >= first_kept:
+                spec, live = self._live(e["version"])
+                live.added = [i for i in live.added if i in old]
+                live_old = self._live_rows(spec, live).where(F.col("_commit") < f"{first_kept:012d}")
+                needed |= {_plain_path(r[0]) for r in live_old.select("_metadata.file_path").distinct().collect()}
+        stored = [path for i in sorted(old) for path, _ in storage.list_files(self.spark, f"{self.data}/_commit={i}")]
+        return storage.delete_inside(self.spark, self.data, [p for p in stored if _plain_path(p) not in needed])
+
     def record_expiry(self, oldest_readable: int) -> None:
         """From now on, versions before ``oldest_readable`` fail to read."""
         version = self.latest_version()
