@@ -97,6 +97,10 @@ def test_branch_leaves_main_alone(spark, sf001, versions):
     assert_same_rows(versions.read(24), sf001, H.PEOPLE_AFTER_ALL_BATCHES_SQL)
 
 
+def test_expiry_matches_sql(spark, sf001):
+    assert_same_rows(H.expire_people_versions(spark, sf001), sf001, H.PEOPLE_AFTER_EXPIRY_SQL)
+
+
 def test_copy(spark, sf001, versions):
     out = H.copy_people_table(spark, sf001)
     assert_same_rows(out, sf001, H.PEOPLE_AFTER_ALL_BATCHES_SQL)

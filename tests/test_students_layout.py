@@ -51,3 +51,19 @@ def test_zorder_narrows_file_ranges(spark, sf001):
                  or (r.min_id2 is not None and r.min_id2 <= "id045" <= r.max_id2))
     assert len(ranges) >= 16 and hit1 <= len(ranges) / 4 and hit2 <= len(ranges) / 4
     assert either <= len(ranges) / 2
+
+
+def test_student_stream_keeps_text_as_it_is(spark):
+    from tidemark import storage
+    from tidemark.sources import files
+    from tidemark.streaming import loads
+
+    # made-up names with what CSV files tend to garble
+    names = ['Io"naXXVale', "Re\\nXX\\", "Two\nlinesXX\"Quoted\"", " OdaXX ", "", None, "Kim,XXLee"]
+    rows = [("f.csv", i, name, "" if i % 2 else None, name) for i, name in enumerate(names)]
+    root = storage.run_folder(spark, "exact_csv")
+    spark.createDataFrame(rows, loads.STUDENT_FILE_SCHEMA).write.options(**files.EXACT_CSV_OPTIONS).csv(f"{root}/in")
+    loads.load_students_once(spark, f"{root}/in", f"{root}/out", f"{root}/checkpoint")
+    got = {r.line_no: r for r in spark.read.parquet(f"{root}/out").collect()}
+    assert [(got[i].graduation_year, got[i].major) for i in range(len(names))] == [r[3:] for r in rows]
+    assert [got[i].first_name for i in range(len(names))] == [n and n.split("XX")[0] for n in names]

@@ -22,7 +22,7 @@ from tidemark.operators.changes import CHANGE_OPS, latest_per_key, split_valid_o
 from tidemark.operators.merge import s
 from tidemark.plans.people import INSERT_COLUMNS, changes, people
 from tidemark.sources.tables import CHANGE_VALUE_COLUMNS, PEOPLE_COLUMNS
-from tidemark.versioned import Spec, VersionedTable
+from tidemark.versioned import Spec, VersionedTable, VersionNotFoundError
 
 PARTITION_BY = ["country"]
 PROPERTIES = {"primary_key": "id", "source": "people export and its change batches"}
@@ -242,6 +242,27 @@ def people_version_history(spark: SparkSession, folder: str) -> DataFrame:
     ).orderBy(F.desc("version"))
 
 
+def expire_people_versions(spark: SparkSession, folder: str, first_kept: int = 20) -> DataFrame:
+    """Expire the versions before ``first_kept``, then read every version again.
+
+    One row per version: whether it can still be read, and if so its number of
+    rows and the sum of their ages.
+    """
+    table = build_people_versions(spark, folder)
+    table.expire(first_kept)
+    reports = []
+    for version in range(table.latest_version() + 1):
+        try:
+            rows, readable = table.read(version), True
+        except VersionNotFoundError:
+            rows, readable = spark.range(1).select(F.lit(None).cast("bigint").alias("age")), False
+        reports.append(rows.agg(
+            F.lit(version).cast("bigint").alias("version"), F.lit(readable).alias("readable"),
+            F.when(F.lit(readable), F.count("*")).alias("num_rows"), F.sum("age").cast("bigint").alias("age_sum"),
+        ))
+    return reduce(DataFrame.union, reports)
+
+
 class Branch:
     """A branch of a versioned table: the source at a pinned version plus the branch's own changes.
 
@@ -343,6 +364,10 @@ WHERE COALESCE(p.op = 'INSERT', b.id IS NOT NULL)
 PEOPLE_AFTER_ALL_BATCHES_SQL = _state_sql(24)
 PEOPLE_AFTER_BATCH_12_SQL = _state_sql(12)
 PEOPLE_AFTER_BATCH_5_SQL = _state_sql(5)
+PEOPLE_AFTER_EXPIRY_SQL = " UNION ALL ".join(
+    ["SELECT range AS version, false AS readable, NULL::BIGINT AS num_rows, NULL::BIGINT AS age_sum FROM range(20)"]
+    + [f"SELECT {v}, true, count(*), sum(age)::BIGINT FROM ({_state_sql(v)})" for v in range(20, 25)]
+)
 PEOPLE_BRANCH_SQL = f"""
 SELECT * FROM ({_state_sql(12)}) WHERE status IS DISTINCT FROM 'inactive'
 """

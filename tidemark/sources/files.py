@@ -19,6 +19,10 @@ CSV_OPTIONS = {
     "escape": '"',
 }
 
+#: Keeps text exactly: missing values are written as \\N, so empty text stays empty,
+#: and quoted text may hold line breaks.
+EXACT_CSV_OPTIONS = CSV_OPTIONS | {"nullValue": "\\N", "lineSep": "\n", "multiLine": "true"}
+
 
 def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     """Multi-file CSV with a header line in every file."""

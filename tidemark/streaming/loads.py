@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.text import split_student_name
 from tidemark.operators import rules
+from tidemark.sources import files
 from tidemark.versioned import VersionedTable
 
 STUDENT_FILE_SCHEMA = (
@@ -34,8 +35,8 @@ def normalize_students(df: DataFrame) -> DataFrame:
 
 
 def student_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    reader = spark.readStream.schema(STUDENT_FILE_SCHEMA).option("header", True).option(
-        "ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+    """Landed student files, written with ``files.EXACT_CSV_OPTIONS``."""
+    reader = spark.readStream.schema(STUDENT_FILE_SCHEMA).options(**files.EXACT_CSV_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return normalize_students(reader.csv(landing))

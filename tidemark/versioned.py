@@ -8,7 +8,8 @@ A dataset lives in one folder:
 * ``_log/<version>.json`` holds one small JSON entry per version: time,
   operation, parameters, metrics, which partitions it replaced, and the table
   spec (schema, partition columns, properties, constraints, generated columns).
-* ``_tombstones/_commit=<id>/`` holds keys of soft-deleted rows.
+* ``_tombstones/_commit=<id>/`` holds keys of soft-deleted rows; the log entry of
+  the version that deletes them names the folder.
 
 Version ``v`` is, per partition, the rows written by the commits from that
 partition's last replacement at or before ``v`` up to ``v``.  A read turns this
@@ -100,7 +101,9 @@ def _sql_text(v) -> str:
 
 def _plain_path(uri: str) -> str:
     """A data file's place below its table, the same for every way to write its address."""
-    return unquote(uri)[unquote(uri).rindex("/_commit="):]
+    while (decoded := unquote(uri)) != uri:
+        uri = decoded
+    return uri[uri.rindex("/_commit="):]
 
 
 def _now_ms() -> int:
