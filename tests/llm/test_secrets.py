@@ -54,3 +54,23 @@ def test_masking(spark):
     docs = spark.createDataFrame([(1, text, None), (2, "clean", 5), (3, None, None)], "doc_id long, text string, n_chars long")
     got = {r.doc_id: (r.text, r.n_chars) for r in S.mask_secrets(spark, docs, "").collect()}
     assert got == {1: ("a [secret], [secret] end", 24), 2: ("clean", 5), 3: (None, None)}
+
+
+def test_masking_removes_the_body_of_private_keys(spark):
+    line, last = "MIIEmadeUp+/" * 5 + "abcd", "Zm9v+w=="
+    begin, end = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    body = f"{line}\n{line}\n{last}"
+    info = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0A1B2C\n\n"
+    texts = {
+        f"a {begin}\n{body}\n{end} b": "a [secret] b",
+        f"a {begin}\r\n{info}{body}\n{end}\nb": "a [secret]\nb",
+        f"a {begin}\n{body}\nand more words": "a [secret]\nand more words",
+        f"a {begin}\n{info}{body}": "a [secret]",
+        f'{{"k": "{begin}\n{body}\n{end}\n"}}'.replace("\n", "\\n"): '{"k": "[secret]\\n"}',
+        f'{{"k": "{begin}\n{body}"}}'.replace("\n", "\\n"): '{"k": "[secret]"}',
+        f"{begin}\n{body}\n\n{begin}\n{body}\n{end}": "[secret]\n\n[secret]",
+        f"the line {begin} starts a key": "the line [secret] starts a key",
+    }
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in enumerate(texts)], "doc_id long, text string, n_chars long")
+    got = {r.doc_id: r.text for r in S.mask_secrets(spark, docs, "").collect()}
+    assert [got[i] for i in range(len(texts))] == list(texts.values())

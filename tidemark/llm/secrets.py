@@ -47,9 +47,19 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", least=16),
     Rule("hex", r"[0-9a-f]+", least=32),
 )
+#: A PEM key from its first line to its END line. Where that is missing, to the end of the
+#: base64 lines, of which the last may be short. Line breaks may be escaped, as in JSON.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----"
+    r"(?:(?:(?!-----)[\s\S])*+-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\s|\\[nr])*+[A-Z][A-Za-z]*-[A-Z][A-Za-z]*:[^\n\\]*+)*+"
+    r"(?:(?:[\s>\"',]|\\[nr])*+[A-Za-z0-9+/]{16,}+={0,2}+)++"
+    r"(?:(?:\r?\n|\\n)[\x20\t>]*+[A-Za-z0-9+/]{1,15}+={0,2}+(?=\s*?(?:\n|\Z)|[\\\"']))?+"
+    r")?+"
+)
 #: Published formats of single services' credentials.
 SERVICE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("git_token", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("payment_key", r"sk_live_[A-Za-z0-9]{16,}"),
