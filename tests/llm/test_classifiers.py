@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tidemark.llm import language, pseudo_likelihood, quality, toxicity
 
@@ -102,3 +103,10 @@ def test_without_labels(spark, docs):
     for fit, score in ((toxicity.fit, toxicity.with_toxicity), (quality.fit, quality.with_quality)):
         assert {r[-1] for r in score(docs.select("doc_id", "text"), fit(docs, none)).collect()} == {0.5}
     assert language.fit(docs.limit(0)) is None
+
+
+def test_texts_without_any_language_label_are_kept(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = language.keep_identified(spark, unlabelled, "").collect()
+    assert len(kept) == docs.count() - 3
+    assert {r.lang for r in kept} == {"und"}

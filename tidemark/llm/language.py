@@ -179,8 +179,13 @@ def keep_identified(
 
     Dropped are texts without a letter and those for which no language reaches
     a score of ``least_score``, such as binary junk. All columns stay
-    as they are, but a null ``lang`` takes the predicted language.
+    as they are, but a null ``lang`` takes the predicted language. If no text is
+    labelled, there is nothing to recognise: every text with a letter stays, as ``und``.
     """
-    found = with_language(docs, fit(docs), "_language")
-    kept = found.where((F.col("_language.pred") != UNKNOWN) & (F.col("_language.score") >= least_score))
+    net = fit(docs)
+    found = with_language(docs, net, "_language")
+    if net is None:
+        kept = found.where(F.col("text").rlike(r"\p{L}"))
+    else:
+        kept = found.where((F.col("_language.pred") != UNKNOWN) & (F.col("_language.score") >= least_score))
     return kept.withColumn("lang", F.coalesce("lang", "_language.pred")).select(docs.columns)
