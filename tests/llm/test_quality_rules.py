@@ -42,3 +42,14 @@ def test_estimation_finds_defects_that_one_rule_sees():
 def test_empty_table(spark):
     counts = Q.text_counts(spark.createDataFrame([], "doc_id long, text string"))
     assert Q.judge_texts(counts).count() == 0
+
+
+def test_repetition_alone_rejects_a_text(spark):
+    good = [" ".join(f"w{i}x{k}" for k in range(100)) for i in range(300)]
+    menu = "\n".join(["read more" if k % 5 in (0, 2) else f"headline number {k} of the day" for k in range(50)])
+    again = " ".join([*(f"a{k}" for k in range(12)), *(f"b{k}" for k in range(76)), *(f"a{k}" for k in range(12))])
+    docs = spark.createDataFrame([*enumerate(good), (1000, menu), (1001, again)], "doc_id long, text string")
+    found = {r.doc_id: r for r in Q.judge_texts(Q.text_counts(docs)).collect()}
+    assert 0.3 < found[1000].n_dup_lines / found[1000].n_lines < 0.6
+    assert 0.2 < found[1001].n_repeat_words / found[1001].n_words < 0.3
+    assert {i for i, r in found.items() if r.good_probability < 0.5} == {1000, 1001}
