@@ -1,12 +1,14 @@
 """Accuracy of the trained operators on texts that they have not seen, all made up here."""
 
+import os
 import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from tidemark.llm import language, pseudo_likelihood, quality, toxicity
+from tidemark.llm import language, packing, pseudo_likelihood, quality, toxicity
 
 SYLLABLES = {"x1": ["ka", "ro", "mi", "tun"], "x2": ["sch", "ei", "ung", "ber"], "x3": ["é", "oi", "aux", "le"]}
 
@@ -72,30 +74,50 @@ def test_quality(spark, docs, folder):
     assert np.mean([r.predicted == good for r, good in held_out(found, docs, "quality")]) > 0.97
 
 
+def token_bytes(texts):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.VOCABULARY))
+    return [np.array(tokenizer.encode(t, add_special_tokens=False).ids, dtype="<u2").tobytes() for t in texts]
+
+
 def test_likelihood_prefers_the_language_of_the_corpus(spark, docs, folder):
-    net = pseudo_likelihood.fit(docs, sample=20_000)
-    scored = pseudo_likelihood.score_likelihood(docs, net)
-    found = {r.doc_id: r for r in scored.collect()}
+    tokens = pseudo_likelihood.tokenized(docs)
+    net = pseudo_likelihood.fit(tokens)
+    rows = pseudo_likelihood.score_likelihood(tokens, net).collect()
+    found = {r.doc_id: r for r in rows}
+    assert len(rows) == docs.count()
     assert found[900].n_tokens == 0 and found[900].log_likelihood == 0 and found[900].mean_log_likelihood is None
     text = docs.where("doc_id = 5").first().text
-    assert found[5].n_tokens == len(text.encode())
     shuffled = list(text)
     random.Random(1).shuffle(shuffled)
-    own, other = net.score([text.encode(), "".join(shuffled).encode()])["log_likelihood"]
+    encoded = token_bytes([text, "".join(shuffled)])
+    assert found[5].n_tokens == len(encoded[0]) // 2
+    own, other = net.score(encoded)["log_likelihood"]
     assert own == pytest.approx(found[5].log_likelihood) and own > other
 
 
+def test_every_token_of_the_corpus_trains_the_network(spark, docs):
+    rare = spark.createDataFrame([(2000, "".join(map(chr, range(0x4E00, 0x4F00))))], "doc_id long, text string")
+    tokens = pseudo_likelihood.tokenized(docs.select("doc_id", "text").union(rare))
+    before = pseudo_likelihood.TokenNetwork.start(pseudo_likelihood.count_tokens(tokens))
+    after = pseudo_likelihood.fit(tokens)
+    assert (after.parts()[0] != before.parts()[0]).any(axis=1)[: after.size - 1].all()
+
+
 def test_probabilities_use_both_sides_of_a_token():
-    texts = [b"aba aca " * 50, b"xbx ycy " * 50]
-    code, _ = pseudo_likelihood.windows(texts)
-    slow = []
-    for t in texts:
-        padded = b"\0\0" + t + b"\0\0"
-        slow += [int.from_bytes(padded[i : i + 5], "big") for i in range(len(t))]
-    assert code.tolist() == slow
-    kinds, n = np.unique(code, return_counts=True)
-    net = pseudo_likelihood.train(kinds, n.astype(float), epochs=400)
-    assert np.exp(net.log_probability(np.array([int.from_bytes(b" xbx ", "big")])))[0] > 0.9
+    rng = random.Random(2)
+    sides = [(rng.randint(0, 1), rng.randint(0, 1)) for _ in range(20_000)]
+    texts = [np.array([1 + a, 10 + 2 * a + b, 3 + b], dtype="<u2").tobytes() for a, b in sides]
+    tokens = pseudo_likelihood.joined([*texts, np.arange(100, 600, dtype="<u2").tobytes()])
+    net = pseudo_likelihood.TokenNetwork.start(np.bincount(tokens, minlength=1 << 16)[:-1])
+    net.learn(tokens, np.zeros(len(net.table), dtype=np.float32))
+
+    def chance(middle):
+        text = np.array([1, middle, 4], dtype="<u2").tobytes()
+        return np.exp(net.log_probability(pseudo_likelihood.joined([text]))[1])
+
+    assert chance(11) > 0.9
+    everything = [*np.unique(tokens)[:-1], 5000]  # the last stands for all tokens that the corpus lacks
+    assert sum(map(chance, everything)) == pytest.approx(1, abs=1e-3)
 
 
 def test_without_labels(spark, docs):

@@ -1,172 +1,282 @@
 """Language-model scores of texts by masked pseudo-likelihood.
 
-Each token is hidden in turn and predicted from its neighbours on both sides;
-the sum of the logarithms of its probabilities scores the text. Tokens are the
-UTF-8 bytes of the text with A-Z as lower case, so the model has no unknown
-words and covers every language of the corpus.
-
-Which byte stands between which neighbours is counted over the whole corpus. A
-small network with a window of two tokens on either side is trained with numpy
-on a bounded sample of these counts, drawn by their size.
+Each token is hidden in turn and predicted from its four neighbours on either
+side; the sum of the logarithms of its probabilities scores the text. Tokens are
+words or parts of words in lower case, down to single bytes, so every language
+of the corpus is covered and nothing is unknown.
+
+A small network is trained on every token of the corpus. The texts are dealt
+over the tasks at random; in each round every task trains a copy of the network
+on its share, and the changes are averaged. Only the network, whose size depends
+on the vocabulary, reaches the driver.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm.common import chunks, shorten_batches, stored, text_scorer
+from tidemark.llm.packing import VOCABULARY, _word_tokenizer
 from tidemark.sources.tables import read_table
 
-SIDE = 2
-WIDTH = 2 * SIDE + 1
-HIDDEN = 32
-CHUNK = 1 << 21
+SIDE = 4
+HIDDEN = 24
+#: Tokens are stored as 16-bit numbers; the last of these stands beyond the ends of a text.
+EDGE = (1 << 16) - 1
+#: So many of the most frequent tokens are classes of their own, the others share classes.
+FREQUENT = 64
+SHARED = 256
+ROUNDS = 4
+BLOCK = 1024
+KNOWN_WORDS = 200_000
 
 
-def windows(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For every byte of the texts its window as a number, and the byte's text.
+def tokenized(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
+    """(doc_id, row, tokens) for every row of ``docs``, dealt over the tasks at random and stored.
 
-    The window's bytes from left to right are the number's digits to base 256;
-    beyond the ends of a text they are 0.
+    ``tokens`` holds little-endian 16-bit numbers and is empty for a null text.
     """
-    edge = b"\0" * SIDE
-    data = np.frombuffer(edge + b"".join(t.lower() + edge for t in texts), dtype=np.uint8).astype(np.int64)
-    n = len(data) - WIDTH + 1
-    if n <= 0:
-        return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
-    code = data[:n].copy()
-    for j in range(1, WIDTH):
-        code = (code << 8) | data[j : j + n]
-    text_of = np.repeat(np.arange(len(texts)), [len(t) + SIDE for t in texts])[:n]
-    inside = np.concatenate([np.r_[np.ones(len(t), bool), np.zeros(SIDE, bool)] for t in texts])[:n]
-    return code[inside], text_of[inside]
-
-
-def count_windows(docs: DataFrame) -> DataFrame:
-    """(window, count) over the whole texts of ``docs``."""
+    with open(vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as f:
+        specification = f.read()
+
+    def score(texts: list[bytes]) -> dict[str, list]:
+        encoded = _word_tokenizer(specification, KNOWN_WORDS).encode(texts)
+        if max(ids.max() for ids in encoded) >= EDGE:
+            raise ValueError(f"the vocabulary has more than {EDGE} tokens")
+        return {"tokens": [ids[:-1].astype("<u2").tobytes() for ids in encoded]}
+
+    tokens = text_scorer(score, "tokens binary")(F.col("text"))["tokens"]
+    found = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), tokens.alias("tokens"))
+    return stored(found.repartition("row"), "tokens")
+
+
+def joined(texts: list[bytes]) -> np.ndarray:
+    """The tokens of all texts in turn, with edges around each text."""
+    edge = b"\xff\xff" * SIDE
+    return np.frombuffer(edge + b"".join(t + edge for t in texts), dtype="<u2")
+
+
+def count_tokens(tokens: DataFrame) -> np.ndarray:
+    """How often each token occurs in the corpus."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(EDGE + 1, dtype=np.int64)
         for batch in batches:
-            texts = [t or b"" for t in batch.column(0).to_pylist()]
-            for lo, hi in chunks([len(t) for t in texts], CHUNK):
-                found, n = np.unique(windows(texts[lo:hi])[0], return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], names=["window", "n"])
+            total += np.bincount(joined(batch.column(0).to_pylist()), minlength=EDGE + 1)
+        seen = np.flatnonzero(total[:EDGE])
+        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], names=["token", "n"])
+
+    counts = np.zeros(EDGE, dtype=np.int64)
+    for token, n in tokens.select("tokens").mapInArrow(run, "token long, n long").groupBy("token").sum("n").collect():
+        counts[token] = n
+    return counts
 
-    shorten_batches()
-    counted = docs.select(F.col("text").cast("binary")).mapInArrow(run, "window long, n long")
-    return counted.groupBy("window").agg(F.sum("n").alias("count"))
+
+def predict(hidden: np.ndarray, rows: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A softmax over ``rows``: the target's log-probability, and all outcomes' shares and their sum."""
+    z = hidden @ rows[:, :HIDDEN].T
+    z += rows[:, HIDDEN]
+    z -= z.max(axis=1, keepdims=True)
+    own = z[np.arange(len(z)), target]
+    np.exp(z, out=z)
+    total = z @ np.ones(z.shape[1], dtype=z.dtype)
+    return own - np.log(total), z, total
+
+
+def errors(hidden: np.ndarray, rows: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The gradients of the cross-entropy of ``predict`` for ``hidden`` and for ``rows``."""
+    _, error, total = predict(hidden, rows, target)
+    error /= total[:, None]
+    error[np.arange(len(error)), target] -= 1
+    back = error @ rows[:, :HIDDEN]
+    return back, error.T @ np.column_stack([hidden, np.ones(len(hidden), dtype=hidden.dtype)])
 
 
 @dataclass
-class WindowNetwork:
-    """``symbol`` numbers the known bytes from 1; ``near`` has a table for every neighbour."""
+class TokenNetwork:
+    """Predicts a token's class, then the token within its class.
+
+    ``symbol`` ranks the tokens by frequency; one more rank stands for all that
+    the corpus lacks, and one for the edge of a text. ``table`` has all weights:
+    a row for every rank as a neighbour, every position of a neighbour, every
+    class and every rank as a prediction. A row's last two columns are its bias
+    and the sum of its squared gradients.
+    """
 
     symbol: np.ndarray
-    near: np.ndarray
-    out: np.ndarray
-    bias: np.ndarray
-
-    def split(self, code: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The neighbours and the middle of every window, as symbols."""
-        shifts = 8 * np.arange(WIDTH - 1, -1, -1)
-        symbols = self.symbol[(code[:, None] >> shifts) & 255]
-        return np.delete(symbols, SIDE, axis=1), symbols[:, SIDE]
-
-    def predict(self, neighbours: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        hidden = np.tanh(sum(table[neighbours[:, k]] for k, table in enumerate(self.near)))
-        total = hidden @ self.out + self.bias
-        total -= total.max(axis=1, keepdims=True)
-        return hidden, total - np.log(np.exp(total).sum(axis=1, keepdims=True))
-
-    def log_probability(self, code: np.ndarray) -> np.ndarray:
-        """The logarithm of the probability of every window's middle byte."""
-        found = np.empty(len(code))
-        for lo in range(0, len(code), 8192):
-            neighbours, middle = self.split(code[lo : lo + 8192])
-            found[lo : lo + 8192] = self.predict(neighbours)[1][np.arange(len(middle)), middle]
+    table: np.ndarray
+    size: int
+
+    @classmethod
+    def start(cls, counts: np.ndarray, seed: int = 5) -> TokenNetwork:
+        """A network that predicts every token by its frequency alone."""
+        seen = np.flatnonzero(counts)
+        ranked = seen[np.argsort(-counts[seen], kind="stable")]
+        size = len(ranked) + 1
+        symbol = np.full(EDGE + 1, size - 1)
+        symbol[ranked] = np.arange(size - 1)
+        symbol[EDGE] = size
+        share = np.append(counts[ranked], 1) / (counts.sum() + 1)
+        classes = np.bincount(cls.class_of(np.arange(size)), share)
+        rng = np.random.default_rng(seed)
+        table = np.zeros((2 * size + 1 + 2 * SIDE + len(classes), HIDDEN + 2), dtype=np.float32)
+        net = cls(symbol, table, size)
+        near, mix, heads, members = net.parts()
+        near[:, :HIDDEN] = rng.normal(0, 0.3, (len(near), HIDDEN))
+        mix[:, :HIDDEN] = rng.normal(0, 0.5, (len(mix), HIDDEN))
+        heads[:, HIDDEN], members[:, HIDDEN] = np.log(classes), np.log(share)
+        return net
+
+    @staticmethod
+    def class_of(rank: np.ndarray) -> np.ndarray:
+        return np.where(rank < FREQUENT, rank, FREQUENT + (rank - FREQUENT) // SHARED)
+
+    def parts(self, table: np.ndarray | None = None) -> list[np.ndarray]:
+        """Views of the rows for neighbours, positions, classes and members."""
+        table = self.table if table is None else table
+        return np.split(table, [self.size + 1, self.size + 1 + 2 * SIDE, len(table) - self.size])
+
+    def hidden(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The neighbours' weights, and what they tell about each symbol but the outer ``SIDE``."""
+        near, mix, _, _ = self.parts()
+        seen, n = np.take(near, symbols, axis=0)[:, :HIDDEN], len(symbols) - 2 * SIDE
+        return seen, np.tanh(sum(m[:HIDDEN] * seen[k : k + n] for k, m in zip(self.offsets(), mix, strict=True)))
+
+    @staticmethod
+    def offsets() -> list[int]:
+        return [k for k in range(2 * SIDE + 1) if k != SIDE]
+
+    def shared(self, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
+        """For each shared class among ``ranks``: where it occurs, and its ranks."""
+        order = np.argsort(ranks, kind="stable")
+        groups = self.class_of(ranks[order])
+        starts = np.flatnonzero(np.diff(groups, prepend=-1))
+        for lo, hi in zip(starts, [*starts[1:], len(order)], strict=True):
+            if groups[lo] >= FREQUENT:
+                first = FREQUENT + (groups[lo] - FREQUENT) * SHARED
+                yield order[lo:hi], slice(first, min(first + SHARED, self.size))
+
+    def log_probability(self, tokens: np.ndarray) -> np.ndarray:
+        """The logarithm of the probability of every token but the outer ``SIDE``; 0 for edges."""
+        found = np.zeros(len(tokens) - 2 * SIDE)
+        _, _, heads, members = self.parts()
+        for lo in range(0, len(found), 1 << 13):
+            symbols = self.symbol[tokens[lo : lo + (1 << 13) + 2 * SIDE]]
+            target = symbols[SIDE:-SIDE]
+            at = np.flatnonzero(target < self.size)
+            hidden, target = self.hidden(symbols)[1][at], target[at]
+            each = predict(hidden, heads, self.class_of(target))[0]
+            for rows, own in self.shared(target):
+                each[rows] += predict(hidden[rows], members[own], target[rows] - own.start)[0]
+            found[lo + at] = each
         return found
 
     def score(self, texts: list[bytes]) -> dict[str, np.ndarray]:
-        code, text_of = windows(texts)
-        distinct, which = np.unique(code, return_inverse=True)
-        each = self.log_probability(distinct)[which]
-        return {
-            "n_tokens": np.bincount(text_of, minlength=len(texts)),
-            "log_likelihood": np.bincount(text_of, each, minlength=len(texts)),
-        }
-
-
-def train(code: np.ndarray, weight: np.ndarray, epochs: int = 6, seed: int = 5) -> WindowNetwork:
-    """Fit the network to windows and their weights with Adam on the cross-entropy."""
-    rng = np.random.default_rng(seed)
-    known = np.unique((code[:, None] >> (8 * np.arange(WIDTH))) & 255)
-    symbol = np.zeros(256, dtype=np.int64)
-    symbol[known] = np.arange(1, len(known) + 1)
-    size = len(known) + 1  # 0 stands for every byte that the sample lacks
-    params = [
-        rng.normal(0, 0.1, (WIDTH - 1, size, HIDDEN)).astype(np.float32),
-        rng.normal(0, 0.1, (HIDDEN, size)).astype(np.float32),
-        np.zeros(size, dtype=np.float32),
-    ]
-    net = WindowNetwork(symbol, *params)
-    moments = [(np.zeros_like(p), np.zeros_like(p)) for p in params]
-    share = np.cumsum(weight) / max(1, weight.sum())
-    step, steps = 0, epochs * -(-len(code) // 512)
-    while step < steps:
-        step += 1
-        rows = np.searchsorted(share, rng.random(512))
-        neighbours, middle = net.split(code[np.minimum(rows, len(code) - 1)])
-        hidden, logs = net.predict(neighbours)
-        error = np.exp(logs)
-        error[np.arange(len(middle)), middle] -= 1
-        error /= len(middle)
-        back = (error @ net.out.T) * (1 - hidden**2)
-        near = np.zeros_like(net.near)
-        for k in range(WIDTH - 1):
-            np.add.at(near[k], neighbours[:, k], back)
-        rate = 0.01 * (1 - step / (steps + 1))
-        for p, g, (first, second) in zip(params, (near, hidden.T @ error, error.sum(axis=0)), moments, strict=True):
-            first += 0.1 * (g - first)
-            second += 0.001 * (g * g - second)
-            p -= rate * (first / (1 - 0.9**step)) / (np.sqrt(second / (1 - 0.999**step)) + 1e-8)
-    return net
+        sizes = np.array([len(t) // 2 for t in texts])
+        each = np.append(self.log_probability(joined(texts)), np.zeros(SIDE))
+        text_of = np.repeat(np.arange(len(texts)), sizes + SIDE)
+        return {"n_tokens": sizes, "log_likelihood": np.bincount(text_of, each[: len(text_of)], minlength=len(texts))}
+
+    def learn(self, tokens: np.ndarray, steps: np.ndarray, batch: int = 4096, rate: float = 0.1) -> None:
+        """Train on every token with Adagrad; ``steps`` counts the changes of every row."""
+        near, mix, heads, members = self.parts()
+        n_near, n_mix, n_heads, n_members = self.parts(steps)
 
+        def change(rows: np.ndarray, at: np.ndarray | slice, count: np.ndarray, gradient: np.ndarray) -> None:
+            own = rows[at]
+            own[:, -1] += np.square(gradient).mean(axis=1)
+            own[:, : gradient.shape[1]] -= rate * gradient / np.sqrt(own[:, -1:] + 1e-8)
+            rows[at] = own
+            count[at] += 1
 
-def fit(docs: DataFrame, sample: int = 200_000) -> WindowNetwork:
-    """Count the windows of all of ``docs`` and train on about ``sample`` different ones.
+        for lo in range(0, len(tokens) - 2 * SIDE, batch):
+            symbols = self.symbol[tokens[lo : lo + batch + 2 * SIDE]]
+            target = symbols[SIDE:-SIDE]
+            at = np.flatnonzero(target < self.size)
+            if not len(at):
+                continue
+            seen, every = self.hidden(symbols)
+            hidden, target = every[at], target[at]
+            back, gradient = errors(hidden, heads, self.class_of(target))
+            change(heads, slice(None), n_heads, gradient)
+            for rows, own in self.shared(target):
+                inward, gradient = errors(hidden[rows], members[own], target[rows] - own.start)
+                back[rows] += inward
+                change(members, own, n_members, gradient)
+            inner = np.zeros_like(every)
+            inner[at] = back * (1 - hidden**2)
+            outer, moved = np.zeros_like(seen), np.empty((2 * SIDE, HIDDEN), dtype=np.float32)
+            for j, k in enumerate(self.offsets()):
+                outer[k : k + len(inner)] += mix[j, :HIDDEN] * inner
+                moved[j] = np.einsum("ij,ij->j", seen[k : k + len(inner)], inner)
+            change(mix, slice(None), n_mix, moved)
+            order = np.argsort(symbols, kind="stable")
+            starts = np.flatnonzero(np.diff(symbols[order], prepend=-1))
+            change(near, symbols[order[starts]], n_near, np.add.reduceat(outer[order], starts, axis=0))
 
-    A window is drawn with a chance in proportion to its count, at most 1, and
-    weighs its count divided by that chance. The draw depends on the window
-    alone, so it is the same on every run.
+
+def train_round(tokens: DataFrame, net: TokenNetwork, repeats: int) -> None:
+    """Train ``net`` on all of ``tokens``, a copy in each task, and average the changes.
+
+    A row of the table moves by the mean over the tasks that changed it, weighted
+    by how often they did. Blocks of rows are summed in Spark.
     """
-    counts = stored(count_windows(docs), "windows")
-    total = counts.agg(F.sum("count")).first()[0] or 1
-    chance = F.least(F.lit(1.0), F.col("count") * (sample / total))
-    unit = F.pmod(F.xxhash64(F.lit("sample"), "window"), F.lit(1 << 40)) / float(1 << 40)
-    rows: pd.DataFrame = counts.where(unit < chance).select("window", (F.col("count") / chance).alias("weight")).toPandas()
-    rows = rows.sort_values("window")
-    return train(rows["window"].to_numpy(np.int64), rows["weight"].to_numpy(np.float64))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = TokenNetwork(net.symbol, net.table.copy(), net.size)
+        steps = np.zeros(len(own.table), dtype=np.float32)
+        for batch in batches:
+            texts = batch.column(0).to_pylist()
+            for lo, hi in chunks([len(t) for t in texts], 1 << 22):
+                for _ in range(repeats):
+                    own.learn(joined(texts[lo:hi]), steps)
+        changes = np.column_stack([(own.table - net.table) * steps[:, None], steps])
+        for lo in range(0, len(steps), BLOCK):
+            if steps[lo : lo + BLOCK].any():
+                values = [changes[lo : lo + BLOCK].tobytes()]
+                yield pa.RecordBatch.from_arrays([pa.array([lo]), pa.array(values)], names=["first", "changes"])
+
+    changed = tokens.select("tokens").mapInArrow(run, "first long, changes binary").rdd
+    summed = changed.map(lambda r: (r[0], np.frombuffer(r[1], dtype=np.float32))).reduceByKey(np.add)
+    for first, values in summed.collect():
+        values = values.reshape(-1, HIDDEN + 3)
+        net.table[first : first + len(values)] += values[:, :-1] / np.maximum(values[:, -1:], 1)
+
+
+def fit(tokens: DataFrame, least_tokens: int = 4_000_000) -> TokenNetwork:
+    """Train on every token of ``tokens``, as ``tokenized`` gives them.
+
+    Each round takes another part of the texts. A corpus of fewer than
+    ``least_tokens`` tokens is gone through several times.
+    """
+    shorten_batches()
+    counts = count_tokens(tokens)
+    net = TokenNetwork.start(counts)
+    for k in range(ROUNDS):
+        part = tokens.where(F.pmod("row", F.lit(ROUNDS)) == k)
+        train_round(part, net, repeats=int(min(50, max(1, least_tokens // max(1, counts.sum())))))
+    return net
 
 
-def score_likelihood(docs: DataFrame, net: WindowNetwork) -> DataFrame:
-    """(doc_id, n_tokens, log_likelihood, mean_log_likelihood) for every row of ``docs``.
+def score_likelihood(tokens: DataFrame, net: TokenNetwork) -> DataFrame:
+    """(doc_id, n_tokens, log_likelihood, mean_log_likelihood) for every row of ``tokens``.
 
     A null or empty text has no tokens, log-likelihood 0 and no mean. Repeated
     rows are scored alike.
     """
-    scorer = text_scorer(net.score, "n_tokens long, log_likelihood double", limit=CHUNK)
-    scored = docs.select("doc_id", scorer(F.col("text")).alias("s")).select("doc_id", "s.*")
+    scorer = text_scorer(net.score, "n_tokens long, log_likelihood double")
+    scored = tokens.select("doc_id", scorer(F.col("tokens")).alias("s")).select("doc_id", "s.*")
     return scored.withColumn("mean_log_likelihood", F.try_divide("log_likelihood", "n_tokens"))
 
 
 def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     """How well every document fits the language of the whole collection."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text")
-    return score_likelihood(docs, fit(docs))
+    tokens = tokenized(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return score_likelihood(tokens, fit(tokens))
