@@ -103,6 +103,17 @@ def test_every_token_of_the_corpus_trains_the_network(spark, docs):
     assert (after.parts()[0] != before.parts()[0]).any(axis=1)[: after.size - 1].all()
 
 
+def test_likelihood_falls_when_words_are_shuffled(spark):
+    rng = random.Random(3)
+    kinds = [["the", "a", "this"], ["small", "red", "old"], ["dog", "house", "tree"], ["sees", "finds"], ["今天", "明天"], ["我们", "他们"]]
+    texts = [" ".join(rng.choice(kind) for _ in range(12) for kind in kinds) for _ in range(400)]
+    tokens = pseudo_likelihood.tokenized(spark.createDataFrame([*enumerate(texts[:300])], "doc_id long, text string"))
+    net = pseudo_likelihood.fit(tokens)
+    mixed = [" ".join(rng.sample(t.split(), len(t.split()))) for t in texts[300:]]
+    fluent, other = (net.score(token_bytes(t))["log_likelihood"] for t in (texts[300:], mixed))
+    assert (other < 1.5 * fluent).all()
+
+
 def test_probabilities_use_both_sides_of_a_token():
     rng = random.Random(2)
     sides = [(rng.randint(0, 1), rng.randint(0, 1)) for _ in range(20_000)]
