@@ -35,6 +35,8 @@ SPREAD = 64
 GRAM = 8
 #: Bytes of text looked at together; small enough for the processor's cache.
 SLICE = 1 << 17
+#: Runs that a task remembers having sent in full.
+MOST_SENT = 1 << 19
 #: Symbols in one suffix array.
 ARRAY_SYMBOLS = 1 << 19
 _MOST = SLICE * 2
@@ -105,7 +107,8 @@ def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
 
     (text_id, start, windows, run, middle, lead, ends): where the run begins in
     its text, its number of windows, hashes of all its bytes and of its middle,
-    and the bytes before (``lead`` of them) and after the middle.
+    and the bytes before (``lead`` of them) and after the middle. What follows
+    from ``run`` is null where the same task has just sent it.
     """
     middles = length - SPREAD + 1
 
@@ -115,10 +118,10 @@ def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
             for data, _, starts, _ in _slices(batch["text"].to_pylist(), length):
                 yield _runs(data, starts, length, powers)[3]
 
-    known = docs.sparkSession.sparkContext.broadcast(frequent_keys(docs, keys, 2))
+    known = docs.sparkSession.sparkContext.broadcast(frequent_keys(docs, keys, 2, spare=2))
 
     def runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        powers = _powers()
+        powers, sent = _powers(), set()
         for batch in batches:
             ids = batch["text_id"].to_pylist()
             for data, texts, starts, offsets in _slices(batch["text"].to_pylist(), length):
@@ -127,14 +130,20 @@ def _repeated_runs(docs: DataFrame, length: int) -> DataFrame:
                 first, last, anchor = first[held], last[held], anchor[held]
                 part = np.searchsorted(starts, first, "right") - 1
                 spans = list(zip(first.tolist(), last.tolist(), anchor.tolist(), strict=True))
+                hashes = [xxhash.xxh3_128_digest(data[a : b + length]) for a, b, _ in spans]
+                if len(sent) > MOST_SENT:
+                    sent.clear()
+                new = [not (h in sent or sent.add(h)) for h in hashes]
                 yield pa.RecordBatch.from_pydict({
                     "text_id": pa.array([ids[i] for i in texts[part].tolist()], pa.binary()),
                     "start": pa.array(first - starts[part] + offsets[part], pa.int64()),
                     "windows": pa.array(last - first + 1, pa.int32()),
-                    "run": pa.array([xxhash.xxh3_128_digest(data[a : b + length]) for a, b, _ in spans], pa.binary()),
-                    "middle": pa.array([xxhash.xxh3_128_digest(data[m : m + middles]) for _, _, m in spans], pa.binary()),
+                    "run": pa.array(hashes, pa.binary()),
+                    "middle": pa.array([xxhash.xxh3_128_digest(data[m : m + middles]) if n else None
+                                        for n, (_, _, m) in zip(new, spans, strict=True)], pa.binary()),
                     "lead": pa.array(anchor - first, pa.int32()),
-                    "ends": pa.array([data[a:m] + data[m + middles : b + length] for a, b, m in spans], pa.binary()),
+                    "ends": pa.array([data[a:m] + data[m + middles : b + length] if n else None
+                                      for n, (a, b, m) in zip(new, spans, strict=True)], pa.binary()),
                 })
 
     return docs.mapInArrow(
@@ -190,7 +199,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, array_symbols: int = A
         raise ValueError(f"strings of fewer than {3 * SPREAD} bytes are not supported")
     runs = stored(_repeated_runs(docs, length), "repeats")
     kinds = stored(
-        runs.groupBy("run").agg(F.count("*").alias("times"), *[F.first(c).alias(c) for c in ("middle", "lead", "ends", "windows")]),
+        runs.groupBy("run").agg(F.count("*").alias("times"), *[F.first(c, ignorenulls=True).alias(c) for c in ("middle", "lead", "ends", "windows")]),
         "repeats",
     )
     several = kinds.groupBy("middle").agg(F.count("*").alias("kinds"), F.min("times").alias("rarest"), F.sum(F.length("ends") + 2).alias("symbols"))

@@ -63,9 +63,13 @@ def _by_range(keys: np.ndarray, counts: np.ndarray, bits: int) -> pa.RecordBatch
 
 
 def frequent_keys(
-    rows: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], least: int
+    rows: DataFrame, keys_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]], least: int, spare: int = 1
 ) -> np.ndarray:
-    """The bitmap of the keys that ``keys_of`` yields at least ``least`` times over all ``rows``."""
+    """The bitmap of the keys that ``keys_of`` yields at least ``least`` times over all ``rows``.
+
+    Summaries have ``spare`` times the capacity that is needed to lose no such
+    key; with ``least`` times they count exactly, which pays if most keys occur once.
+    """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     bits = min(max(3, (4 * partitions - 1).bit_length()), BITMAP_BITS - 3)
 
@@ -88,7 +92,7 @@ def frequent_keys(
     def merge(sent: pa.Table) -> pa.Table:
         parts = [(np.frombuffer(k, np.uint64), np.frombuffer(c, np.uint32).astype(np.int64))
                  for k, c in zip(sent["keys"].to_pylist(), sent["counts"].to_pylist(), strict=True)]
-        capacity = sum(int(c.sum()) for _, c in parts) // least + 1
+        capacity = sum(int(c.sum()) for _, c in parts) * spare // least + 1
         keys, counts, error = merged_summary(parts, capacity)
         held = np.zeros(1 << (BITMAP_BITS - bits), np.uint8)
         held[(keys[counts + error >= least] >> np.uint64(64 - BITMAP_BITS)) & np.uint64(len(held) - 1)] = 1
