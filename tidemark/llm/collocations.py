@@ -32,8 +32,11 @@ from tidemark.sources.tables import read_table
 MOST_WORDS = 5
 LEAST_COUNT = 100
 BEST_PER_LANGUAGE = 2000
-#: Bytes of text looked at together.
+#: Summaries have so many times the counters that are needed to keep every frequent phrase; then few others stay.
+SPARE = 16
+#: Bytes of text looked at together, and sorted by language before.
 SLICE = 8 << 20
+GATHERED = 32 << 20
 
 PIECE_END = re.compile(rb"[.,;:!?\x0A-\x0D]")
 #: Stands between pieces; no UTF-8 text has this byte.
@@ -105,12 +108,18 @@ def _phrases(
         yield at, found[at], ids
 
 
-def _batches_by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+def _by_language(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, list[bytes]]]:
+    """The texts of one language at a time, from as many batches as ``GATHERED`` bytes allow."""
+    texts: dict[str, list[bytes]] = {}
+    gathered = 0
     for batch in batches:
-        texts: dict[str, list[bytes]] = {}
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist(), strict=True):
             texts.setdefault(lang, []).append(text)
-        yield from texts.items()
+            gathered += len(text)
+        if gathered > GATHERED:
+            yield from texts.items()
+            texts, gathered = {}, 0
+    yield from texts.items()
 
 
 def _survivors(docs: DataFrame, n: int, bitmaps: list[np.ndarray], least: int, size: int) -> np.ndarray:
@@ -118,19 +127,19 @@ def _survivors(docs: DataFrame, n: int, bitmaps: list[np.ndarray], least: int, s
     known = docs.sparkSession.sparkContext.broadcast(bitmaps)
 
     def hashes(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
-        for lang, texts in _batches_by_language(batches):
+        for lang, texts in _by_language(batches):
             for words, again in _slices(texts, size, n - 1):
                 *_, (at, found, _) = _phrases(words, lang, n, known.value)
                 yield found[at + n > again]
 
-    return frequent_keys(docs, hashes, least)
+    return frequent_keys(docs, hashes, least, SPARE)
 
 
 def _counter(known: Broadcast, longest: int, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Counts of the phrases that the bitmaps hold, and of all words (phrase null)."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for lang, texts in _batches_by_language(batches):
+        for lang, texts in _by_language(batches):
             for words, again in _slices(texts, size, longest - 1):
                 phrases: list[str | None] = [None]
                 counts = [sum(w != BORDER for w in words[again:])]
