@@ -19,6 +19,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,9 +39,9 @@ SPARE = 16
 SLICE = 8 << 20
 GATHERED = 32 << 20
 
-PIECE_END = re.compile(rb"[.,;:!?\x0A-\x0D]")
 #: Stands between pieces; no UTF-8 text has this byte.
 BORDER = b"\xff"
+_PIECE_ENDS = bytes.maketrans(b".,;:!?\n\x0b\x0c\r", BORDER * 10)
 
 
 def _slices(texts: list[bytes], size: int, overlap: int) -> Iterator[tuple[list[bytes], int]]:
@@ -75,7 +76,7 @@ def _slices(texts: list[bytes], size: int, overlap: int) -> Iterator[tuple[list[
 
 
 def _words(text: bytes) -> list[bytes]:
-    return PIECE_END.sub(b" \xff ", text.lower()).split()
+    return text.lower().translate(_PIECE_ENDS).replace(BORDER, b" \xff ").split()
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -94,9 +95,9 @@ def _phrases(
     coded = pa.array(words, pa.binary()).dictionary_encode()
     ids = coded.indices.to_numpy()
     seed = xxhash.xxh64_intdigest(lang.encode())
-    hashes = np.array([xxhash.xxh64_intdigest(w, seed) for w in coded.dictionary.to_pylist()], np.uint64)[ids]
-    inside = np.array([w != BORDER for w in coded.dictionary.to_pylist()], bool)[ids]
-    found, at = hashes, np.flatnonzero(inside)
+    own = coded.dictionary.to_pylist()
+    hashes = np.array([xxhash.xxh64_intdigest(word, seed) for word in own], np.uint64)[ids]
+    found, at = hashes, np.flatnonzero(ids != own.index(BORDER)) if BORDER in own else np.arange(len(ids))
     for n in range(1, longest + 1):
         if n > 1:
             held = np.zeros(len(ids) + 1, bool)
@@ -135,33 +136,54 @@ def _survivors(docs: DataFrame, n: int, bitmaps: list[np.ndarray], least: int, s
     return frequent_keys(docs, hashes, least, SPARE)
 
 
-def _counter(known: Broadcast, longest: int, size: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """Counts of the phrases that the bitmaps hold, and of all words (phrase null)."""
+def _counter(known: Broadcast, longest: int, size: int, ranges: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Counts of the phrases that the bitmaps hold, in lists by range of their hashes.
+
+    The phrase null counts all words.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lang, texts in _by_language(batches):
             for words, again in _slices(texts, size, longest - 1):
                 phrases: list[str | None] = [None]
-                counts = [sum(w != BORDER for w in words[again:])]
+                counts, keys = [np.array([sum(w != BORDER for w in words[again:])])], [np.zeros(1, np.uint64)]
                 for n, (at, found, ids) in enumerate(_phrases(words, lang, longest, known.value), 1):
                     new = (at + n > again) & in_bitmap(known.value[n - 1], found)
                     at, found = at[new], found[new]
                     while len(at):
-                        _, first, which = np.unique(found, return_index=True, return_inverse=True)
+                        own, first, which = np.unique(found, return_index=True, return_inverse=True)
                         same = np.ones(len(at), bool)
                         for k in range(n):
                             same &= ids[at + k] == ids[at[first][which] + k]
-                        counts += np.bincount(which[same], minlength=len(first)).tolist()
+                        keys.append(own)
+                        counts.append(np.bincount(which[same], minlength=len(first)))
                         phrases += [b" ".join(words[i : i + n]).decode() for i in at[first].tolist()]
                         at, found = at[~same], found[~same]  # other phrases with the same hash
+                part = (np.concatenate(keys) >> np.uint64(32)).astype(np.int64) * ranges >> 32
+                order = np.argsort(part, kind="stable")
+                edges = np.flatnonzero(np.r_[True, np.diff(part[order]) > 0, True]).astype(np.int32)
                 yield pa.RecordBatch.from_pydict({
-                    "lang": pa.array([lang] * len(counts), pa.string()), "phrase": pa.array(phrases, pa.string()),
-                    "count": pa.array(counts, pa.int64()),
+                    "lang": pa.array([lang] * (len(edges) - 1), pa.string()),
+                    "range": pa.array(part[order][edges[:-1]], pa.int32()),
+                    "phrases": pa.ListArray.from_arrays(edges, pa.array(phrases, pa.string()).take(pa.array(order))),
+                    "counts": pa.ListArray.from_arrays(edges, pa.array(np.concatenate(counts)[order], pa.int64())),
                 })
 
     return count
 
 
+def _adder(least: int) -> Callable[[pa.Table], pa.Table]:
+    """Sums of the counts of a range, without phrases below ``least``."""
+
+    def add(sent: pa.Table) -> pa.Table:
+        columns = [sent[c].combine_chunks().flatten() for c in ("phrases", "counts")]
+        sums = pa.table(columns, ["phrase", "count"]).group_by("phrase").aggregate([("count", "sum")]).rename_columns(["phrase", "count"])
+        sums = sums.filter(pc.or_(pc.is_null(sums["phrase"]), pc.greater_equal(sums["count"], least)))
+        return pa.table({"lang": pa.array([sent["lang"][0].as_py()] * len(sums), pa.string())} | dict(zip(sums.column_names, sums.columns, strict=True)))
+
+    return add
+
+
 def frequent_phrases(docs: DataFrame, longest: int = MOST_WORDS, least: int = LEAST_COUNT, size: int = SLICE) -> DataFrame:
     """(lang, phrase, count) of all phrases of 1 to ``longest`` words that occur ``least`` times in a language.
 
@@ -172,12 +194,10 @@ def frequent_phrases(docs: DataFrame, longest: int = MOST_WORDS, least: int = LE
     bitmaps: list[np.ndarray] = []
     for n in range(1, longest + 1):
         bitmaps.append(_survivors(docs, n, bitmaps, least, size))
-    count = _counter(docs.sparkSession.sparkContext.broadcast(bitmaps), longest, size)
-    counts = docs.mapInArrow(count, "lang string, phrase string, count long")
-    return stored(
-        counts.groupBy("lang", "phrase").agg(F.sum("count").alias("count")).where((F.col("count") >= least) | F.col("phrase").isNull()),
-        "collocations",
-    )
+    ranges = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    count = _counter(docs.sparkSession.sparkContext.broadcast(bitmaps), longest, size, ranges)
+    counts = docs.mapInArrow(count, "lang string, range int, phrases array<string>, counts array<long>")
+    return stored(counts.groupBy("lang", "range").applyInArrow(_adder(least), "lang string, phrase string, count long"), "collocations")
 
 
 def collocations(docs: DataFrame, longest: int = MOST_WORDS, least: int = LEAST_COUNT,
