@@ -11,7 +11,8 @@ from tidemark.plans import loans as L
     (L.loan_features, L.LOAN_FEATURES_SQL),
     (L.loan_quality_scan, L.LOAN_QUALITY_SQL),
     (L.replace_missing_marker, L.REPLACE_MISSING_MARKER_SQL),
-], ids=["loan_features", "loan_quality_scan", "replace_missing_marker"])
+    (L.loan_state_table, L.LOAN_STATES_SQL),
+], ids=["loan_features", "loan_quality_scan", "replace_missing_marker", "loan_state_table"])
 def test_matches_sql(spark, request, scale, query, sql):
     folder = request.getfixturevalue(scale)
     assert_same_rows(query(spark, folder), folder, sql)

@@ -3,68 +3,80 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
 from tidemark import storage
+from tidemark.history import History
 from tidemark.plans import people_history as H
-from tidemark.versioned import VersionNotFoundError, VersionedTable
+from tidemark.versioned import VersionNotFoundError
 
 
 @pytest.fixture(scope="module")
 def versions(spark, sf001):
-    return H.shared_people_versions(spark, sf001)
+    return H.build_people_versions(spark, sf001)
 
 
-def test_all_batches_match_sql(spark, sf001, versions):
-    assert_same_rows(versions.read(), sf001, H.PEOPLE_AFTER_ALL_BATCHES_SQL)
-
-
-def test_as_of_version_matches_sql(spark, sf001):
-    assert_same_rows(H.people_as_of_version(spark, sf001), sf001, H.PEOPLE_AFTER_BATCH_12_SQL)
+def same(one, two):
+    return one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
 
 
-def test_unknown_version_fails(versions):
+def test_all_batches_match_sql(spark, sf001, versions):
+    assert_same_rows(versions.read(), sf001, H.PEOPLE_AFTER_ALL_BATCHES_SQL)
+    assert_same_rows(versions.read(12), sf001, H.PEOPLE_AFTER_BATCH_12_SQL)
     with pytest.raises(VersionNotFoundError):
-        versions.read(99)
+        versions.read(25)
 
 
-def test_odd_rows(spark, odd):
-    table = H.build_people_versions(spark, odd)
-    assert_same_rows(table.read(), odd, H.PEOPLE_AFTER_ALL_BATCHES_SQL)
+@pytest.mark.parametrize("query,sql", [
+    (H.merge_on_read_people, H.PEOPLE_AFTER_ALL_BATCHES_SQL), (H.country_totals_from_feed, H.COUNTRY_TOTALS_SQL),
+    (H.people_restore, H.PEOPLE_AFTER_BATCH_5_SQL), (H.branch_people, H.PEOPLE_BRANCH_SQL),
+    (H.copy_people_table, H.PEOPLE_AFTER_ALL_BATCHES_SQL), (H.expire_people_versions, H.PEOPLE_AFTER_EXPIRY_SQL),
+    (H.purchases_by_past_country, H.PURCHASES_BY_PAST_COUNTRY_SQL), (H.trial_batches_on_branch, H.TRIAL_BATCHES_SQL),
+])
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_matches_sql(spark, request, scale, query, sql):
+    folder = request.getfixturevalue(scale)
+    assert_same_rows(query(spark, folder), folder, sql)
 
 
 def test_restart_gives_same_result(spark, sf001, versions):
     root = storage.run_folder(spark, "restart")
-    first = H.apply_change_batches_to(VersionedTable(spark, root), H.people(spark, sf001),
-                                      H.changes(spark, sf001), stop_after=7)
+    people, changes = H.people(spark, sf001), H.changes(spark, sf001)
+    first = H.apply_change_batches_to(History(spark, root), people, changes, stop_after=7)
     assert first.latest_version() == 7
-    resumed = H.apply_change_batches_to(VersionedTable(spark, root), H.people(spark, sf001),
-                                        H.changes(spark, sf001))
-    assert resumed.latest_version() == 24
-    assert resumed.read().exceptAll(versions.read()).count() == 0
-    assert versions.read().exceptAll(resumed.read()).count() == 0
-
-
-def test_change_feed_replays(spark, sf001, versions):
-    feed = H.change_feed(versions, 10, 12)
-    before = versions.read(9)
-    gone = feed.where(F.col("_change_type").isin("delete", "update_preimage")).select("id")
-    added = feed.where(F.col("_change_type").isin("insert", "update_postimage"))
-    # Several versions may touch one id; the last post-image wins.
-    last = added.groupBy("id").agg(F.max("_commit_version").alias("_commit_version"))
-    final_rows = added.join(last, ["id", "_commit_version"]).drop("_change_type", "_commit_version")
-    touched = feed.select("id").distinct()
-    replayed = before.join(touched, "id", "left_anti").unionByName(
-        final_rows.join(
-            feed.groupBy("id").agg(F.max_by("_change_type", F.struct("_commit_version", F.col("_change_type") == "update_postimage")).alias("k")).where(F.col("k") != "delete").select("id"),
-            "id", "left_semi"))
-    expected = versions.read(12)
-    assert replayed.exceptAll(expected).count() == 0 and expected.exceptAll(replayed).count() == 0
-    assert gone.count() >= 0
-
-
-def test_history_counts_match_diffs(spark, sf001, versions):
+    for _ in range(2):
+        resumed = H.apply_change_batches_to(History(spark, root), people, changes)
+        assert resumed.latest_version() == 24 and same(resumed.read(), versions.read())
+
+
+def test_a_batch_writes_only_what_it_changes(versions):
+    counts = {v.version: v.num_inserted + v.num_updated + v.num_deleted for v in versions.versions()[1:]}
+    stored = versions.changes(1, 24).groupBy("version").count().collect()
+    assert {r["version"]: r["count"] for r in stored} == {v: n for v, n in counts.items() if n}
+
+
+def test_full_feed_agrees_with_comparing_versions(spark, sf0001):
+    table = H.build_people_versions(spark, sf0001)
+    states = [{r.id: tuple(r) for r in table.read(v).collect()} for v in range(25)]
+    want = set()
+    for v in range(1, 25):
+        for key in states[v - 1].keys() | states[v].keys():
+            old, new = states[v - 1].get(key), states[v].get(key)
+            if old != new:
+                kinds = [(new, "insert")] if old is None else [(old, "delete")] if new is None else [
+                    (old, "update_preimage"), (new, "update_postimage")]
+                want |= {(*row, kind, v) for row, kind in kinds}
+    assert {tuple(r) for r in H.people_change_feed_full(spark, sf0001).collect()} == want
+
+
+def test_replay_refuses_a_feed_that_does_not_fit(versions):
+    feed = versions.change_feed(1, 24)
+    with pytest.raises(Exception, match="doesn't fit"):
+        H.replayed(versions.read(0), feed.where("_commit_version != 3")).write.format("noop").mode("overwrite").save()
+
+
+def test_history_counts_match_the_feed(spark, sf001, versions):
     hist = {r.version: r for r in H.people_version_history(spark, sf001).collect()}
     assert sorted(hist) == list(range(25))
     assert hist[0].num_inserted == versions.read(0).count()
-    feed = H.change_feed(versions, 1, 24).groupBy("_commit_version", "_change_type").count()
+    feed = versions.change_feed(1, 24).groupBy("_commit_version", "_change_type").count()
     counts = {(r[0], r[1]): r[2] for r in feed.collect()}
     for v in range(1, 25):
         assert hist[v].batch_id == v
@@ -73,37 +85,16 @@ def test_history_counts_match_diffs(spark, sf001, versions):
         assert hist[v].num_updated == counts.get((v, "update_postimage"), 0)
 
 
-def test_restore(spark, sf001):
-    out = H.people_restore(spark, sf001)
-    assert_same_rows(out, sf001, H.PEOPLE_AFTER_BATCH_5_SQL)
-
-
-def test_restore_copies_nothing_and_keeps_later_versions(spark, sf001):
-    table = H.build_people_versions(spark, sf001, stop_after=8)
-    dirs = set(storage.list_dir(spark, table.data))
-    later = table.read(7)
-    v = H.restore(table, 3)
-    assert v == 9 and set(storage.list_dir(spark, table.data)) == dirs
-    assert table.read().exceptAll(table.read(3)).count() == 0
-    assert table.read(3).exceptAll(table.read()).count() == 0
-    assert table.read(7).exceptAll(later).count() == 0
-    H.apply_change_batches_to(table, H.people(spark, sf001), H.changes(spark, sf001), stop_after=8)
-    assert table.latest_version() == 9
-
-
-def test_branch_leaves_main_alone(spark, sf001, versions):
-    out = H.branch_people(spark, sf001)
-    assert_same_rows(out, sf001, H.PEOPLE_BRANCH_SQL)
-    assert_same_rows(versions.read(24), sf001, H.PEOPLE_AFTER_ALL_BATCHES_SQL)
-
-
-def test_expiry_matches_sql(spark, sf001):
-    assert_same_rows(H.expire_people_versions(spark, sf001), sf001, H.PEOPLE_AFTER_EXPIRY_SQL)
-
-
-def test_copy(spark, sf001, versions):
-    out = H.copy_people_table(spark, sf001)
-    assert_same_rows(out, sf001, H.PEOPLE_AFTER_ALL_BATCHES_SQL)
+def test_totals_take_a_version_once(spark, sf0001):
+    table = H.build_people_versions(spark, sf0001, stop_after=9)
+    totals = H.CountryTotals(spark, f"{table.root}-totals")
+    totals.refresh(table)
+    H.apply_change_batches_to(table, H.people(spark, sf0001), H.changes(spark, sf0001))
+    totals.refresh(table)
+    feed = table.change_feed(11, 12)
+    sign = F.when(F.col("_change_type").isin("insert", "update_postimage"), 1).otherwise(-1)
+    totals.add(feed, sign, F.col("_commit_version"))
+    assert_same_rows(totals.read(), sf0001, H.COUNTRY_TOTALS_SQL)
 
 
 @pytest.mark.parametrize("scale", ["sf001", "odd"])

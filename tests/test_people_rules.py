@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
 from tidemark import storage
-from tidemark.operators import rules
+from tidemark.operators import definition, rules
 from tidemark.operators import schema as sch
 from tidemark.plans import people_rules as R
 from tidemark.versioned import VersionedTable, WriteRejectedError
@@ -21,10 +21,11 @@ from tidemark.versioned import VersionedTable, WriteRejectedError
     (R.replace_where_country, R.REPLACE_COUNTRY_SQL),
     (R.optimized_write_people, R.ALL_PEOPLE_SQL),
     (R.soft_delete_people, R.SOFT_DELETE_SQL),
+    (R.cached_read_after_delete, R.STALE_ROWS_SQL),
 ], ids=["append_without_duplicates", "generated_full_name", "validate_existing_rows",
         "check_constraint_batches", "not_null_student_files", "append_evolve_schema",
         "people_schema_changes", "replace_where_country", "optimized_write_people",
-        "soft_delete_people"])
+        "soft_delete_people", "cached_read_after_delete"])
 def test_matches_sql(spark, request, scale, query, sql):
     folder = request.getfixturevalue(scale)
     assert_same_rows(query(spark, folder), folder, sql)
@@ -135,3 +136,32 @@ def test_catalog_steps(spark, sf001):
     steps = {r.step: r.value for r in R.catalog_tables(spark, sf001).collect()}
     assert steps["create"] == spark.read.parquet(f"{sf001}/people.parquet").count()
     assert steps["create_like"] == 0 and steps["drop"] == 0 and steps["describe"] == 9
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_compaction_after_deletes(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    found = R.compact_after_deletes(spark, folder).persist()
+    assert_same_rows(found.select("country", "rows_deleted", "rows_left"), folder, R.COMPACTED_ROWS_SQL)
+    for r in found.collect():
+        assert r.files_after <= r.files_before and (r.files_after == 0) == (r.rows_left == 0)
+        assert r.files_after == (min(1, r.rows_left) if r.rows_deleted else r.files_before)
+
+
+def test_table_setup(spark, sf0001):
+    people = R.people(spark, sf0001)
+    n, countries = people.count(), people.select("country").distinct().count()
+    first, last = ["id", "first_name", "country"], ["country", "people"]
+    got = [tuple(r) for r in R.table_setup(spark, sf0001).orderBy("version").collect()]
+    assert got == [(0, first, {"owner": "crm"}, 0), (1, first, {"owner": "crm"}, n),
+                   (2, first, {"owner": "sales", "keep_days": "30"}, n), (3, last, {}, 0), (4, last, {}, countries)]
+
+
+def test_insert_by_position_refuses_what_does_not_fit(spark):
+    table = VersionedTable(spark, storage.run_folder(spark, "fixture"))
+    definition.create(table, "berth int NOT NULL, ship string")
+    definition.insert(table, spark.createDataFrame([(4, None)], "a int, b string"))
+    for row, kind in [((None, "x"), "a int, b string"), ((1,), "a int"), (("x", 1), "a string, b int")]:
+        with pytest.raises((rules.ConstraintViolation, WriteRejectedError, sch.SchemaMismatch)):
+            definition.insert(table, spark.createDataFrame([row], kind))
+    assert [tuple(r) for r in table.read().collect()] == [(4, None)]

@@ -1,9 +1,8 @@
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark import storage
-from tidemark.plans.people_history import Branch
-from tidemark.versioned import VersionedTable, VersionNotFoundError
+from tidemark.operators.tombstones import Tombstones
+from tidemark.versioned import VersionedTable
 
 
 @pytest.fixture
@@ -19,33 +18,15 @@ def ships(table, version=None):
     return sorted(r.ship for r in table.read(version).collect())
 
 
-def test_soft_deletes_by_different_keys_add_up(spark, berths):
-    berths.soft_delete(spark.createDataFrame([(1,), (2,)], "ship bigint"), ["ship"])
-    berths.soft_delete(spark.createDataFrame([(0, 30), (1, 0)], "quay bigint, tons bigint"), ["quay", "tons"])
-    left = [0, 4, 5, 6, 7, 8, 9, 10, 11]
-    assert ships(berths) == left and ships(berths, 1) == [0, 3, *left[1:]]
-    berths.purge_tombstones()
-    assert ships(berths) == left
-    berths.append(spark.createDataFrame([(1, 1, 10)], "ship bigint, quay bigint, tons bigint"))
-    assert ships(berths) == sorted([1, *left])
-
-
-def test_restore_undoes_a_soft_delete_and_a_purge(spark, berths):
-    berths.soft_delete(spark.range(6).withColumnRenamed("id", "ship"), ["ship"])
-    berths.purge_tombstones()
-    berths.restore(0)
-    assert ships(berths) == [*range(12)]
-    berths.restore(1)
-    assert ships(berths) == [*range(6, 12)]
-
-
-def test_a_delete_without_its_log_entry_never_takes_effect(spark, berths, monkeypatch):
-    with monkeypatch.context() as m:
-        m.setattr(berths, "_log_entry", lambda entry: 1 / 0)
-        with pytest.raises(ZeroDivisionError):
-            berths.soft_delete(spark.range(6).withColumnRenamed("id", "ship"), ["ship"])
-    berths.append(berths.read().limit(0))
-    assert ships(berths) == [*range(12)]
+def test_soft_deletes_add_up_and_a_purge_keeps_the_rest(spark, berths):
+    deleted = Tombstones(berths, "ship")
+    assert deleted.purge() == [] and berths.latest_version() == 0
+    for keys in ([1, 4], [4, 7, 99], [1, 4]):
+        deleted.add(spark.createDataFrame([(k,) for k in keys], "ship bigint"))
+    left = [0, 2, 3, 5, 6, 8, 9, 10, 11]
+    assert sorted(r.ship for r in deleted.visible().collect()) == left and len(ships(berths)) == 12
+    assert deleted.purge() == [(1,)]
+    assert ships(berths) == left and len(ships(berths, 0)) == 12
 
 
 def test_read_filter_does_not_grow_with_appends(spark, berths):
@@ -55,31 +36,3 @@ def test_read_filter_does_not_grow_with_appends(spark, berths):
         berths.append(berths.read().where("quay = 2").limit(1))
     assert berths.live_filter(*berths._live(4)) == before
     assert len(ships(berths)) == 10 + 3
-
-
-def test_expiry_keeps_what_later_versions_read(spark, berths):
-    berths.overwrite(berths.read().withColumn("tons", F.lit(7).cast("bigint")))
-    berths.replace_partitions(berths.read().where("quay = 1 AND ship > 4"), [(1,)], operation="TRIM")
-    berths.append(berths.read().where("quay = 2").limit(1))
-    with pytest.raises(ValueError):
-        berths.expire(4)
-    kept = {v: ships(berths, v) for v in (2, 3)}
-    stored = len(storage.list_files(spark, berths.data))
-    deleted = berths.expire(2)
-    assert deleted > 3 and len(storage.list_files(spark, berths.data)) == stored - deleted
-    assert {v: ships(berths, v) for v in kept} == kept
-    for version in (0, 1):
-        with pytest.raises(VersionNotFoundError):
-            berths.read(version)
-    assert berths.expire(2) == 0
-
-
-def test_branch_takes_inserts_updates_and_deletes(spark, berths):
-    branch = Branch(berths, 0, storage.run_folder(spark, "branch"), key="ship")
-    branch.upsert(spark.createDataFrame([(3, 0, 99), (50, 1, 1)], "ship bigint, quay bigint, tons bigint"))
-    branch.delete_where(F.col("tons") < 30)
-    got = {r.ship: r.tons for r in branch.read().collect()}
-    assert got == {3: 99} | {n: n * 10 for n in range(4, 12)}
-    branch.upsert(spark.createDataFrame([(50, 2, 500)], "ship bigint, quay bigint, tons bigint"))
-    assert {r.ship: r.tons for r in branch.read().collect()} == got | {50: 500}
-    assert ships(berths) == [*range(12)]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Operations a change row may carry, compared exactly (case matters).
@@ -47,3 +47,28 @@ def latest_change_per_id(
     if batch_id is not None:
         rows = rows.where(F.col("batch_id") == batch_id)
     return latest_per_key(rows)
+
+
+def folded(rows: DataFrame, changes: DataFrame, values: Sequence[str], key: str = "id") -> DataFrame:
+    """``rows`` after all changes, by following each key's changes from its first row to its last.
+
+    ``changes`` has one row per key and ``batch_id``, with ``op`` and the columns
+    ``values``. INSERT adds an absent key, UPDATE replaces the values of a
+    present one, DELETE removes it; anything else has no effect.
+    """
+    kind = rows.select(F.struct("*").alias("row")).schema["row"].dataType
+    steps = changes.groupBy(key).agg(F.sort_array(F.collect_list(F.struct("batch_id", "op", *values))).alias("steps"))
+    both = rows.select(key, F.struct("*").alias("row")).join(steps, key, "full_outer")
+
+    def step(row: Column, change: Column) -> Column:
+        def changed(before: Column | None) -> Column:
+            kept = {c: F.lit(None) if before is None else before[c] for c in rows.columns}
+            new = kept | {key: F.col(key)} | {c: change[c] for c in values}
+            return F.struct(*[new[c].alias(c) for c in rows.columns]).cast(kind)
+
+        return (F.when((change["op"] == "INSERT") & row.isNull(), changed(None))
+                .when((change["op"] == "UPDATE") & row.isNotNull(), changed(row))
+                .when(change["op"] != "DELETE", row))
+
+    last = F.when(F.col("steps").isNull(), F.col("row")).otherwise(F.aggregate("steps", F.col("row").cast(kind), step))
+    return both.select(last.alias("row")).where("row IS NOT NULL").select("row.*")

@@ -7,8 +7,12 @@ from pyspark.sql import functions as F
 
 from tidemark import storage
 from tidemark.ml import loans as L
+from tidemark.operators import definition
+from tidemark.operators import merge as mg
 from tidemark.operators.dedup import find_composite_key as search_key
+from tidemark.operators.schema import SchemaMismatch
 from tidemark.sources.tables import read_table
+from tidemark.versioned import VersionedTable
 
 
 def _loans(spark: SparkSession, folder: str) -> DataFrame:
@@ -140,3 +144,41 @@ def find_composite_key(spark: SparkSession, folder: str) -> DataFrame:
     cols = search_key(_loans(spark, folder), exclude=["loan_id"], max_width=3)
     rows = [(cols,)] if cols else []
     return spark.createDataFrame(rows, "columns array<string>")
+
+
+def loan_state_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Loans per state: counted, corrected, merged into, then widened by their amounts.
+
+    The rows of the newest issue year bring a column that the table lacks. They
+    are refused until the table's own option accepts new columns.
+    """
+    loans = _loans(spark, folder)
+    new = F.col("issue_d").endswith("-2018")
+    table = VersionedTable(spark, storage.run_folder(spark, "loan_state_table"))
+    table.create(loans.where(~new).groupBy("addr_state").count())
+    table.overwrite(table.read().where("addr_state != 'IA'"), operation="DELETE")
+    corrected = F.when(F.col("addr_state") == "WA", 2700).otherwise(F.col("count")).cast("bigint")
+    table.overwrite(table.read().withColumn("count", corrected), operation="UPDATE")
+    counts = spark.createDataFrame([("IA", 10), ("CA", 2500), ("OR", None)], "addr_state string, count bigint")
+    table.overwrite(mg.apply(mg.merge(
+        table.read(), counts, ["addr_state"], matched=[mg.update({"count": mg.s("count")})],
+        not_matched=[mg.insert({c: mg.s(c) for c in counts.columns})],
+    )), operation="MERGE")
+    wider = loans.where(new).groupBy("addr_state").agg(F.count("*").alias("count"), F.sum("loan_amnt").alias("amount"))
+    try:
+        definition.append(table, wider)
+        raise AssertionError("the table took a column that it must refuse")
+    except SchemaMismatch:
+        definition.set_properties(table, {definition.ACCEPT_NEW_COLUMNS: "true"})
+    definition.append(table, wider)
+    return table.read().groupBy("addr_state").agg(F.sum("count").alias("loans"), F.sum("amount").alias("amount"))
+
+
+LOAN_STATES_SQL = """
+WITH old AS (SELECT addr_state, count(*) AS n FROM loans WHERE issue_d NOT LIKE '%-2018' GROUP BY 1),
+kept AS (SELECT addr_state, CASE WHEN addr_state = 'WA' THEN 2700 ELSE n END AS n, NULL::DOUBLE AS amount
+         FROM old WHERE addr_state NOT IN ('IA', 'CA', 'OR')
+         UNION ALL VALUES ('IA', 10, NULL), ('CA', 2500, NULL), ('OR', NULL, NULL)
+         UNION ALL SELECT addr_state, count(*), sum(loan_amnt) FROM loans WHERE issue_d LIKE '%-2018' GROUP BY 1)
+SELECT addr_state, sum(n)::BIGINT AS loans, sum(amount) AS amount FROM kept GROUP BY 1
+"""

@@ -1,151 +1,71 @@
-"""The versioned people table: change batches, time travel, history, restore.
-
-``apply_change_batches`` keeps people as a versioned dataset partitioned by
-country and applies change batches 1, 2, ... in order, one version per batch.
-Each batch is one merge; only the country partitions that rows leave or
-enter are rewritten, and the batch id is logged with the version, so a
-restarted run skips what is already applied.  The other jobs read that
-dataset: as of a version, as a change feed, as a history, or branch, copy
-and restore it.
+"""The history of people: change batches as versions, time travel, change feed, branches.
+
+People are kept as a history (``tidemark.history``) partitioned by country: the
+distinct rows of the export are version 0, change batch ``b`` is version ``b``.
+Each batch stores only the rows that it changes.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidemark import storage
-from tidemark.operators import merge as mg
-from tidemark.operators.changes import CHANGE_OPS, latest_per_key, split_valid_ops
-from tidemark.operators.merge import s
-from tidemark.plans.people import INSERT_COLUMNS, changes, people
-from tidemark.sources.tables import CHANGE_VALUE_COLUMNS, PEOPLE_COLUMNS
-from tidemark.versioned import Spec, VersionedTable, VersionNotFoundError
+from tidemark.history import History
+from tidemark.operators.changes import CHANGE_OPS, folded, latest_per_key, split_valid_ops
+from tidemark.operators.point_in_time import as_of
+from tidemark.plans.people import changes, people
+from tidemark.sources.tables import CHANGE_VALUE_COLUMNS, PEOPLE_COLUMNS, read_table
+from tidemark.versioned import VersionedTable, VersionNotFoundError
 
 PARTITION_BY = ["country"]
 PROPERTIES = {"primary_key": "id", "source": "people export and its change batches"}
 
 
-def _changed(cols) -> F.Column:
-    return reduce(lambda a, b: a | b, [~F.col(c).eqNullSafe(F.col(f"_old_{c}")) for c in cols])
+class DifferenceError(RuntimeError):
+    """Two ways to the same rows gave different rows."""
 
 
-def apply_batch(table: VersionedTable, batch: DataFrame, batch_id: int) -> int:
-    """Apply one batch (one change per id) to the latest version as a new version.
+def valid_changes(change_rows: DataFrame) -> DataFrame:
+    """Per person and batch, the last change with a known operation; exact repeats count once."""
+    rows = split_valid_ops(change_rows, CHANGE_OPS)[0].withColumn("_key", F.struct("id", "batch_id"))
+    return latest_per_key(rows, "_key").drop("_key")
 
-    INSERT adds an absent id, UPDATE replaces the value columns of a present
-    id (nulls included), DELETE removes a present id; anything else is a
-    no-op.  Logged metrics count ids inserted, changed in at least one column
-    and deleted.
-    """
-    spec = table.spec()
-    pcols = spec.partition_by
-    current = table.read()
-    if pcols and all(c in batch.columns for c in pcols):
-        # Only partitions holding a batch id, or receiving a new or moved row,
-        # can change: find them from a key-only scan, then merge just those.
-        held = current.select("id", *pcols).join(batch.select("id"), "id", "left_semi")
-        entering = batch.where(F.col("op").isin("INSERT", "UPDATE")).select(*pcols)
-        candidates = [tuple(r) for r in held.select(*pcols).union(entering).distinct().collect()]
-        current = current.where(table.partitions_predicate(spec, candidates))
-    merged = mg.merge(
-        current, batch, ["id"],
-        matched=[
-            mg.delete(s("op") == "DELETE"),
-            mg.update({c: s(c) for c in CHANGE_VALUE_COLUMNS}, s("op") == "UPDATE"),
-        ],
-        not_matched=[mg.insert({c: s(c) for c in INSERT_COLUMNS}, s("op") == "INSERT")],
-        check_unique_source=False,
-        carry=CHANGE_VALUE_COLUMNS,
-    )
-    action = F.col(mg.ACTION)
-    changed = (action == "update") & _changed(CHANGE_VALUE_COLUMNS)
-    merged = merged.withColumn("_changed", changed).persist()
-    try:
-        leave = (action == "delete") | F.col("_changed")
-        enter = (action == "insert") | F.col("_changed")
-        stats = merged.agg(
-            F.count_if(action == "insert").alias("num_inserted"),
-            F.count_if(F.col("_changed")).alias("num_updated"),
-            F.count_if(action == "delete").alias("num_deleted"),
-            F.collect_set(F.when(leave, F.struct(*[F.col(f"_old_{c}").alias(c) for c in pcols])))
-            .alias("leave"),
-            F.collect_set(F.when(enter, F.struct(*pcols))).alias("enter"),
-            F.count_if(enter & reduce(lambda a, b: a | b, [F.col(c) == "" for c in pcols],
-                                      F.lit(False))).alias("empty"),
-        ).first()
-        if stats["empty"]:
-            raise ValueError("an empty string cannot be a partition value")
-        touched = sorted({tuple(r) for r in stats["leave"]} | {tuple(r) for r in stats["enter"]},
-                         key=repr)
-        metrics = {k: stats[k] for k in ("num_inserted", "num_updated", "num_deleted")}
-        rows = mg.apply(merged.drop("_changed"))
-        if pcols:
-            rows = rows.where(table.partitions_predicate(spec, touched))
-        return table.replace_partitions(
-            rows, touched, operation="MERGE", batch_id=batch_id, checked=True,
-            parameters={"batch_id": batch_id, "on": "id"}, metrics=metrics,
-        )
-    finally:
-        merged.unpersist()
 
-
-def apply_change_batches_to(
-    table: VersionedTable,
-    start: DataFrame,
-    change_rows: DataFrame,
-    stop_after: int | None = None,
-) -> VersionedTable:
+def apply_change_batches_to(table: History, start: DataFrame, change_rows: DataFrame, stop_after: int | None = None,
+                            keep_old: bool = False) -> History:
     """Create the table from ``start`` if needed, then apply every batch not yet applied.
 
     Change rows with a null or unknown op are written once to a quarantine
-    folder next to the table.  Exact repeats count once, and per id and batch
-    the change with the greatest (change_ts, change_id) is applied.
+    folder next to the table. A number without change rows is a batch without effect.
     """
-    spark = table.spark
     if not table.exists():
-        dim = start.distinct()
-        table.create(dim, partition_by=PARTITION_BY, properties=PROPERTIES,
-                     metrics={"num_inserted": dim.count(), "num_updated": 0, "num_deleted": 0})
-    valid, rejected = split_valid_ops(change_rows.distinct(), CHANGE_OPS)
-    quarantine = f"{table.root}/_quarantine"
-    if not storage.exists(spark, quarantine):
-        rejected.write.mode("errorifexists").parquet(quarantine)
-    done = table.applied_batches()
-    batches = sorted(r[0] for r in valid.select("batch_id").distinct().collect())
-    for b in batches:
-        if stop_after is not None and b > stop_after:
-            break
-        if b in done:
-            continue
-        apply_batch(table, latest_per_key(valid.where(F.col("batch_id") == b)), b)
+        table.create(start.distinct(), PARTITION_BY, PROPERTIES)
+    quarantine = f"{table.root}/quarantine"
+    if not storage.exists(table.spark, quarantine):
+        split_valid_ops(change_rows.distinct(), CHANGE_OPS)[1].write.parquet(quarantine)
+    last = change_rows.agg(F.max("batch_id")).first()[0] or 0
+    last = last if stop_after is None else min(last, stop_after)
+    table.apply_batches(valid_changes(change_rows), CHANGE_VALUE_COLUMNS, last, keep_old)
     return table
 
 
-def build_people_versions(
-    spark: SparkSession, folder: str, stop_after: int | None = None
-) -> VersionedTable:
-    """A new versioned people table with change batches applied (version b = batch b)."""
-    table = VersionedTable(spark, storage.run_folder(spark, "people_versions"))
+def build_people_versions(spark: SparkSession, folder: str, stop_after: int | None = None) -> History:
+    """A new people table with change batches applied (version b = batch b)."""
+    table = History(spark, storage.run_folder(spark, "people_versions"))
     return apply_change_batches_to(table, people(spark, folder), changes(spark, folder), stop_after)
 
 
-_BUILT: dict[tuple[str, str], str] = {}
-
-
-def shared_people_versions(spark: SparkSession, folder: str) -> VersionedTable:
-    """The versioned people table for read-only jobs, built once per session and folder."""
-    key = (spark.sparkContext.applicationId, folder)
-    root = _BUILT.get(key)
-    if root is not None:
-        table = VersionedTable(spark, root)
-        if table.exists():
-            return table
-    table = build_people_versions(spark, folder)
-    _BUILT[key] = table.root
-    return table
+def require_same_rows(one: DataFrame, two: DataFrame, report: str) -> None:
+    """Store the rows that only one side has in the folder ``report``; fail if there are any."""
+    sides = [a.exceptAll(b).withColumn("only_in", F.lit(name)) for a, b, name in ((one, two, "first"), (two, one, "second"))]
+    sides[0].unionByName(sides[1]).write.parquet(report)
+    different = one.sparkSession.read.parquet(report).count()
+    if different:
+        raise DifferenceError(f"{different} differing rows, see {report}")
 
 
 # ---------------------------------------------------------------- queries
@@ -156,90 +76,118 @@ def apply_change_batches(spark: SparkSession, folder: str) -> DataFrame:
 
 def people_as_of_version(spark: SparkSession, folder: str, version: int = 12) -> DataFrame:
     """People as they were after change batch ``version``; unknown versions fail."""
-    return shared_people_versions(spark, folder).read(version)
+    return build_people_versions(spark, folder).read(version)
 
 
-def change_feed(table: VersionedTable, start: int, end: int) -> DataFrame:
-    """Row changes from version ``start`` to ``end`` (inclusive), compared by id.
+def merge_on_read_people(spark: SparkSession, folder: str) -> DataFrame:
+    """People merged on read from the export and the appended changes.
 
-    Each version is compared with the one before it only on the partitions
-    that version replaced, since all other partitions are unchanged.
+    The same rows are worked out a second way, by following every person's
+    changes from first to last, and written as a whole table; the job fails if
+    the two differ.
     """
-    log = {e["version"]: e for e in table.commits()}
-    spec = table.spec(end)
-    parts = []
-    for v in range(start, end + 1):
-        if v not in log or v - 1 not in log:
-            raise LookupError(f"no versions {v - 1} and {v} to compare")
-        e = log[v]
-        new, old = table.read(v), table.read(v - 1)
-        if e["replaced"] == "partitions" and spec.partition_by:
-            keep = table.partitions_predicate(spec, e["replaced_partitions"])
-            new, old = new.where(keep), old.where(keep)
-        parts.append(diff_versions(old, new, v))
-    return reduce(lambda a, b: a.unionByName(b), parts)
-
-
-def diff_versions(old: DataFrame, new: DataFrame, version: int) -> DataFrame:
-    """insert / delete / update_preimage / update_postimage rows between two states."""
-    cols = [c for c in new.columns if c != "id"]
-    o = old.select("id", *[F.col(c).alias(f"o_{c}") for c in cols], F.lit(True).alias("_o"))
-    n = new.select("id", *[F.col(c).alias(f"n_{c}") for c in cols], F.lit(True).alias("_n"))
-    j = o.join(n, "id", "full_outer")
-    differs = reduce(lambda a, b: a | b, [~F.col(f"o_{c}").eqNullSafe(F.col(f"n_{c}")) for c in cols])
-    kind = (
-        F.when(F.col("_o").isNull(), F.array(F.lit("insert")))
-        .when(F.col("_n").isNull(), F.array(F.lit("delete")))
-        .when(differs, F.array(F.lit("update_preimage"), F.lit("update_postimage")))
-        .otherwise(F.array().cast("array<string>"))
-    )
-    rows = j.select("*", F.explode(kind).alias("_change_type"))
-    pre = F.col("_change_type").isin("delete", "update_preimage")
-    return rows.select(
-        "id",
-        *[F.when(pre, F.col(f"o_{c}")).otherwise(F.col(f"n_{c}")).alias(c) for c in cols],
-        "_change_type",
-        F.lit(version).cast("bigint").alias("_commit_version"),
-    )
+    table = build_people_versions(spark, folder)
+    rewritten = f"{table.root}-rewritten"
+    folded(people(spark, folder).distinct(), valid_changes(changes(spark, folder)), CHANGE_VALUE_COLUMNS).write.parquet(rewritten)
+    require_same_rows(table.read(), spark.read.parquet(rewritten), f"{table.root}-differences")
+    return table.read()
 
 
 def people_change_feed(spark: SparkSession, folder: str, start: int = 10, end: int = 12) -> DataFrame:
-    """Row changes of the versioned people table between two versions, inclusive."""
-    return change_feed(shared_people_versions(spark, folder), start, end).select(
-        *PEOPLE_COLUMNS, "_change_type", "_commit_version"
+    """Row changes of the people table between two versions, inclusive."""
+    return build_people_versions(spark, folder).change_feed(start, end)
+
+
+def replayed(rows: DataFrame, feed: DataFrame) -> DataFrame:
+    """``rows`` after taking out and putting in what ``feed`` says, version by version.
+
+    Fails if a row to be taken out isn't there with exactly these values, or
+    one to be put in already is.
+    """
+    values = F.struct(*rows.columns)
+    taken = F.col("_change_type").isin("delete", "update_preimage")
+    steps = feed.groupBy("id", "_commit_version").agg(
+        F.max(F.when(taken, values)).alias("taken"), F.max(F.when(~taken, values)).alias("put")
     )
+    first = rows.select("id", F.lit(0).cast("bigint").alias("_commit_version"), F.lit(None).alias("taken"), values.alias("put"))
+    order = Window.partitionBy("id").orderBy("_commit_version")
+    checked = first.unionByName(steps).withColumns({
+        "there": F.lag("put").over(order), "next": F.lead("_commit_version").over(order),
+    }).withColumn("put", F.when(F.col("taken").eqNullSafe(F.col("there")), F.col("put")).otherwise(
+        F.raise_error(F.concat(F.lit("the feed doesn't fit person "), F.col("id").cast("string")))))
+    return checked.where("next IS NULL AND put IS NOT NULL").select("put.*")
+
+
+def people_change_feed_full(spark: SparkSession, folder: str) -> DataFrame:
+    """All row changes over the change batches; replaying them must rebuild the latest state."""
+    table = build_people_versions(spark, folder)
+    feed = table.change_feed(1, table.latest_version())
+    require_same_rows(replayed(table.read(0), feed), table.read(), f"{table.root}-differences")
+    return feed
 
 
-def restore(table: VersionedTable, version: int) -> int:
-    """Make ``version`` current again as a new version; later versions stay readable.
+class CountryTotals:
+    """Persons and ages per country, kept current from a change feed.
 
-    The restore is a log entry that points at the old version's files: no
-    row is copied, whatever the table's size.
+    Stored is what each version adds to a country's totals, negative where persons leave;
+    the totals are the sums. A version writes rows for the countries that it changes,
+    and writing it again replaces them by the same.
     """
-    return table.restore(version)
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.path = spark, f"{root}/by_version"
+
+    def applied(self) -> set[int]:
+        return {int(name.split("=")[1]) for name, _, _ in storage.list_dir(self.spark, self.path) if name.startswith("version=")}
+
+    def add(self, rows: DataFrame, sign: Column, version: Column) -> None:
+        """Count ``rows`` into (sign 1) or out of (-1) their countries."""
+        aged = F.when(F.col("age").isNotNull(), sign).otherwise(0)
+        rows.select("country", version.alias("version"), sign.alias("people"), aged.alias("known_ages"),
+                    (sign * F.coalesce("age", F.lit(0))).alias("ages")).groupBy("version", "country").agg(
+            *[F.sum(c).alias(c) for c in ("people", "known_ages", "ages")]
+        ).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("version").parquet(self.path)
+
+    def refresh(self, table: History) -> None:
+        """Bring the totals up to the latest version of ``table``."""
+        if not self.applied():
+            self.add(table.read(0), F.lit(1), F.lit(0))
+        new = [v.version for v in table.versions() if v.version not in self.applied()]
+        if new:
+            feed = table.change_feed(min(new), max(new))
+            sign = F.when(F.col("_change_type").isin("insert", "update_postimage"), 1).otherwise(-1)
+            self.add(feed, sign, F.col("_commit_version"))
+
+    def read(self) -> DataFrame:
+        sums = self.spark.read.parquet(self.path).groupBy("country").agg(*[F.sum(c).alias(c) for c in ("people", "known_ages", "ages")])
+        return sums.where("people > 0").select(
+            "country", "people", "known_ages", F.when(F.col("known_ages") > 0, F.col("ages") / F.col("known_ages")).alias("mean_age")
+        )
+
+
+def country_totals_from_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Persons and mean age per country after all batches, from version 0 and the changes since."""
+    table = build_people_versions(spark, folder)
+    totals = CountryTotals(spark, f"{table.root}-totals")
+    totals.refresh(table)
+    return totals.read()
 
 
 def people_restore(spark: SparkSession, folder: str, version: int = 5) -> DataFrame:
-    """Restore people to an old version as version 25 and read the new current rows."""
+    """Restore people to an old version as a new one and read the new current rows."""
     table = build_people_versions(spark, folder)
-    restore(table, version)
+    table.restore(version)
     return table.read()
 
 
 def people_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Versions newest first with the rows each change batch inserted, updated and deleted."""
-    table = shared_people_versions(spark, folder)
-    hist = table.history()
-    latest = table.latest_version()
-    return hist.select(
-        "version",
-        F.col("batch_id").cast("int").alias("batch_id"),
-        F.coalesce(F.col("metrics")["num_inserted"].cast("bigint"), F.lit(0)).alias("num_inserted"),
-        F.coalesce(F.col("metrics")["num_updated"].cast("bigint"), F.lit(0)).alias("num_updated"),
-        F.coalesce(F.col("metrics")["num_deleted"].cast("bigint"), F.lit(0)).alias("num_deleted"),
-        "committed_at",
-        F.lit(latest).cast("bigint").alias("latest_version"),
-    ).orderBy(F.desc("version"))
+    table = build_people_versions(spark, folder)
+    columns = ["version", "batch_id", "num_inserted", "num_updated", "num_deleted", "committed_at"]
+    rows = [tuple(v[c] for c in columns) for v in table.versions()]
+    return spark.createDataFrame(
+        rows, "version bigint, batch_id int, num_inserted bigint, num_updated bigint, num_deleted bigint, committed_at timestamp"
+    ).withColumn("latest_version", F.lit(table.latest_version()).cast("bigint")).orderBy(F.desc("version"))
 
 
 def expire_people_versions(spark: SparkSession, folder: str, first_kept: int = 20) -> DataFrame:
@@ -263,64 +211,32 @@ def expire_people_versions(spark: SparkSession, folder: str, first_kept: int = 2
     return reduce(DataFrame.union, reports)
 
 
-class Branch:
-    """A branch of a versioned table: the source at a pinned version plus the branch's own changes.
-
-    No source file is copied and the source is never written: the branch folder
-    holds the rows that were inserted or updated on the branch, and a table of
-    the keys whose source rows no longer count.
-    """
-
-    def __init__(self, source: VersionedTable, version: int, root: str, key: str = "id"):
-        self.source, self.version, self.key = source, version, key
-        self.own = VersionedTable(source.spark, f"{root}/rows")
-        self.replaced = VersionedTable(source.spark, f"{root}/replaced")
-        base = source.read(version).limit(0)
-        for table, rows in ((self.own, base), (self.replaced, base.select(key))):
-            if not table.exists():
-                table.create(rows, operation="BRANCH", parameters={"source": source.root, "version": version})
-
-    def upsert(self, rows: DataFrame) -> None:
-        """Insert ``rows`` on the branch; they take the place of rows with the same key."""
-        self._change(rows, rows.select(self.key))
-
-    def delete_where(self, predicate: F.Column) -> None:
-        """Delete the rows of the branch for which ``predicate`` is true."""
-        self._change(None, self.read().where(F.coalesce(predicate, F.lit(False))).select(self.key))
-
-    def _change(self, rows: DataFrame | None, keys: DataFrame) -> None:
-        # own rows first: if the second write is missing, repeating the change completes it
-        self.own.replace_keys(rows, keys, [self.key])
-        self.replaced.append(keys.distinct())
-
-    def read(self) -> DataFrame:
-        kept = self.source.read(self.version).join(self.replaced.read(), self.key, "left_anti")
-        return kept.unionByName(self.own.read())
-
-
 def branch_people(spark: SparkSession, folder: str, version: int = 12) -> DataFrame:
     """Branch people at a version, delete inactive persons on the branch, read the branch."""
-    main = shared_people_versions(spark, folder)
-    branch = Branch(main, version, storage.run_folder(spark, "people_branch"))
+    main = build_people_versions(spark, folder)
+    branch = main.branch(version, f"{main.root}-branch")
     branch.delete_where(F.col("status") == "inactive")
     return branch.read()
 
 
-def copy_table(source: VersionedTable, root: str) -> VersionedTable:
-    """Copy the current rows with partitioning and properties; history starts over."""
-    spec = source.spec()
-    target = VersionedTable(source.spark, root)
-    target.create(source.read(), partition_by=spec.partition_by, properties=spec.properties,
-                  constraints=spec.constraints, generated=spec.generated, operation="COPY",
-                  parameters={"source": source.root, "version": source.latest_version()})
-    return target
+def trial_batches_on_branch(spark: SparkSession, folder: str, version: int = 12) -> DataFrame:
+    """Persons who would differ if, after ``version``, a null in an update kept the old value.
+
+    The later batches are applied once more on a branch, by that rule.
+    """
+    main = build_people_versions(spark, folder)
+    branch = main.branch(version, f"{main.root}-branch")
+    rest = changes(spark, folder).where(F.col("batch_id") > version).withColumn("batch_id", F.col("batch_id") - version)
+    apply_change_batches_to(branch, people(spark, folder), rest, keep_old=True)
+    now = main.read().select("id", F.struct("*").alias("main"))
+    both = branch.read().join(now, "id")
+    differs = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col("main")[c]), c) for c in CHANGE_VALUE_COLUMNS]))
+    return both.select("id", *CHANGE_VALUE_COLUMNS, differs.alias("differs")).where(F.size("differs") > 0)
 
 
 def copy_people_table(spark: SparkSession, folder: str) -> DataFrame:
     """A copy of the current people table without its history."""
-    copy = copy_table(shared_people_versions(spark, folder),
-                      storage.run_folder(spark, "people_copy"))
-    return copy.read()
+    return build_people_versions(spark, folder).copy(storage.run_folder(spark, "people_copy")).read()
 
 
 def _state_sql(last_batch: int) -> str:
@@ -368,6 +284,9 @@ PEOPLE_AFTER_EXPIRY_SQL = " UNION ALL ".join(
     ["SELECT range AS version, false AS readable, NULL::BIGINT AS num_rows, NULL::BIGINT AS age_sum FROM range(20)"]
     + [f"SELECT {v}, true, count(*), sum(age)::BIGINT FROM ({_state_sql(v)})" for v in range(20, 25)]
 )
+COUNTRY_TOTALS_SQL = f"""
+SELECT country, count(*) AS people, count(age) AS known_ages, avg(age) AS mean_age FROM ({_state_sql(24)}) GROUP BY country
+"""
 PEOPLE_BRANCH_SQL = f"""
 SELECT * FROM ({_state_sql(12)}) WHERE status IS DISTINCT FROM 'inactive'
 """
@@ -393,6 +312,22 @@ def scd2_people(spark: SparkSession, folder: str) -> DataFrame:
     return table.read()
 
 
+def purchases_by_past_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases and spend by the country that each customer lived in on the day.
+
+    Purchases without a person's version at that time form one row with ``known`` false.
+    """
+    persons = scd2_people(spark, folder).select("id", "country", "effective_time", "end_time")
+    bought = read_table(spark, folder, "purchases").where("price IS NOT NULL").select(
+        F.col("customer_id").alias("id"), "transaction_date", "price"
+    ).distinct().withColumn("at", F.timestamp_seconds(F.unix_date("transaction_date") * 86400))
+    found = as_of(bought, persons, "id", "at", "effective_time", ["country", "end_time"])
+    known = F.coalesce(F.col("state").isNotNull() & (F.col("state.end_time").isNull() | (F.col("state.end_time") > F.col("at"))), F.lit(False))
+    return found.select(known.alias("known"), F.when(known, F.col("state.country")).alias("country"), "price").groupBy(
+        "known", "country"
+    ).agg(F.count("*").alias("purchases"), F.sum("price").alias("spend"))
+
+
 SCD2_SQL = """
 WITH init AS (SELECT DISTINCT id, first_name, last_name, country, signup_ts AS t, 0 AS src FROM people),
 ch AS (SELECT id, change_ts AS t, first_name, last_name, country FROM people_changes
@@ -413,3 +348,31 @@ SELECT id, first_name, last_name, country,
        t AS effective_time, LEAD(t) OVER (PARTITION BY id ORDER BY t) AS end_time
 FROM kept
 """
+
+PURCHASES_BY_PAST_COUNTRY_SQL = f"""
+WITH v AS ({SCD2_SQL}),
+p AS (SELECT DISTINCT customer_id, transaction_date, price FROM purchases WHERE price IS NOT NULL)
+SELECT v.id IS NOT NULL AS known, v.country, count(*) AS purchases, sum(p.price) AS spend
+FROM p LEFT JOIN v ON p.customer_id = v.id AND v.effective_time <= p.transaction_date
+                  AND (v.end_time IS NULL OR v.end_time > p.transaction_date)
+GROUP BY ALL
+"""
+
+# On the branch, a value is the last known one since the person was inserted last.
+TRIAL_BATCHES_SQL = f"""
+WITH main AS ({_state_sql(24)}), start AS ({_state_sql(12)}),
+ch AS (SELECT * FROM (SELECT DISTINCT * FROM people_changes
+                      WHERE op IN ('INSERT', 'UPDATE', 'DELETE') AND batch_id > 12)
+       QUALIFY ROW_NUMBER() OVER (PARTITION BY id, batch_id ORDER BY change_ts DESC, change_id DESC) = 1),
+ev AS (SELECT id, 12 AS batch_id, 'INSERT' AS op, first_name, last_name, age, country, last_seen FROM start
+       UNION ALL SELECT id, batch_id, op, first_name, last_name, age, country, last_seen FROM ch),
+st AS (SELECT *, LAST_VALUE(CASE WHEN op IN ('INSERT', 'DELETE') THEN op END IGNORE NULLS) OVER (
+         PARTITION BY id ORDER BY batch_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS before FROM ev),
+eff AS (SELECT * FROM st WHERE op = 'INSERT' AND before IS DISTINCT FROM 'INSERT' OR op <> 'INSERT' AND before = 'INSERT'),
+life AS (SELECT *, COUNT(*) FILTER (op = 'INSERT') OVER (PARTITION BY id ORDER BY batch_id) AS life FROM eff),
+trial AS (SELECT id, {", ".join(f"arg_max({c}, batch_id) FILTER ({c} IS NOT NULL) AS {c}" for c in CHANGE_VALUE_COLUMNS)}
+          FROM life QUALIFY_LIFE GROUP BY id, life),
+both_ AS (SELECT t.*, [c FOR c IN [{", ".join(f"CASE WHEN t.{c} IS DISTINCT FROM m.{c} THEN '{c}' END" for c in CHANGE_VALUE_COLUMNS)}]
+                 IF c IS NOT NULL] AS differs FROM trial t JOIN main m ON t.id = m.id)
+SELECT * FROM both_ WHERE len(differs) > 0
+""".replace("QUALIFY_LIFE", "JOIN (SELECT id, max(life) AS life FROM life GROUP BY id) USING (id, life)")

@@ -8,8 +8,6 @@ A dataset lives in one folder:
 * ``_log/<version>.json`` holds one small JSON entry per version: time,
   operation, parameters, metrics, which partitions it replaced, and the table
   spec (schema, partition columns, properties, constraints, generated columns).
-* ``_tombstones/_commit=<id>/`` holds keys of soft-deleted rows; the log entry of
-  the version that deletes them names the folder.
 
 Version ``v`` is, per partition, the rows written by the commits from that
 partition's last replacement at or before ``v`` up to ``v``.  A read turns this
@@ -28,10 +26,9 @@ from __future__ import annotations
 import datetime as dt
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -99,13 +96,6 @@ def _sql_text(v) -> str:
     return f"'{text}'"
 
 
-def _plain_path(uri: str) -> str:
-    """A data file's place below its table, the same for every way to write its address."""
-    while (decoded := unquote(uri)) != uri:
-        uri = decoded
-    return uri[uri.rindex("/_commit="):]
-
-
 def _now_ms() -> int:
     return int(dt.datetime.now(dt.timezone.utc).timestamp() * 1000)
 
@@ -116,12 +106,10 @@ class Live:
 
     ``added``: commits that hold rows of any partition. ``since``: per replaced
     partition the commit that replaced it, before which nothing of it is live.
-    ``deletes``: soft deletes in effect.
     """
 
     added: list[str] = field(default_factory=list)
     since: dict[tuple, str] = field(default_factory=dict)
-    deletes: list[dict] = field(default_factory=list)
 
 
 class VersionedTable:
@@ -132,7 +120,6 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.data = f"{self.root}/data"
         self.log_dir = f"{self.root}/_log"
-        self.tomb_dir = f"{self.root}/_tombstones"
         self._cache: dict[str, dict] = {}
 
     # ----------------------------------------------------------------- log
@@ -174,10 +161,6 @@ class VersionedTable:
                 return e
         raise VersionNotFoundError(f"version {version} of {self.root} does not exist")
 
-    def oldest_readable(self) -> int:
-        expired = [e["oldest_readable"] for e in self.log() if e["kind"] == "expire"]
-        return max(expired) if expired else 0
-
     def history(self) -> DataFrame:
         """One row per version, newest first."""
         rows = [
@@ -229,9 +212,7 @@ class VersionedTable:
         """Which data ``version`` consists of.
 
         An append adds its commit; a partition replacement hides what older
-        commits hold of the partitions it names; a full replacement starts
-        over; a restore takes the state of the version it restores, soft
-        deletes included, without copying any data.
+        commits hold of the partitions it names; a full replacement starts over.
         """
         live = Live()
         for e in commits:
@@ -242,14 +223,8 @@ class VersionedTable:
                 live = Live([cid])
             elif kind == "partitions":
                 live.since.update({tuple(p): cid for p in e["replaced_partitions"]})
-            elif kind == "restore":
-                live = self._live_state(e["restore_of"], commits)
             else:
                 live.added.append(cid)
-            if e.get("purged"):
-                live.deletes = []
-            if e.get("deletes"):
-                live.deletes.append(e["deletes"])
         return live
 
     def _live(self, version: int) -> tuple[Spec, Live]:
@@ -257,11 +232,6 @@ class VersionedTable:
         commits = [e for e in self.commits() if e["version"] <= version]
         if not commits or commits[-1]["version"] != version:
             raise VersionNotFoundError(f"version {version} of {self.root} does not exist")
-        if version < self.oldest_readable():
-            raise VersionNotFoundError(
-                f"version {version} of {self.root} has expired; "
-                f"the oldest readable version is {self.oldest_readable()}"
-            )
         return Spec.from_json(commits[-1]["spec"]), self._live_state(version, commits)
 
     def live_filter(self, spec: Spec, live: Live) -> str:
@@ -278,27 +248,10 @@ class VersionedTable:
         return f"_commit >= CASE {branches} ELSE '' END"
 
     def _live_rows(self, spec: Spec, live: Live) -> DataFrame:
-        """The rows of a version before soft deletes, with their ``_commit``."""
+        """The rows of a version, with their ``_commit``."""
         ids = sorted({*live.added, *live.since.values()})
         return self._scan(spec, ids).where(F.expr(self.live_filter(spec, live)))
 
-    def restore(self, version: int) -> int:
-        """Make ``version`` current again as a new version, without copying data.
-
-        The new version lists the same live files as ``version``; later
-        versions stay readable.  Expired versions cannot be restored.
-        """
-        self._live(version)
-        new = self._next_version()
-        self._log_entry({
-            "kind": "commit", "version": new, "commit_id": f"{new:012d}-restore",
-            "committed_at": _now_ms(), "operation": "RESTORE",
-            "parameters": {"version": str(version)}, "metrics": {},
-            "replaced": "restore", "restore_of": version, "replaced_partitions": [],
-            "batch_id": None, "data_change": True, "spec": self._entry(version)["spec"],
-        })
-        return new
-
     def _scan(self, spec: Spec, ids: Sequence[str]) -> DataFrame:
         """Rows of the given commits only: only their directories are listed."""
         schema = T.StructType(list(spec.schema.fields) + [T.StructField("_commit", T.StringType())])
@@ -321,31 +274,9 @@ class VersionedTable:
         rows = self._live_rows(spec, live)
         if with_file:
             rows = rows.withColumn("_file", F.col("_metadata.file_path"))
-        for deleted, same in self._deleted_keys(rows, live.deletes):
-            rows = rows.join(deleted, same, "left_anti")
         extra = ["_commit"] * with_commit + ["_file"] * with_file
         return rows.select(*[f.name for f in spec.schema.fields], *extra)
 
-    def _deleted_keys(self, rows: DataFrame, deletes: list[dict]) -> Iterator[tuple[DataFrame, Column]]:
-        """Soft-deleted keys, and the condition under which they hide one of ``rows``.
-
-        One pair per set of key columns. A delete hides rows written up to its
-        own last hidden version.
-        """
-        ids: dict[tuple, list[str]] = {}
-        for d in deletes:
-            ids.setdefault(tuple(d["keys"]), []).append(d["commit_id"])
-        for keys, found in ids.items():
-            columns = ", ".join(f"`{k}` {rows.schema[k].dataType.simpleString()}" for k in keys)
-            deleted = (
-                self.spark.read.schema(f"{columns}, _hides_to bigint")
-                .parquet(*[f"{self.tomb_dir}/_commit={i}" for i in found])
-                .groupBy(*[F.col(f"`{k}`").alias(f"_deleted_{k}") for k in keys])
-                .agg(F.max("_hides_to").alias("_hides_to"))
-            )
-            same = reduce(lambda a, b: a & b, [F.col(f"`{k}`") == F.col(f"`_deleted_{k}`") for k in keys])
-            yield deleted, same & (F.substring("_commit", 1, 12).cast("bigint") <= F.col("_hides_to"))
-
     def read_at_time(self, ts: dt.datetime) -> DataFrame:
         """The latest version committed at or before ``ts``."""
         ms = int(ts.replace(tzinfo=ts.tzinfo or dt.timezone.utc).timestamp() * 1000)
@@ -428,14 +359,11 @@ class VersionedTable:
         data_change: bool = True,
         committed_at_ms: int | None = None,
         checked: bool = False,
-        deletes: dict | None = None,
-        purged: bool = False,
     ) -> int:
         """Write ``df`` as the next version and log it; returns the version.
 
         ``checked`` tells that the caller already verified the partition
-        values, saving the extra scan. ``deletes`` names soft-deleted keys that
-        take effect with this version, ``purged`` that none are left.
+        values, saving the extra scan.
         """
         version = self._next_version()
         if spec is None:
@@ -460,8 +388,6 @@ class VersionedTable:
             "replaced_partitions": [[_jsonable(v) for v in p] for p in replaced_partitions],
             "batch_id": batch_id,
             "data_change": data_change,
-            "deletes": deletes,
-            "purged": purged,
             "spec": spec.to_json(),
         }
         self._log_entry(entry)
@@ -574,79 +500,3 @@ class VersionedTable:
         if not spec.partition_by:
             return []
         return [tuple(r) for r in df.select(*spec.partition_by).distinct().collect()]
-
-    # ------------------------------------------------------ soft deletes
-    def soft_delete(self, keys: DataFrame, key_cols: Sequence[str], operation: str = "DELETE") -> int:
-        """Record keys as deleted: rows with these keys are hidden from now on.
-
-        No data file is rewritten. Only rows written before are hidden, so a
-        key that is inserted again later is visible.
-        """
-        return self.replace_keys(None, keys, key_cols, operation=operation)
-
-    def replace_keys(
-        self, rows: DataFrame | None, keys: DataFrame, key_cols: Sequence[str], operation: str = "MERGE", **kw
-    ) -> int:
-        """Hide all rows with the given keys and append ``rows``, as one version.
-
-        What is written follows the size of the change, not of the table. The
-        version's log entry names the deleted keys, so neither takes effect alone.
-        """
-        version = self._next_version()
-        delete_id = f"{version:012d}-{uuid.uuid4().hex[:8]}"
-        (keys.select(*key_cols).distinct().withColumn("_hides_to", F.lit(version - 1).cast("bigint"))
-         .write.mode("errorifexists").parquet(f"{self.tomb_dir}/_commit={delete_id}"))
-        return self.commit(rows, operation=operation, deletes={"commit_id": delete_id, "keys": list(key_cols)},
-                           parameters={"keys": ",".join(key_cols), **kw.pop("parameters", {})}, **kw)
-
-    def purge_tombstones(self) -> int:
-        """Rewrite the partitions that hold soft-deleted rows; visible rows stay the same."""
-        spec, live = self._live(self.latest_version())
-        if not live.deletes:
-            return self.latest_version()
-        if not spec.partition_by:
-            return self.overwrite(self.read(), operation="PURGE", data_change=False)
-        rows = self._live_rows(spec, live)
-        hidden = [rows.join(deleted, same, "left_semi").select(*spec.partition_by)
-                  for deleted, same in self._deleted_keys(rows, live.deletes)]
-        touched = [tuple(r) for r in reduce(DataFrame.union, hidden).distinct().collect()]
-        if not touched:
-            return self.latest_version()
-        keep = self.read().where(self.partitions_predicate(spec, touched))
-        return self.replace_partitions(keep, touched, operation="PURGE", data_change=False, purged=True)
-
-    # ----------------------------------------------------------- expiry
-    def expire(self, first_kept: int) -> int:
-        """Delete the data that only versions before ``first_kept`` need; returns the number of files.
-
-        Expired versions fail to read from then on, a branch of one included.
-        The latest version cannot expire. The expiry is logged first: if the
-        deletion stops half-way, no readable version lacks a file, and another
-        call deletes the rest.
-        """
-        latest = self.latest_version()
-        if first_kept > latest:
-            raise ValueError(f"version {latest} is the latest and cannot expire")
-        first_kept = max(first_kept, self.oldest_readable())
-        if first_kept > self.oldest_readable():
-            self.record_expiry(first_kept)
-        old = {e["commit_id"] for e in self.commits() if e["version"] < first_kept}
-        needed: set[str] = set()
-        for e in self.commits():
-            if e["version"] >= first_kept:
-                spec, live = self._live(e["version"])
-                live.added = [i for i in live.added if i in old]
-                live_old = self._live_rows(spec, live).where(F.col("_commit") < f"{first_kept:012d}")
-                needed |= {_plain_path(r[0]) for r in live_old.select("_metadata.file_path").distinct().collect()}
-        stored = [path for i in sorted(old) for path, _ in storage.list_files(self.spark, f"{self.data}/_commit={i}")]
-        return storage.delete_inside(self.spark, self.data, [p for p in stored if _plain_path(p) not in needed])
-
-    def record_expiry(self, oldest_readable: int) -> None:
-        """From now on, versions before ``oldest_readable`` fail to read."""
-        version = self.latest_version()
-        storage.create_text(
-            self.spark,
-            f"{self.log_dir}/{version:012d}-{uuid.uuid4().hex[:6]}x.json",
-            json.dumps({"kind": "expire", "version": version, "seq": 9,
-                        "oldest_readable": oldest_readable}),
-        )
