@@ -1,4 +1,7 @@
+import datetime as dt
+
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
@@ -20,18 +23,38 @@ def test_matches_sql(spark, request, scale, query, sql):
     assert_same_rows(query(spark, folder), folder, sql)
 
 
-def test_totals_rerun_and_restart(spark, odd):
+def test_totals_rerun_and_restart(spark, odd, monkeypatch):
     rows = spark.read.parquet(f"{odd}/purchases.parquet")
     root = storage.run_folder(spark, "totals-restart")
     first = P.PurchaseTotals(spark, root)
     batches = sorted(r[0] for r in rows.select("batch_id").distinct().collect())
-    for b in batches[:3]:
-        first.apply(rows.where(F.col("batch_id") == b), b)
-    # A crash after accepting batch 4 but before folding it.
-    first.accept(rows.where(F.col("batch_id") == batches[3]), batches[3])
-    resumed = P.fold_all_batches(rows, P.PurchaseTotals(spark, root))
-    resumed.apply(rows.where(F.col("batch_id") == batches[0]), batches[0])
-    assert_same_rows(resumed.read(), odd, P.PURCHASE_TOTALS_SQL)
+    first.apply(rows.where(F.col("batch_id").isin(batches[:3])))
+    # A stop after accepting the next batch, before adding it to the totals.
+    with monkeypatch.context() as m:
+        m.setattr(first, "add", lambda accepted: None)
+        first.apply(rows.where(F.col("batch_id") == batches[3]))
+    resumed = P.PurchaseTotals(spark, root)
+    for again in (rows, rows.where(F.col("batch_id") == batches[0])):
+        resumed.apply(again)
+        assert_same_rows(resumed.read(), odd, P.PURCHASE_TOTALS_SQL)
+
+
+def test_commit_times_never_decrease(spark, tmp_path):
+    def day(d):
+        return dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc)
+
+    rows = [(1, day(1).date(), 5.0, 1, day(1)), (2, day(2).date(), 6.0, 2, day(10)), (3, day(3).date(), 7.0, 3, day(8))]
+    spark.createDataFrame(rows, "customer_id long, transaction_date date, price double, batch_id int, loaded_at timestamp"
+                          ).write.parquet(f"{tmp_path}/purchases.parquet")
+    for asked, batches in ((9, [1]), (10, [1, 2, 3])):
+        assert sorted(r.batch_id for r in P.purchases_as_of_time(spark, str(tmp_path), day(asked)).collect()) == batches
+
+
+def test_spend_view_leaves_existing_tables_alone(spark, odd):
+    spark.range(3).write.saveAsTable("spend_of_someone_else")
+    with pytest.raises(AnalysisException):
+        P.customer_spend_view(spark, odd, "spend_of_someone_else")
+    assert spark.table("spend_of_someone_else").count() == 3
 
 
 def test_write_mode_versions(spark, odd):
@@ -46,7 +69,6 @@ def test_write_mode_versions(spark, odd):
 
 
 def test_as_of_time_before_first_commit_fails(spark, odd):
-    import datetime as dt
     from tidemark.versioned import VersionNotFoundError
 
     with pytest.raises(VersionNotFoundError):

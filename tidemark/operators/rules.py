@@ -110,9 +110,11 @@ def parse_reading_lines(lines: DataFrame, extra: Sequence[str] = ()) -> DataFram
     and not null, must be a number.  Other keys are ignored.  The result has
     ``sensor``, ``obs_ts``, ``value`` and ``reason`` (null for accepted lines).
     """
-    # as the only element of an array, a line can't have text after its object
-    elements = F.try_parse_json(F.concat(F.lit("["), "line", F.lit("]")))
-    v = F.when(F.try_variant_get(elements, "$[1]", "variant").isNull(), F.try_variant_get(elements, "$[0]", "variant"))
+    # In an array, a line must be followed by its own hash and the end: it can't have text after its object.
+    mark = F.md5("line")
+    elements = F.try_parse_json(F.concat(F.lit("["), "line", F.lit(',"'), mark, F.lit('"]')))
+    alone = (F.try_variant_get(elements, "$[1]", "string") == mark) & F.try_variant_get(elements, "$[2]", "variant").isNull()
+    v = F.when(alone, F.try_variant_get(elements, "$[0]", "variant"))
     parsed = lines.select(*lines.columns, v.alias("_v"))
 
     def kind(path: str) -> Column:

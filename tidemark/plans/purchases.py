@@ -9,9 +9,11 @@ have folded, so reruns and restarts never count a purchase twice.
 from __future__ import annotations
 
 import datetime as dt
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from tidemark import storage
 from tidemark.operators.dedup import drop_exact_repeats as distinct_rows
@@ -36,79 +38,66 @@ DISTINCT_PURCHASES_SQL = "SELECT DISTINCT * FROM purchases"
 
 
 class PurchaseTotals:
-    """Accepted purchases and per-customer totals kept in two versioned tables."""
+    """Accepted purchases, and what each batch adds to the totals of its customers.
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.accepted = VersionedTable(spark, f"{root}/accepted")
-        self.totals = VersionedTable(spark, f"{root}/totals")
-
-    def accept(self, rows: DataFrame, batch_id: int) -> None:
-        """Append the batch's purchases whose identity was never accepted before."""
-        if batch_id in self.accepted.applied_batches():
-            return
-        ident = rows.where(F.col("price").isNotNull()).select(*IDENTITY).distinct()
-        if self.accepted.exists():
-            ident = ident.join(self.accepted.read().select(*IDENTITY), IDENTITY, "left_anti")
-        ident = ident.withColumn("batch_id", F.lit(batch_id))
-        if self.accepted.exists():
-            self.accepted.append(ident, batch_id=batch_id)
-        else:
-            self.accepted.create(ident, batch_id=batch_id)
-
-    def fold(self, batch_id: int) -> None:
-        """Add the purchases accepted in ``batch_id`` to the totals, once."""
-        if batch_id in self.totals.applied_batches():
-            return
-        version = next(e["version"] for e in self.accepted.commits() if e.get("batch_id") == batch_id)
-        new = self.accepted.read_commit(version)
-        delta = new.groupBy("customer_id").agg(
-            F.max("transaction_date").alias("last_transaction"),
-            F.sum("price").alias("purchases"),
-            F.count(F.lit(1)).alias("n_purchases"),
-        )
-        if not self.totals.exists():
-            self.totals.create(delta.selectExpr(*TOTALS_SCHEMA_COLS), batch_id=batch_id)
-            return
-        cur = self.totals.read()
-        j = cur.alias("t").join(delta.alias("s"), "customer_id", "full_outer")
-        merged = j.select(
-            "customer_id",
-            F.greatest("t.last_transaction", "s.last_transaction").alias("last_transaction"),
-            (F.coalesce("t.purchases", F.lit(0.0)) + F.coalesce("s.purchases", F.lit(0.0)))
-            .alias("purchases"),
-            (F.coalesce("t.n_purchases", F.lit(0)) + F.coalesce("s.n_purchases", F.lit(0)))
-            .cast("bigint").alias("n_purchases"),
-        )
-        self.totals.overwrite(merged, operation="MERGE", batch_id=batch_id)
+    Both are Parquet folders partitioned by batch. Totals are the sums over
+    batches, so a new batch never touches what earlier ones wrote, and writing a
+    batch again replaces it by the same.
+    """
 
-    def apply(self, rows: DataFrame, batch_id: int) -> None:
-        self.accept(rows, batch_id)
-        self.fold(batch_id)
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.accepted, self.added = spark, f"{root}/accepted", f"{root}/added"
+
+    def recorded(self) -> list[int]:
+        """Batches that are in the totals."""
+        names = [name for name, _, _ in storage.list_dir(self.spark, self.added) if name.startswith("batch_id=")]
+        return [int(name.split("=")[1]) for name in names]
+
+    def apply(self, rows: DataFrame) -> None:
+        """Accept the purchases of all batches in ``rows`` that aren't recorded yet.
+
+        A purchase counts in the first batch that holds it, and never again.
+        Rows without a price are not accepted.
+        """
+        done = self.recorded()
+        new = rows.where(F.col("price").isNotNull() & ~F.col("batch_id").isin(done))
+        new = new.groupBy(*IDENTITY).agg(F.min("batch_id").alias("batch_id"))
+        if done:
+            known = self.spark.read.parquet(self.accepted).where(F.col("batch_id").isin(done))
+            new = new.join(known.select(*IDENTITY), IDENTITY, "left_anti")
+        batches = self._write(new, self.accepted)
+        if batches:
+            self.add(self.spark.read.schema(new.schema).parquet(self.accepted).where(F.col("batch_id").isin(batches)))
+
+    def add(self, accepted: DataFrame) -> None:
+        """Add accepted purchases to the totals, batch by batch."""
+        self._write(accepted.groupBy("batch_id", "customer_id").agg(
+            F.max("transaction_date").alias("last_transaction"), F.sum("price").alias("purchases"),
+            F.count("*").alias("n_purchases"),
+        ), self.added)
+
+    def _write(self, rows: DataFrame, path: str) -> list[int]:
+        """Replace the batches that ``rows`` holds; returns those stored since the last record."""
+        rows.hint("rebalance", "batch_id").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "batch_id").parquet(path)
+        done = set(self.recorded())
+        found = [name for name, _, _ in storage.list_dir(self.spark, path) if name.startswith("batch_id=")]
+        return [b for b in (int(name.split("=")[1]) for name in found) if b not in done]
 
     def read(self) -> DataFrame:
-        if not self.totals.exists():
+        if not self.recorded():
             return self.spark.createDataFrame([], TOTALS_SCHEMA)
-        return self.totals.read()
-
-
-TOTALS_SCHEMA_COLS = ["customer_id", "last_transaction", "purchases", "n_purchases"]
-
-
-def fold_all_batches(purchases: DataFrame, totals: PurchaseTotals, after_batch=None) -> PurchaseTotals:
-    """Fold every batch in batch order, skipping batches already folded."""
-    batches = sorted(r[0] for r in purchases.select("batch_id").distinct().collect())
-    for b in batches:
-        totals.apply(purchases.where(F.col("batch_id") == b), b)
-        if after_batch is not None:
-            after_batch(b)
-    return totals
+        return self.spark.read.parquet(self.added).groupBy("customer_id").agg(
+            F.max("last_transaction").alias("last_transaction"), F.sum("purchases").alias("purchases"),
+            F.sum("n_purchases").alias("n_purchases"),
+        )
 
 
 def incremental_purchase_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-customer totals after folding every purchase batch once."""
     totals = PurchaseTotals(spark, storage.run_folder(spark, "purchase_totals"))
-    return fold_all_batches(_purchases(spark, folder), totals).read()
+    totals.apply(_purchases(spark, folder))
+    return totals.read()
 
 
 PURCHASE_TOTALS_SQL = """
@@ -120,16 +109,14 @@ GROUP BY customer_id
 
 
 def appended_purchases(spark: SparkSession, folder: str) -> VersionedTable:
-    """Purchases appended batch by batch, each version committed at its batch's last arrival."""
+    """Purchases appended batch by batch, each version committed when all rows so far had arrived."""
     rows = _purchases(spark, folder)
     table = VersionedTable(spark, storage.run_folder(spark, "purchases_appended"))
-    arrivals = {
-        r["batch_id"]: r["ms"]
-        for r in rows.groupBy("batch_id").agg(F.unix_millis(F.max("loaded_at")).alias("ms")).collect()
-    }
+    arrivals = dict(sorted(rows.groupBy("batch_id").agg(F.unix_millis(F.max("loaded_at"))).collect()))
+    committed = dict(zip(arrivals, accumulate(arrivals.values(), max), strict=True))
     # The empty version 0 shares the first batch's time, so no earlier time can be read.
-    table.create(rows.limit(0), operation="CREATE", committed_at_ms=min(arrivals.values(), default=0))
-    table.append_batches(rows, "batch_id", committed_at=arrivals)
+    table.create(rows.limit(0), operation="CREATE", committed_at_ms=next(iter(committed.values()), 0))
+    table.append_batches(rows, "batch_id", committed_at=committed)
     return table
 
 
@@ -144,8 +131,8 @@ def purchases_as_of_time(
 
 PURCHASES_AS_OF_TIME_SQL = """
 SELECT p.* FROM purchases p JOIN (
-  SELECT batch_id FROM purchases GROUP BY batch_id
-  HAVING MAX(loaded_at) <= TIMESTAMPTZ '2024-07-01 00:00:00+00') b USING (batch_id)
+  SELECT batch_id, MAX(MAX(loaded_at)) OVER (ORDER BY batch_id) AS committed FROM purchases GROUP BY batch_id
+) b USING (batch_id) WHERE committed <= TIMESTAMPTZ '2024-07-01 00:00:00+00'
 """
 
 
@@ -175,30 +162,39 @@ def purchase_write_modes(spark: SparkSession, folder: str) -> DataFrame:
 PURCHASE_WRITE_MODES_SQL = "SELECT * FROM purchases WHERE batch_id = 4"
 
 
-def spend_by_country(totals: DataFrame, customers: DataFrame) -> DataFrame:
-    """Spend and buying customers per country of active customers."""
-    active = customers.where(F.col("status") == "active").select(
-        F.col("id").alias("customer_id"), "country").distinct()
-    return (
-        totals.join(active, "customer_id")
-        .groupBy("country")
-        .agg(F.count_distinct("customer_id").alias("customers"), F.sum("purchases").alias("spend"))
-    )
+def spend_after_batches(totals: PurchaseTotals, customers: DataFrame) -> DataFrame:
+    """Per batch and country, the spend of active customers after that batch, and how many have bought.
 
+    A customer counts from the first batch on that holds a purchase. Countries
+    that a batch doesn't touch have no row for it.
+    """
+    active = customers.where(F.col("status") == "active").select(F.col("id").alias("customer_id"), "country").distinct()
+    added = totals.spark.read.parquet(totals.added).join(active, "customer_id")
+    first = added.groupBy("country", "customer_id").agg(F.min("batch_id").alias("batch_id"), F.lit(1).alias("customers"))
+    changes = added.select("country", "batch_id", F.lit(0).alias("customers"), F.col("purchases").alias("spend")).unionByName(
+        first.select("country", "batch_id", "customers", F.lit(0.0).alias("spend")))
+    so_far = Window.partitionBy("country").orderBy("batch_id")
+    return changes.groupBy("country", "batch_id").agg(F.sum("customers").alias("customers"), F.sum("spend").alias("spend")).select(
+        "batch_id", "country", F.sum("customers").over(so_far).alias("customers"), F.sum("spend").over(so_far).alias("spend"))
 
-def customer_spend_view(spark: SparkSession, folder: str, table_name: str = "customer_spend") -> DataFrame:
-    """Spend per country of active customers, stored as a named table refreshed per batch."""
-    root = storage.run_folder(spark, "customer_spend")
-    totals = PurchaseTotals(spark, f"{root}/totals")
-    customers = people(spark, folder)
-    location = f"{root}/view"
 
-    def refresh(batch_id: int) -> None:
-        view = spend_by_country(totals.read(), customers)
-        view.write.mode("overwrite").option("path", f"{location}/{batch_id}").saveAsTable(table_name)
+def customer_spend_view(spark: SparkSession, folder: str, table_name: str | None = None) -> DataFrame:
+    """Spend per country of active customers, stored as a named table.
 
-    fold_all_batches(_purchases(spark, folder), totals, after_batch=refresh)
-    return spark.table(table_name)
+    The table keeps the figures as refreshed after each batch; the latest of every
+    country are returned. By default it gets a new name; an existing table is an error.
+    """
+    root = storage.run_folder(spark, "customer_spend")
+    totals = PurchaseTotals(spark, f"{root}/totals")
+    totals.apply(_purchases(spark, folder))
+    name = table_name or f"customer_spend_{root.rsplit('/', 1)[-1]}"
+    if totals.recorded():
+        refreshed = spend_after_batches(totals, people(spark, folder))
+    else:
+        refreshed = spark.createDataFrame([], "batch_id int, country string, customers bigint, spend double")
+    refreshed.write.mode("errorifexists").option("path", f"{root}/view").saveAsTable(name)
+    return spark.table(name).groupBy("country").agg(
+        F.max_by("customers", "batch_id").alias("customers"), F.max_by("spend", "batch_id").alias("spend"))
 
 
 CUSTOMER_SPEND_SQL = """

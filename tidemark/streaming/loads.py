@@ -16,6 +16,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.functions.text import split_student_name
 from tidemark.operators import rules
+from tidemark.plans.purchases import IDENTITY, PurchaseTotals
 from tidemark.sources import files
 from tidemark.versioned import VersionedTable
 
@@ -106,14 +107,19 @@ def run_reading_lines(
     query.awaitTermination()
 
 
-def run_purchase_totals(spark: SparkSession, landing: str, totals, checkpoint: str,
+def run_purchase_totals(spark: SparkSession, landing: str, totals: PurchaseTotals, checkpoint: str,
                         schema: str, files_per_batch: int = 1) -> None:
-    """Fold each micro-batch of purchases into running totals, once per micro-batch id."""
-    stream = spark.readStream.schema(schema).option(
-        "maxFilesPerTrigger", files_per_batch).parquet(landing)
+    """Add landed purchases to running totals, each purchase once.
+
+    Which purchases were accepted is kept in the query's state store, so no
+    micro-batch reads earlier ones again. A micro-batch repeated after a failure
+    replaces what it added before.
+    """
+    stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
+    accepted = stream.where("price IS NOT NULL").select(*IDENTITY).dropDuplicates(IDENTITY)
     query = (
-        stream.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: totals.apply(df, bid))
+        accepted.writeStream.option("checkpointLocation", checkpoint)
+        .foreachBatch(lambda df, bid: totals.add(df.withColumn("batch_id", F.lit(bid))))
         .trigger(availableNow=True).start()
     )
     query.awaitTermination()

@@ -29,6 +29,7 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -280,7 +281,10 @@ class VersionedTable:
     def read_at_time(self, ts: dt.datetime) -> DataFrame:
         """The latest version committed at or before ``ts``."""
         ms = int(ts.replace(tzinfo=ts.tzinfo or dt.timezone.utc).timestamp() * 1000)
-        before = [e for e in self.commits() if e["committed_at"] <= ms]
+        commits = self.commits()
+        # a version is there once all before it are
+        times = accumulate((e["committed_at"] for e in commits), max)
+        before = [e for e, at in zip(commits, times, strict=True) if at <= ms]
         if not before:
             raise VersionNotFoundError(f"{ts} is before the first version of {self.root}")
         return self.read(before[-1]["version"])
