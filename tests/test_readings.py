@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows
 from tidemark import storage
-from tidemark.operators import layout
+from tidemark.operators import layout, rules
 from tidemark.plans import readings as R
 from tidemark.versioned import VersionedTable, WriteRejectedError
 
@@ -77,3 +77,11 @@ def test_overwrite_rejects_rows_outside_filter(spark):
     assert t.read().count() == 9
     R.overwrite_partitions(t, df.where(pred).limit(1), pred)
     assert t.read().count() == 7
+
+
+def test_a_line_ends_with_its_object(spark):
+    good = '{"sensor": "s", "obs_ts": "2024-01-01T00:00:00", "value": 1}'
+    lines = [good, good + "]", good + "] text", good + ', "x"', good + " " + good, f"[{good}]", "", good + "  "]
+    rows = spark.createDataFrame(list(enumerate(lines)), "line_id long, line string")
+    got = {r.line_id for r in rules.parse_reading_lines(rows).where("reason IS NULL").collect()}
+    assert got == {0, 7}

@@ -42,7 +42,7 @@ def test_name_split_fixture(spark):
 def test_zorder_narrows_file_ranges(spark, sf001):
     import os
 
-    out = H.zorder_h2o(spark, sf001)
+    out = H.zorder_h2o(spark, sf001, rows_per_file=700)
     path = out.inputFiles()[0].rsplit("/", 1)[0]
     ranges = layout.file_ranges(path, spark, ["id1", "id2"]).collect()
     hit1 = sum(1 for r in ranges if r.min_id1 <= "id016" <= r.max_id1)
@@ -53,6 +53,17 @@ def test_zorder_narrows_file_ranges(spark, sf001):
     assert either <= len(ranges) / 2
 
 
+def test_layouts_give_the_same_sums_from_fewer_files(spark, sf001):
+    rows = spark.read.parquet(f"{sf001}/h2o_groupby.parquet")
+    want = {q: rows.where(w).agg(F.sum("v1")).first()[0]
+            for q, w in (("a", "id1 = 'id016'"), ("b", "id2 = 'id047'"), ("c", "id1 = 'id016' AND id2 = 'id047'"))}
+    got = {(r.version, r["query"]): r for r in H.compare_table_layouts(spark, sf001).collect()}
+    assert len(got) == 12 and all(r.v1 == want[q] for (_, q), r in got.items())
+    assert got[1, "a"].files < got[0, "a"].files
+    assert got[2, "a"].files_read < got[2, "a"].files / 4 < got[2, "b"].files_read
+    assert all(got[3, q].files_read < got[3, q].files / 2 for q in "abc")
+
+
 def test_student_stream_keeps_text_as_it_is(spark):
     from tidemark import storage
     from tidemark.sources import files

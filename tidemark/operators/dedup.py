@@ -91,49 +91,26 @@ def drop_exact_repeats(df: DataFrame) -> DataFrame:
 
 
 def find_composite_key(
-    df: DataFrame, exclude: Sequence[str] = (), max_width: int = 3, chunk: int = 24
+    df: DataFrame, exclude: Sequence[str] = (), max_width: int = 3, sampled: int = 20_000
 ) -> list[str] | None:
     """The first column set, smallest first, whose value tuples identify every row.
 
     Sets are tried by size and, within a size, in order of the columns'
-    positions.  One aggregate gives the row count and each column's distinct
-    count; a set whose distinct counts multiply to less than the row count
-    cannot be a key and is never scanned.  The remaining candidates are tested
-    in chunks, each chunk as one distributed aggregate of exact distinct
-    counts of value tuples (null equal to null).
+    positions; null equals null. Two rows with equal values prove that a set is no
+    key, so a sample of about ``sampled`` rows rules out most sets. Only those
+    that it can't refute are looked for repeats in all rows.
     """
     cols = [c for c in df.columns if c not in set(exclude)]
-    if not cols:
+    rows = df.count()
+    if not cols or not rows:
         return None
-    stats = df.agg(
-        F.count(F.lit(1)).alias("_rows"),
-        *[F.count_distinct(F.struct(F.col(c))).alias(f"_d{i}") for i, c in enumerate(cols)],
-    ).first()
-    rows = stats["_rows"]
-    distinct = {c: stats[f"_d{i}"] for i, c in enumerate(cols)}
+    some = df.select(*cols).sample(min(1.0, sampled / rows), seed=1).toPandas()
+    refuted: list[set[str]] = []
     for width in range(1, min(max_width, len(cols)) + 1):
-        candidates = []
-        for combo in combinations(range(len(cols)), width):
-            names = [cols[i] for i in combo]
-            bound = 1
-            for n in names:
-                bound *= distinct[n]
-            if bound >= rows:
-                candidates.append(names)
-        if width == 1:
-            for names in candidates:
-                if distinct[names[0]] == rows:
-                    return names
-            continue
-        for start in range(0, len(candidates), chunk):
-            part = candidates[start : start + chunk]
-            counts = df.agg(
-                *[
-                    F.count_distinct(F.struct(*[F.col(c) for c in names])).alias(f"_k{i}")
-                    for i, names in enumerate(part)
-                ]
-            ).first()
-            for i, names in enumerate(part):
-                if counts[f"_k{i}"] == rows:
-                    return names
+        for names in map(list, combinations(cols, width)):
+            if any(known.issuperset(names) for known in refuted) or some.duplicated(names).any():
+                continue
+            if not df.groupBy(*names).count().where("count > 1").limit(1).count():
+                return names
+            refuted.append(set(names))
     return None

@@ -7,13 +7,13 @@ value ranges cannot match a filter.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark import storage
-from tidemark.operators.ordinal import dictionary_codes
 from tidemark.versioned import VersionedTable
 
 
@@ -69,26 +69,32 @@ def _interleave(codes: Sequence[Column], bits: int) -> Column:
     return z
 
 
-def zorder(df: DataFrame, cols: Sequence[str], files: int, bits: int = 10) -> DataFrame:
-    """Rows range-partitioned and sorted by a Z-order key over ``cols``.
+def value_borders(df: DataFrame, col: str, cells: int, sampled: int = 20_000) -> list:
+    """Values that cut ``col`` into up to ``cells`` ranges of about equally many rows.
 
-    Each column is first replaced by its rank among its distinct values,
-    scaled to ``bits`` bits, so strings and skewed values spread evenly; a
-    null ranks before every value.  The key of at most 63 bits is then used
-    for ``repartitionByRange`` into ``files`` partitions.
+    They come from a sample of bounded size; a frequent value gives one border only.
     """
-    scaled = df
-    codes = []
-    for c in cols:
-        d = dictionary_codes(df, c)
-        n = d.agg(F.count(F.lit(1))).first()[0] or 1
-        code = F.coalesce(F.col(f"_z_{c}") + 1, F.lit(0))
-        width = (1 << bits) - 1
-        scaled = scaled.join(d.withColumnRenamed("_code", f"_z_{c}"), c, "left")
-        codes.append(F.floor(code * F.lit(width) / F.lit(n + 1)).cast("bigint"))
-    keyed = scaled.withColumn("_zkey", _interleave(codes, bits))
-    out = keyed.repartitionByRange(files, "_zkey").sortWithinPartitions("_zkey")
-    return out.select(*df.columns)
+    rows = df.where(F.col(col).isNotNull()).select(col)
+    share = min(1.0, sampled / max(1, rows.count()))
+    values = sorted(r[0] for r in rows.sample(share, seed=1).collect())
+    return sorted({values[i * len(values) // cells] for i in range(1, cells)}) if values else []
+
+
+def zorder(df: DataFrame, cols: Sequence[str], files: int) -> DataFrame:
+    """Rows in ``files`` partitions by a Z-order key over ``cols``.
+
+    Each column is cut into ranges, about as many grid cells in all as files. The
+    borders are part of the plan, so finding a row's cell needs no join. A null lies
+    below every value. Within a cell, rows are dealt by a hash, so a full cell
+    becomes several files.
+    """
+    bits = max(1, int(math.log2(max(2, files)) / len(cols)))
+    codes = [
+        sum(((F.col(c) >= F.lit(b)).cast("int") for b in value_borders(df, c, 1 << bits)), F.lit(0)) for c in cols
+    ]
+    keyed = df.withColumns({"_cell": _interleave([F.coalesce(c, F.lit(0)).cast("bigint") for c in codes], bits),
+                            "_deal": F.xxhash64(*df.columns)})
+    return keyed.repartitionByRange(files, "_cell", "_deal").sortWithinPartitions("_cell", *cols).select(*df.columns)
 
 
 def file_ranges(path: str, spark, cols: Sequence[str]) -> DataFrame:
@@ -101,9 +107,15 @@ def file_ranges(path: str, spark, cols: Sequence[str]) -> DataFrame:
     )
 
 
-def rewrite_clustered(
-    spark, df: DataFrame, path: str, cols: Sequence[str], files: int, bits: int = 10
-) -> dict:
-    """Write ``df`` clustered on ``cols`` into a new folder; report files added."""
-    zorder(df, cols, files, bits).write.mode("errorifexists").parquet(path)
-    return {"files_added": len(storage.list_files(spark, path))}
+def rewrite_clustered(spark, path: str, target: str, cols: Sequence[str], rows_per_file: int = 1_000_000) -> DataFrame:
+    """Write the Parquet folder ``path`` clustered on ``cols`` into the new folder ``target``.
+
+    The number of files follows that of the rows. Returns, and stores beside the
+    target, how many files the new ones replace: (files_removed, files_added).
+    """
+    df = spark.read.parquet(path)
+    files = max(1, math.ceil(df.count() / rows_per_file))
+    (df.repartitionByRange(files, *cols).sortWithinPartitions(*cols) if len(cols) == 1 else zorder(df, cols, files)).write.parquet(target)
+    counts = [(len(storage.list_files(spark, path)), len(storage.list_files(spark, target)))]
+    spark.createDataFrame(counts, "files_removed bigint, files_added bigint").write.parquet(f"{target}-report")
+    return spark.read.parquet(f"{target}-report")

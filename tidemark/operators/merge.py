@@ -75,9 +75,10 @@ def merge(
     ``carry`` names target columns whose old values are kept as ``_old_<c>``,
     for change detection and for finding the partitions rows leave.
 
-    The join is a full outer join only when unmatched source rows can be
-    inserted; otherwise a left outer join keeps the target side, which Spark
-    may run as a broadcast join when the source is small.
+    The target is joined by a left outer join, so a small source is broadcast
+    and the target stays where it is. If unmatched source rows can be inserted,
+    they are found by a second look at the target's keys, again without moving
+    it, and added.
 
     ``check_unique_source`` runs one aggregate that fails when a key of the
     source occurs more than once among matched rows; callers whose source is
@@ -96,8 +97,10 @@ def merge(
         )
         if dup:
             raise AmbiguousMergeError("several source rows match one target row")
-    how = "full_outer" if not_matched else "left_outer"
-    joined = tt.join(ss, cond, how)
+    joined = tt.join(ss, cond, "left_outer")
+    if not_matched:
+        met = tt.select(*[t(k) for k in on]).join(ss.select(*[s(k) for k in on]), cond, "left_semi").distinct()
+        joined = joined.unionByName(ss.join(met, cond, "left_anti"), allowMissingColumns=True)
 
     in_t = F.col("__t").isNotNull()
     in_s = F.col("__s").isNotNull()

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-import math
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark import storage
 from tidemark.operators import layout
-from tidemark.sources.tables import read_table
+from tidemark.sources.tables import read_table, table_path
 
 
 def _h2o(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,18 +69,43 @@ FROM h2o_groupby WHERE NOT COALESCE(v2 < 3, FALSE)
 """
 
 
-def zorder_h2o(spark: SparkSession, folder: str, files: int = 64, bits: int | None = None) -> DataFrame:
-    """Rewrite the rows clustered on id1 and id2 (Z-order) and read them back.
-
-    Each column is cut into 2**bits rank buckets, by default about as many
-    grid cells as files, so file boundaries follow cell boundaries and each
-    file covers a narrow range of both columns.
-    """
-    if bits is None:
-        bits = max(2, math.ceil(math.log2(files) / 2))
+def zorder_h2o(spark: SparkSession, folder: str, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Rewrite the rows clustered on id1 and id2 (Z-order) and read them back."""
     path = f"{storage.run_folder(spark, 'zorder_h2o')}/data"
-    layout.rewrite_clustered(spark, _h2o(spark, folder), path, ["id1", "id2"], files, bits)
+    layout.rewrite_clustered(spark, table_path(folder, "h2o_groupby"), path, ["id1", "id2"], rows_per_file)
     return spark.read.parquet(path)
 
 
 ALL_H2O_SQL = "SELECT * FROM h2o_groupby"
+
+
+def compare_table_layouts(spark: SparkSession, folder: str, rows_per_file: int | None = None) -> DataFrame:
+    """Three selective queries on one table in four layouts, with the files that each must open.
+
+    Layouts: 0 as first written, 1 with small files merged, 2 clustered on id1, 3 on id1
+    and id2. A file must be opened if its recorded smallest and largest values
+    admit those asked for. By default the clustered layouts have 64 files.
+    """
+    root = storage.run_folder(spark, "table_layouts")
+    rows = _h2o(spark, folder)
+    rows_per_file = rows_per_file or rows.count() // 64 + 1
+    rows.repartition(100).write.parquet(f"{root}/0")
+    spark.read.parquet(f"{root}/0").hint("rebalance").write.parquet(f"{root}/1")
+    layout.rewrite_clustered(spark, f"{root}/1", f"{root}/2", ["id1"], rows_per_file)
+    layout.rewrite_clustered(spark, f"{root}/1", f"{root}/3", ["id1", "id2"], rows_per_file)
+    asked = {"a": {"id1": "id016"}, "b": {"id2": "id047"}, "c": {"id1": "id016", "id2": "id047"}}
+    reports = []
+    for version in range(4):
+        path = f"{root}/{version}"
+        spark.read.parquet(path).createOrReplaceTempView(f"h2o_layout_{version}")
+        layout.file_ranges(path, spark, ["id1", "id2"]).write.parquet(f"{path}-ranges")
+        ranges = spark.read.parquet(f"{path}-ranges").collect()
+        for query, values in asked.items():
+            admits = [r.file for r in ranges if all((r[f"min_{c}"] or "~") <= v <= (r[f"max_{c}"] or "") for c, v in values.items())]
+            where = " AND ".join(f"{c} = '{v}'" for c, v in values.items())
+            found = spark.read.schema(rows.schema).parquet(*admits) if admits else spark.table(f"h2o_layout_{version}").limit(0)
+            reports.append(found.where(where).agg(F.sum("v1").alias("v1")).select(
+                F.lit(version).cast("bigint").alias("version"), F.lit(query).alias("query"), "v1",
+                F.lit(len(ranges)).cast("bigint").alias("files"), F.lit(len(admits)).cast("bigint").alias("files_read"),
+            ))
+    return reduce(DataFrame.unionByName, reports)

@@ -39,6 +39,10 @@ from tidemark import storage
 from tidemark.operators import rules
 
 
+#: A batch with more rows is appended by several tasks.
+ROWS_PER_TASK = 1_000_000
+
+
 class TableExistsError(RuntimeError):
     """Creating a dataset that already has versions."""
 
@@ -445,26 +449,26 @@ class VersionedTable:
             raise WriteRejectedError(f"rows without {batch_col}")
         df = self._checked(df, spec, besides=[batch_col])
         done = self.applied_batches()
-        batches = sorted(
-            r[0] for r in df.select(batch_col).distinct().collect() if r[0] not in done
-        )
+        sizes = {r[0]: r[1] for r in df.groupBy(batch_col).count().collect() if r[0] not in done}
+        batches = sorted(sizes)
         if not batches:
             return []
         first = self._next_version()
         tag = uuid.uuid4().hex[:8]
         ids = {b: f"{first + i:012d}-{tag}" for i, b in enumerate(batches)}
         mapping = self.spark.createDataFrame(
-            [(b, cid) for b, cid in ids.items()],
+            [(b, cid, sizes[b] // ROWS_PER_TASK + 1) for b, cid in ids.items()],
             T.StructType([T.StructField(batch_col, df.schema[batch_col].dataType),
-                          T.StructField("_commit", T.StringType())]),
+                          T.StructField("_commit", T.StringType()), T.StructField("_tasks", T.LongType())]),
         )
         self._check_partition_values(df, spec)
-        rows = df.join(F.broadcast(mapping), batch_col).select(
-            *[f.name for f in spec.schema.fields], "_commit")
-        # Hashing on the commit keeps each batch's files in one task while the
-        # tasks write different batches in parallel.
+        names = [f.name for f in spec.schema.fields]
+        share = F.pmod(F.xxhash64(*names), F.col("_tasks"))
+        # Each task writes whole batches, but a large batch is shared out over several.
         # An explicit task count keeps adaptive execution from merging the tasks.
-        rows = rows.repartition(self.spark.sparkContext.defaultParallelism, "_commit")
+        rows = df.join(mapping, batch_col).select(*names, "_commit", share.alias("_share"))
+        tasks = max(self.spark.sparkContext.defaultParallelism, sum(sizes.values()) // ROWS_PER_TASK)
+        rows = rows.repartition(tasks, "_commit", "_share").drop("_share")
         rows.write.mode("append").partitionBy("_commit", *spec.partition_by).parquet(self.data)
         versions = []
         for i, b in enumerate(batches):
