@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -80,21 +81,31 @@ def value_borders(df: DataFrame, col: str, cells: int, sampled: int = 20_000) ->
     return sorted({values[i * len(values) // cells] for i in range(1, cells)}) if values else []
 
 
-def zorder(df: DataFrame, cols: Sequence[str], files: int) -> DataFrame:
-    """Rows in ``files`` partitions by a Z-order key over ``cols``.
+def zorder(df: DataFrame, cols: Sequence[str], rows_per_file: int) -> DataFrame:
+    """Rows in partitions of about ``rows_per_file``, by grid cells over ``cols`` in Z-order.
 
-    Each column is cut into ranges, about as many grid cells in all as files. The
-    borders are part of the plan, so finding a row's cell needs no join. A null lies
-    below every value. Within a cell, rows are dealt by a hash, so a full cell
-    becomes several files.
+    Each column is cut into ranges, about as many cells in all as files are
+    needed, 4096 at most. The borders are part of the plan, so finding a row's
+    cell needs no join. A null lies below every value. A partition holds rows of one
+    cell; a fuller cell is dealt over several by a hash.
     """
-    bits = max(1, int(math.log2(max(2, files)) / len(cols)))
+    files = max(1, math.ceil(df.count() / rows_per_file))
+    bits = int(math.log2(min(files, 4096)) / len(cols))
     codes = [
         sum(((F.col(c) >= F.lit(b)).cast("int") for b in value_borders(df, c, 1 << bits)), F.lit(0)) for c in cols
     ]
-    keyed = df.withColumns({"_cell": _interleave([F.coalesce(c, F.lit(0)).cast("bigint") for c in codes], bits),
-                            "_deal": F.xxhash64(*df.columns)})
-    return keyed.repartitionByRange(files, "_cell", "_deal").sortWithinPartitions("_cell", *cols).select(*df.columns)
+    cell = _interleave([F.coalesce(c, F.lit(0)).cast("bigint") for c in codes], max(1, bits))
+    keyed = df.withColumn("_cell", cell)
+    sizes = {r["_cell"]: max(1, round(r["count"] / rows_per_file)) for r in keyed.groupBy("_cell").count().collect()}
+    if not sizes:
+        return df
+    first = dict(zip(sorted(sizes), accumulate((sizes[c] for c in sorted(sizes)), initial=0), strict=False))
+
+    def known(values: dict[int, int]) -> Column:
+        return F.create_map(*[F.lit(x) for pair in values.items() for x in pair])[F.col("_cell")]
+
+    number = known(first) + F.pmod(F.xxhash64(*df.columns), known(sizes)).cast("int")
+    return keyed.repartitionById(sum(sizes.values()), number).sortWithinPartitions(*cols).select(*df.columns)
 
 
 def file_ranges(path: str, spark, cols: Sequence[str]) -> DataFrame:
@@ -114,8 +125,11 @@ def rewrite_clustered(spark, path: str, target: str, cols: Sequence[str], rows_p
     target, how many files the new ones replace: (files_removed, files_added).
     """
     df = spark.read.parquet(path)
-    files = max(1, math.ceil(df.count() / rows_per_file))
-    (df.repartitionByRange(files, *cols).sortWithinPartitions(*cols) if len(cols) == 1 else zorder(df, cols, files)).write.parquet(target)
+    if len(cols) == 1:
+        clustered = df.repartitionByRange(max(1, math.ceil(df.count() / rows_per_file)), *cols).sortWithinPartitions(*cols)
+    else:
+        clustered = zorder(df, cols, rows_per_file)
+    clustered.write.parquet(target)
     counts = [(len(storage.list_files(spark, path)), len(storage.list_files(spark, target)))]
     spark.createDataFrame(counts, "files_removed bigint, files_added bigint").write.parquet(f"{target}-report")
     return spark.read.parquet(f"{target}-report")
