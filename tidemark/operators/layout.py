@@ -52,7 +52,7 @@ def compact(
     if pcols:
         rows = rows.where(table.partitions_predicate(spec, chosen))
     version = table.replace_partitions(rows, chosen, operation="OPTIMIZE", data_change=False,
-                                       checked=True, parameters={"partitions": len(chosen)})
+                                       parameters={"partitions": len(chosen)})
     after = {tuple(r[:-1]): r["files"] for r in files_per_partition(table, version).collect()}
     report = [(*p, before[p], after.get(p, 0)) for p in chosen]
     table._log_metrics_note = report

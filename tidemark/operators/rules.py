@@ -7,8 +7,11 @@ CHECK constraints.  All checks of a batch run in one aggregate.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +48,35 @@ def check_batch(df: DataFrame, rules: Mapping[str, str]) -> None:
         raise ConstraintViolation(f"rows fail constraints: {bad}")
 
 
+_REFUSED = "refused row: "
+
+
+def guarded(df: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+    """``df``, made to fail while it is computed if a row doesn't pass all ``checks``.
+
+    ``checks`` maps what is wrong to a condition that good rows fulfil; null
+    passes. So rows are checked by the job that writes them, in one pass. Apply
+    it last: Spark may compute the columns of a join for rows that it then drops.
+    """
+    first = df.columns[0]
+    value = F.col(f"`{first}`")
+    for wrong, condition in checks.items():
+        value = F.when(~F.coalesce(condition, F.lit(True)), F.raise_error(F.lit(_REFUSED + wrong))).otherwise(value)
+    return df.withColumn(first, value)
+
+
+@contextmanager
+def refusals() -> Iterator[None]:
+    """Turn the failure of a job over ``guarded`` rows into a ConstraintViolation."""
+    try:
+        yield
+    except PySparkException as e:
+        found = re.search(f"{_REFUSED}([^\n]*)", str(e))
+        if not found:
+            raise
+        raise ConstraintViolation(found[1].split(" SQLSTATE")[0]) from e
+
+
 def not_null_rule(col: str) -> str:
     return f"`{col}` IS NOT NULL"
 

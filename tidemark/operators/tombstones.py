@@ -35,5 +35,5 @@ class Tombstones:
         touched = self.table.partitions_of(hidden)
         if touched:
             left = self.visible().where(self.table.partitions_predicate(spec, touched))
-            self.table.replace_partitions(left, touched, operation="PURGE", data_change=False, checked=True)
+            self.table.replace_partitions(left, touched, operation="PURGE", data_change=False)
         return touched

@@ -28,7 +28,6 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
-from functools import reduce
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -318,13 +317,14 @@ class VersionedTable:
             writer = writer.partitionBy(*spec.partition_by)
         writer.parquet(f"{self.data}/_commit={commit_id}")
 
-    def _checked(self, df: DataFrame, spec: Spec, besides: Sequence[str] = ()) -> DataFrame:
-        """``df`` laid out for ``spec``; every write passes here before anything is stored.
+    def _laid_out(self, df: DataFrame, spec: Spec, besides: Sequence[str] = ()) -> tuple[DataFrame, dict[str, Column]]:
+        """``df`` laid out for ``spec``, and the checks of its rows; every write passes here.
 
-        Refused are unknown columns (but for ``besides``), columns of another
-        type, rows that fail a constraint, and values that differ from their
-        generated column. Generated columns that are absent are computed, other
-        absent ones are null.
+        Refused are unknown columns (but for ``besides``) and columns of another
+        type. Generated columns that are absent are computed, other absent ones
+        are null. The checks refuse rows that fail a constraint, values that
+        differ from their generated column, and empty texts as partition values,
+        which would read back as null.
         """
         kept = [c for c in besides if c not in spec.schema.names]
         unknown = [c for c in df.columns if c not in spec.schema.names and c not in kept]
@@ -339,19 +339,16 @@ class VersionedTable:
                     )
             elif f.name not in spec.generated:
                 df = df.withColumn(f.name, F.lit(None).cast(f.dataType))
-        df = rules.apply_generated(df, spec.generated)
-        if spec.constraints:
-            rules.check_batch(df, spec.constraints)
-        return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in spec.schema.fields], *kept)
-
-    def _check_partition_values(self, df: DataFrame, spec: Spec) -> None:
-        texts = [c for c in spec.partition_by if isinstance(spec.schema[c].dataType, T.StringType)]
-        if texts:
-            bad = df.where(reduce(lambda a, b: a | b, [F.col(c) == "" for c in texts]))
-            if bad.limit(1).count():
-                raise WriteRejectedError(
-                    "an empty string cannot be a partition value; it would read back as null"
-                )
+        checks = {f"it fails the constraint {name}": F.expr(rule) for name, rule in spec.constraints.items()}
+        checks |= {f"its {c} is empty and can't name a partition": F.col(f"`{c}`") != "" for c in spec.partition_by
+                   if isinstance(spec.schema[c].dataType, T.StringType)}
+        for name, rule in spec.generated.items():
+            if name in df.columns:
+                checks[f"its {name} differs from the column's rule"] = F.col(f"`{name}`").eqNullSafe(F.expr(rule))
+            else:
+                df = df.withColumn(name, F.expr(rule))
+        df = df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in spec.schema.fields], *kept)
+        return df, checks
 
     def commit(
         self,
@@ -366,22 +363,15 @@ class VersionedTable:
         batch_id: int | None = None,
         data_change: bool = True,
         committed_at_ms: int | None = None,
-        checked: bool = False,
     ) -> int:
-        """Write ``df`` as the next version and log it; returns the version.
-
-        ``checked`` tells that the caller already verified the partition
-        values, saving the extra scan.
-        """
+        """Write ``df`` as the next version and log it; returns the version."""
         version = self._next_version()
         if spec is None:
             spec = self.spec()
         commit_id = f"{version:012d}-{uuid.uuid4().hex[:8]}"
         if df is not None:
-            df = self._checked(df, spec)
-            if not checked:
-                self._check_partition_values(df, spec)
-            self._write(df, spec, commit_id)
+            with rules.refusals():
+                self._write(rules.guarded(*self._laid_out(df, spec)), spec, commit_id)
         if not spec.partition_by and replaced == "partitions":
             replaced = "all"
         entry = {
@@ -445,11 +435,11 @@ class VersionedTable:
         without a batch are refused, as a rerun could not tell that they are in.
         """
         spec = self.spec()
-        if df.where(F.col(batch_col).isNull()).limit(1).count():
-            raise WriteRejectedError(f"rows without {batch_col}")
-        df = self._checked(df, spec, besides=[batch_col])
         done = self.applied_batches()
         sizes = {r[0]: r[1] for r in df.groupBy(batch_col).count().collect() if r[0] not in done}
+        if None in sizes:
+            raise WriteRejectedError(f"rows without {batch_col}")
+        df, checks = self._laid_out(df, spec, besides=[batch_col])
         batches = sorted(sizes)
         if not batches:
             return []
@@ -461,15 +451,15 @@ class VersionedTable:
             T.StructType([T.StructField(batch_col, df.schema[batch_col].dataType),
                           T.StructField("_commit", T.StringType()), T.StructField("_tasks", T.LongType())]),
         )
-        self._check_partition_values(df, spec)
         names = [f.name for f in spec.schema.fields]
         share = F.pmod(F.xxhash64(*names), F.col("_tasks"))
         # Each task writes whole batches, but a large batch is shared out over several.
         # An explicit task count keeps adaptive execution from merging the tasks.
         rows = df.join(mapping, batch_col).select(*names, "_commit", share.alias("_share"))
         tasks = max(self.spark.sparkContext.defaultParallelism, sum(sizes.values()) // ROWS_PER_TASK)
-        rows = rows.repartition(tasks, "_commit", "_share").drop("_share")
-        rows.write.mode("append").partitionBy("_commit", *spec.partition_by).parquet(self.data)
+        rows = rules.guarded(rows.repartition(tasks, "_commit", "_share").drop("_share"), checks)
+        with rules.refusals():
+            rows.write.mode("append").partitionBy("_commit", *spec.partition_by).parquet(self.data)
         versions = []
         for i, b in enumerate(batches):
             version = first + i
