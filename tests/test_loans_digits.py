@@ -111,3 +111,14 @@ def test_loan_classifier_quality(spark):
     acc = joined.where(F.col("prediction") == F.col("label")).count() / n
     majority = max(joined.where("label = 1").count(), joined.where("label = 0").count()) / n
     assert acc >= majority
+
+
+def test_open_loans_are_scored_by_their_features_alone(spark, sf001):
+    from tidemark.ml import loans as ML
+
+    loans = spark.read.parquet(f"{sf001}/loans.parquet")
+    found = {r.loan_id: r for r in L.score_open_loans(spark, sf001).collect()}
+    running = loans.where(~F.col("loan_status").isin(ML.FINISHED_STATUSES)).collect()
+    assert {r.loan_id: r.loan_status for r in running} == {i: r.loan_status for i, r in found.items()}
+    assert all(0 <= r.probability <= 1 and r.prediction == (r.probability >= 0.5) for r in found.values())
+    assert len({r.probability for r in found.values()}) > 10

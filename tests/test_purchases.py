@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from tests.oracle import assert_same_rows
 from tidemark import storage
 from tidemark.plans import purchases as P
+from tidemark.plans import release
 
 
 @pytest.mark.parametrize("scale", ["sf001", "odd"])
@@ -16,8 +17,9 @@ from tidemark.plans import purchases as P
     (P.purchases_as_of_time, P.PURCHASES_AS_OF_TIME_SQL),
     (P.purchase_write_modes, P.PURCHASE_WRITE_MODES_SQL),
     (P.customer_spend_view, P.CUSTOMER_SPEND_SQL),
+    (P.restated_monthly_sales, P.MONTHLY_SALES_SQL),
 ], ids=["drop_exact_repeats", "incremental_purchase_totals", "purchases_as_of_time",
-        "purchase_write_modes", "customer_spend_view"])
+        "purchase_write_modes", "customer_spend_view", "restated_monthly_sales"])
 def test_matches_sql(spark, request, scale, query, sql):
     folder = request.getfixturevalue(scale)
     assert_same_rows(query(spark, folder), folder, sql)
@@ -73,3 +75,14 @@ def test_as_of_time_before_first_commit_fails(spark, odd):
 
     with pytest.raises(VersionNotFoundError):
         P.purchases_as_of_time(spark, odd, dt.datetime(1960, 1, 1, tzinfo=dt.timezone.utc))
+
+
+@pytest.mark.parametrize("scale", ["sf001", "odd"])
+def test_release_gate(spark, request, scale):
+    folder = request.getfixturevalue(scale)
+    found = release.release_gate(spark, folder)
+    assert_same_rows(found.drop("samples"), folder, release.FAILING_ROWS_SQL)
+    for r in found.collect():
+        assert len(r.samples) == min(5, r.value)
+        if r["check"] == "age_range":
+            assert all(not 0 <= int(row["age"]) <= 120 for row in r.samples)

@@ -20,9 +20,10 @@ from tidemark.versioned import VersionedTable, WriteRejectedError
     (R.overwrite_dynamic_partitions, R.DYNAMIC_OVERWRITE_SQL),
     (R.delete_date_partition, R.DELETE_LEAP_DAY_SQL),
     (R.ingest_reading_lines, R.READING_LINES_SQL),
+    (R.daily_sensor_summary, R.DAILY_SUMMARY_SQL),
 ], ids=["keep_valid_readings", "hourly_partitioned_append", "compact_readings",
         "auto_compact_load", "overwrite_date_partitions", "overwrite_dynamic_partitions",
-        "delete_date_partition", "ingest_reading_lines"])
+        "delete_date_partition", "ingest_reading_lines", "daily_sensor_summary"])
 def test_matches_sql(spark, request, scale, query, sql):
     folder = request.getfixturevalue(scale)
     assert_same_rows(query(spark, folder), folder, sql)

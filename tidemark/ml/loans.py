@@ -44,12 +44,17 @@ def _year(c: str) -> F.Column:
 
 def prepare_features(loans: DataFrame) -> DataFrame:
     """Finished loans with a bad-loan label and numeric features parsed from text."""
+    return parse_features(loans.where(F.col("loan_status").isin(FINISHED_STATUSES)))
+
+
+def parse_features(loans: DataFrame) -> DataFrame:
+    """Loans with numeric features parsed from text, and the label that their status gives."""
     emp = F.col("emp_length")
     years = F.when(emp == "< 1 year", F.lit(0.0)).otherwise(
         F.regexp_extract(emp, r"^(\d+)\+? years?$", 1).try_cast("float")
     )
     issue_year = _year("issue_d")
-    return loans.where(F.col("loan_status").isin(FINISHED_STATUSES)).select(
+    return loans.select(
         "loan_id", "term", "home_ownership", "purpose", "addr_state",
         F.when(F.col("verification_status") == "Source Verified", F.lit("Verified"))
         .otherwise(F.col("verification_status")).alias("verification_status"),
@@ -67,14 +72,15 @@ def prepare_features(loans: DataFrame) -> DataFrame:
     )
 
 
-def encode_categories(features: DataFrame) -> DataFrame:
+def encode_categories(features: DataFrame, codes: DataFrame | None = None) -> DataFrame:
     """Label and categorical features replaced by their alphabetical codes; null is -1.
 
     All dictionaries come from one numbering job over the distinct
     (column, value) pairs; each column's codes start where its values start.
+    With ``codes`` of other loans, a value that these lack is -1 too.
     """
     cols = ["bad_loan", *CATEGORICAL]
-    codes = column_dictionaries(features, cols).persist()
+    codes = column_dictionaries(features, cols).persist() if codes is None else codes
     out = features
     for c in cols:
         d = codes.where(F.col("_column") == c).select(
@@ -109,8 +115,13 @@ def _assembled(df: DataFrame) -> DataFrame:
     return VectorAssembler(inputCols=CATEGORICAL + NUMERIC, outputCol="features").transform(filled)
 
 
-def training_frames(loans: DataFrame, seed: int = 7) -> tuple[DataFrame, DataFrame]:
-    encoded = encode_categories(prepare_features(loans))
+def open_frame(loans: DataFrame, codes: DataFrame) -> DataFrame:
+    """The loans that are still running, ready for a model trained with ``codes``."""
+    return _assembled(encode_categories(parse_features(loans.where(~F.col("loan_status").isin(FINISHED_STATUSES))), codes))
+
+
+def training_frames(loans: DataFrame, seed: int = 7, codes: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    encoded = encode_categories(prepare_features(loans), codes)
     parts = split(encoded, seed)
     data = _assembled(encoded.join(parts, "loan_id")).withColumn(
         "label", F.col("bad_loan").cast("double")

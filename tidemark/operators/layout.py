@@ -33,7 +33,8 @@ def compact(
 
     Only ``partitions`` (default: every partition with at least ``min_files``
     files) are rewritten.  The commit is marked as no data change, so it adds
-    nothing to the change feed.  Returns files removed and added per partition.
+    nothing to the change feed.  Returns files removed and added per partition,
+    and stores this report beside the table under the new version's number.
     """
     spark = table.spark
     spec = table.spec()
@@ -55,8 +56,9 @@ def compact(
                                        parameters={"partitions": len(chosen)})
     after = {tuple(r[:-1]): r["files"] for r in files_per_partition(table, version).collect()}
     report = [(*p, before[p], after.get(p, 0)) for p in chosen]
-    table._log_metrics_note = report
-    return spark.createDataFrame(report, f"{pschema}, {schema}" if pcols else schema)
+    path = f"{table.root}/compactions/version={version}"
+    spark.createDataFrame(report, f"{pschema}, {schema}" if pcols else schema).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def _interleave(codes: Sequence[Column], bits: int) -> Column:

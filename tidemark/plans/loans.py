@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -71,6 +72,24 @@ def train_loan_classifier(spark: SparkSession, folder: str, seed: int = 7) -> Da
     return scored
 
 
+def score_open_loans(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
+    """How likely each running loan is to turn bad, by a model of the finished ones.
+
+    The model is saved with the codes of its categories and the area under the
+    ROC curve on held-out loans; the running loans are scored with what was saved.
+    """
+    loans, out = _loans(spark, folder), storage.run_folder(spark, "open_loans")
+    L.column_dictionaries(L.prepare_features(loans), ["bad_loan", *L.CATEGORICAL]).write.parquet(f"{out}/codes")
+    codes = spark.read.parquet(f"{out}/codes")
+    train, validation = L.training_frames(loans, seed, codes)
+    L.fit_gbt(train, maxIter=50, maxDepth=3, stepSize=0.05, minInstancesPerNode=30, subsamplingRate=0.8).write().save(f"{out}/model")
+    model = GBTClassificationModel.load(f"{out}/model")
+    L.save_json(spark, f"{out}/metrics", {"area_under_roc": L.area_under_roc(L.score(model, validation), validation)})
+    status = loans.select("loan_id", "loan_status")
+    return L.score(model, L.open_frame(loans, codes)).join(status, "loan_id").select(
+        "loan_id", "loan_status", "probability", "prediction")
+
+
 def tune_loan_classifier(spark: SparkSession, folder: str, seed: int = 7) -> DataFrame:
     """Eight seeded boosted-tree settings; the lowest validation error is chosen and saved."""
     train, validation = L.training_frames(_loans(spark, folder), seed)

@@ -203,3 +203,25 @@ p AS (SELECT DISTINCT customer_id, transaction_date, price FROM purchases WHERE
 SELECT c.country, COUNT(DISTINCT p.customer_id) AS customers, SUM(p.price) AS spend
 FROM p JOIN c ON p.customer_id = c.id GROUP BY c.country
 """
+
+
+def restated_monthly_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's sales as known after every batch that added purchases to it.
+
+    Late purchases restate past months. The report as of a batch is, per month,
+    the last row up to that batch; later batches never change it.
+    """
+    known = _purchases(spark, folder).where("price IS NOT NULL").groupBy(*IDENTITY).agg(F.min("batch_id").alias("batch_id"))
+    added = known.groupBy(F.trunc("transaction_date", "month").alias("month"), "batch_id").agg(
+        F.count("*").alias("new_purchases"), F.sum("price").alias("added"))
+    so_far = Window.partitionBy("month").orderBy("batch_id")
+    return added.select("month", "batch_id", "new_purchases", F.sum("new_purchases").over(so_far).alias("purchases"),
+                        F.sum("added").over(so_far).alias("spend"))
+
+
+MONTHLY_SALES_SQL = """
+WITH k AS (SELECT customer_id, transaction_date, price, min(batch_id) AS b FROM purchases WHERE price IS NOT NULL GROUP BY 1, 2, 3),
+rows_ AS (SELECT DISTINCT date_trunc('month', transaction_date)::DATE AS month, b FROM k)
+SELECT r.month, r.b AS batch_id, count(*) FILTER (k.b = r.b) AS new_purchases, count(*) AS purchases, sum(price) AS spend
+FROM rows_ r JOIN k ON date_trunc('month', k.transaction_date) = r.month AND k.b <= r.b GROUP BY 1, 2
+"""

@@ -263,3 +263,67 @@ WHERE json_valid(line) AND json_type(line) = 'OBJECT'
   AND TRY_CAST(json_extract_string(line, '$.obs_ts') AS TIMESTAMP) IS NOT NULL
   AND COALESCE(json_type(line, '$.value') IN ('NULL', 'DOUBLE', 'BIGINT', 'UBIGINT'), TRUE)
 """
+
+
+class DailySummary:
+    """Observations by day, and a summary per sensor and day that follows them."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark, self.observations, self.summary = spark, f"{root}/observations", f"{root}/summary"
+
+    def load(self, rows: DataFrame) -> None:
+        """Add observations (source, id, sensor, obs_ts, value) and renew the days that they touch.
+
+        Rows with a known source and id are skipped. The observations of a touched
+        day are written anew with the new ones, so a load that is repeated after
+        a stop changes nothing.
+        """
+        new = rows.where(F.col("value").isNotNull() & ~F.isnan("value")).withColumn(
+            "day", F.date_from_unix_date(F.floor(F.unix_micros("obs_ts") / 86_400_000_000).cast("int")))
+        days = [r.day for r in new.select("day").distinct().collect()]
+        if not days:
+            return
+        if storage.exists(self.spark, self.observations):
+            new = new.unionByName(self.spark.read.parquet(self.observations).where(F.col("day").isin(days)))
+        merged = storage.run_folder(self.spark, "daily_summary")
+        new.dropDuplicates(["source", "id"]).write.parquet(merged)
+        self._replace(self.spark.read.parquet(merged), self.observations)
+        own = self.spark.read.parquet(self.observations).where(F.col("day").isin(days))
+        self._replace(own.groupBy("sensor", "day").agg(
+            F.count("*").alias("observations"), F.min("value").alias("min_value"), F.max("value").alias("max_value"),
+            F.median("value").alias("median_value"), F.max(F.struct("obs_ts", "value"))["value"].alias("last_value"),
+        ), self.summary)
+
+    @staticmethod
+    def _replace(rows: DataFrame, path: str) -> None:
+        rows.hint("rebalance", "day").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(path)
+
+
+def daily_sensor_summary(spark: SparkSession, folder: str, loads: int = 3) -> DataFrame:
+    """Daily figures per sensor from readings and JSON lines, kept current over several loads."""
+    root = storage.run_folder(spark, "daily_sensor_summary")
+    lines = rules.parse_reading_lines(read_table(spark, folder, "reading_lines"))
+    lines.where("reason IS NOT NULL").select("line_id", "line", "reason").write.parquet(f"{root}/rejected")
+    observed = ["sensor", "obs_ts", "value"]
+    hour = F.floor((F.unix_seconds("received_at") - F.lit(1_704_067_200)) / 3600)  # since the start of 2024, as in batch
+    rows = _readings(spark, folder).select(F.lit("reading").alias("source"), F.col("reading_id").alias("id"), *observed, "batch").unionByName(
+        lines.where("reason IS NULL").select(F.lit("line").alias("source"), F.col("line_id").alias("id"), *observed, hour.alias("batch")))
+    summary = DailySummary(spark, root)
+    first, last = rows.agg(F.min("batch"), F.max("batch")).first()
+    if first is None:
+        return spark.createDataFrame([], "sensor string, day date, observations bigint, min_value double, max_value double, "
+                                         "median_value double, last_value double")
+    step = (last - first) // loads + 1
+    for start in range(first, last + 1, step):
+        summary.load(rows.where((F.col("batch") >= start) & (F.col("batch") < start + step)).drop("batch"))
+    return spark.read.parquet(summary.summary).select(
+        "sensor", "day", "observations", "min_value", "max_value", "median_value", "last_value")
+
+
+DAILY_SUMMARY_SQL = f"""
+WITH o AS (SELECT DISTINCT ON (reading_id) sensor, obs_ts, value FROM readings
+           UNION ALL SELECT sensor, obs_ts, value FROM ({READING_LINES_SQL}))
+SELECT sensor, timezone('UTC', obs_ts)::DATE AS day, count(*) AS observations, min(value) AS min_value, max(value) AS max_value,
+       median(value) AS median_value, max(struct_pack(a := obs_ts, b := value)).b AS last_value
+FROM o WHERE value IS NOT NULL AND NOT isnan(value) GROUP BY 1, 2
+"""
