@@ -67,11 +67,19 @@ def test_groups_of_texts(spark):
             assert (r.fingerprint & (2**64 - 1), r.component_id) == (prints[r.doc_id], group[r.doc_id])
         else:
             assert r.component_id == 3
-    kept = simhash.keep_one_per_group(spark, docs, "").where("doc_id IS NOT NULL")
-    assert {r.doc_id for r in kept.collect()} == set(group)
+    kept = simhash.keep_one_per_group(spark, docs, "")
+    assert sorted(r.doc_id for r in kept.collect()) == sorted(set(group))
     assert kept.columns == docs.columns
 
 
+def test_one_row_stays_of_rows_without_a_clear_id(spark):
+    one, two, three, four = (" ".join(f"{w}{i}" for i in range(40)) for w in "abcd")
+    rows = [(1, one), (1, one), (None, one), (None, two), (None, two), (2, three), (5, three), (5, four), (None, three)]
+    docs = spark.createDataFrame([(*r, 0, 0) for r in rows], "doc_id long, text string, row int, place int")
+    kept = [(r.doc_id, r.text) for r in simhash.keep_one_per_group(spark, docs, "").collect()]
+    assert sorted(kept, key=repr) == sorted([(1, one), (None, two), (2, three), (5, four)], key=repr)
+
+
 def test_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert simhash.near_duplicate_groups(docs).count() == 0

@@ -25,6 +25,14 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until ``df`` has no such column."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def crc32_of_id(id_col: str = "doc_id") -> Column:
     """The CRC-32 of an id written as decimal text, the basis of train/held-out splits."""
     return F.crc32(F.col(id_col).cast("string").cast("binary"))

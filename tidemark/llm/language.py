@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import crc32_of_id, labelled_sample, text_scorer
+from tidemark.llm.common import crc32_of_id, free_name, labelled_sample, text_scorer
 from tidemark.sources.tables import read_table
 
 WINDOW = 256
@@ -183,9 +183,10 @@ def keep_identified(
     labelled, there is nothing to recognise: every text with a letter stays, as ``und``.
     """
     net = fit(docs)
-    found = with_language(docs, net, "_language")
+    name = free_name(docs, "language")
+    found = with_language(docs, net, name)
     if net is None:
         kept = found.where(F.col("text").rlike(r"\p{L}"))
     else:
-        kept = found.where((F.col("_language.pred") != UNKNOWN) & (F.col("_language.score") >= least_score))
-    return kept.withColumn("lang", F.coalesce("lang", "_language.pred")).select(docs.columns)
+        kept = found.where((F.col(name)["pred"] != UNKNOWN) & (F.col(name)["score"] >= least_score))
+    return kept.withColumn("lang", F.coalesce("lang", F.col(name)["pred"])).select(docs.columns)

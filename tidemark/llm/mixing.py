@@ -22,7 +22,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import WORD, stored
+from tidemark.llm.common import WORD, free_name, stored
 from tidemark.operators.ordinal import number_rows
 from tidemark.sources.tables import read_table
 
@@ -179,9 +179,9 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeat_to_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents of the mix: each row as often as its number of copies."""
-    copies = mix_sources(_sized(docs)).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.col("source").alias("_source"), F.col("copies").alias("_copies")
+    own_id, source, copies, copy = (free_name(docs, name) for name in ("mixed_id", "mixed_source", "copies", "copy"))
+    mix = mix_sources(_sized(docs)).where("copies > 0").select(
+        F.col("doc_id").alias(own_id), F.col("source").alias(source), F.col("copies").alias(copies)
     )
-    same = F.col("doc_id").eqNullSafe(F.col("_id")) & F.col("source").eqNullSafe(F.col("_source"))
-    joined = docs.join(copies, same)
-    return joined.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col("_copies"))).alias("_copy")).select(docs.columns)
+    joined = docs.join(mix, F.col("doc_id").eqNullSafe(F.col(own_id)) & F.col("source").eqNullSafe(F.col(source)))
+    return joined.select(*docs.columns, F.explode(F.sequence(F.lit(1), F.col(copies))).alias(copy)).select(docs.columns)

@@ -20,7 +20,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm.common import text_scorer
+from tidemark.llm.common import free_name, text_scorer
 from tidemark.sources.tables import read_table
 
 
@@ -241,8 +241,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep every document, with its secrets masked and ``n_chars`` brought up to date."""
-    found = docs.withColumn("_masked", masked(F.col("text")))
+    name = free_name(docs, "masked")
+    found = docs.withColumn(name, masked(F.col("text")))
     return found.withColumns({
-        "text": F.coalesce("_masked", "text"),
-        "n_chars": F.when(F.col("_masked").isNull(), F.col("n_chars")).otherwise(F.length("_masked")),
+        "text": F.coalesce(name, "text"),
+        "n_chars": F.when(F.col(name).isNull(), F.col("n_chars")).otherwise(F.length(name)),
     }).select(docs.columns)

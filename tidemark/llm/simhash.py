@@ -23,8 +23,9 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from tidemark.llm.common import stored, text_scorer
+from tidemark.llm.common import free_name, stored, text_scorer
 from tidemark.llm.components import connected_components
 from tidemark.sources.tables import read_table
 
@@ -264,7 +265,25 @@ def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep of each group of near-duplicates the document with the least id."""
-    found = near_duplicate_groups(docs)
-    copies = stored(found.where("doc_id != component_id").select("doc_id"), "simhash")
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one row of each group of near-duplicates, that with the least id.
+
+    Ids that are null or occur in several rows don't tell rows apart. Such rows are
+    looked up by their texts instead, and one of them stays if its group has no
+    other row to keep. Groups without any id count as one per fingerprint.
+    """
+    found = stored(near_duplicate_groups(docs), "simhash")
+    copies = found.where("doc_id != component_id").select("doc_id")
+    unclear = stored(found.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").select("doc_id"), "simhash")
+    if unclear.isEmpty():
+        return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    clear = docs.where("doc_id IS NOT NULL").join(unclear, "doc_id", "left_anti")
+    row, group, fingerprint, place = (free_name(docs, name) for name in ("row", "group", "fingerprint", "place"))
+    rest = docs.join(unclear.select(F.col("doc_id").alias(row)), F.col("doc_id").eqNullSafe(F.col(row)), "left_semi")
+    settled = found.where("doc_id = component_id").join(unclear, "doc_id", "left_anti").select("component_id")
+    groups = found.join(settled, "component_id", "left_anti").select(
+        F.col("fingerprint").alias(row), F.coalesce(F.col("component_id").cast("string"), F.hex("fingerprint")).alias(group)
+    ).distinct()
+    rest = rest.withColumn(fingerprint, fingerprint_column(F.col("text"), 4)).join(groups, F.col(fingerprint) == F.col(row))
+    first = Window.partitionBy(group).orderBy(F.col("doc_id").asc_nulls_last(), "text")
+    one = rest.withColumn(place, F.row_number().over(first)).where(F.col(place) == 1)
+    return clear.join(copies, "doc_id", "left_anti").select(docs.columns).unionByName(one.select(docs.columns))
