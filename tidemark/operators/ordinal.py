@@ -58,11 +58,3 @@ def hash_unit(seed_parts: Sequence[Column]) -> Column:
     """A repeatable pseudo-random number in [0, 1) from the given columns."""
     h = F.xxhash64(*seed_parts)
     return F.pmod(h, F.lit(1 << 30)).cast("double") / float(1 << 30)
-
-
-def dictionary_codes(df: DataFrame, col: str) -> DataFrame:
-    """(value, code): each distinct non-null value's 0-based position in ascending order."""
-    values = df.select(col).where(F.col(col).isNotNull()).distinct()
-    return number_rows(values, [F.col(col)], name="_code").select(
-        col, F.col("_code").cast("int").alias("_code")
-    )

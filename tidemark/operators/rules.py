@@ -2,7 +2,7 @@
 generated columns, JSON line validation and empty-typed column resolution.
 
 A rule fails only when it evaluates to false; a null result passes, as in SQL
-CHECK constraints.  All checks of a batch run in one aggregate.
+CHECK constraints.
 """
 
 from __future__ import annotations
@@ -32,22 +32,6 @@ def split_valid(df: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
     return df.withColumn("failed_rules", failed_rules(rules))
 
 
-def violations(df: DataFrame, rules: Mapping[str, str]) -> dict[str, int]:
-    """Failing row count per SQL rule, from one aggregate."""
-    row = df.agg(
-        *[F.count_if(~F.coalesce(F.expr(sql), F.lit(True))).alias(f"_r{i}")
-          for i, sql in enumerate(rules.values())]
-    ).first()
-    return {name: row[f"_r{i}"] for i, name in enumerate(rules)}
-
-
-def check_batch(df: DataFrame, rules: Mapping[str, str]) -> None:
-    """Raise when any row of the batch fails a rule."""
-    bad = {k: v for k, v in violations(df, rules).items() if v}
-    if bad:
-        raise ConstraintViolation(f"rows fail constraints: {bad}")
-
-
 _REFUSED = "refused row: "
 
 
@@ -77,10 +61,6 @@ def refusals() -> Iterator[None]:
         raise ConstraintViolation(found[1].split(" SQLSTATE")[0]) from e
 
 
-def not_null_rule(col: str) -> str:
-    return f"`{col}` IS NOT NULL"
-
-
 def apply_generated(df: DataFrame, generated: Mapping[str, str]) -> DataFrame:
     """Compute generated columns that are absent; check the ones supplied.
 

@@ -18,7 +18,7 @@ from tidemark.history import History
 from tidemark.operators.changes import CHANGE_OPS, folded, latest_per_key, split_valid_ops
 from tidemark.operators.point_in_time import as_of
 from tidemark.plans.people import changes, people
-from tidemark.sources.tables import CHANGE_VALUE_COLUMNS, PEOPLE_COLUMNS, read_table
+from tidemark.sources.tables import CHANGE_VALUE_COLUMNS, read_table
 from tidemark.versioned import VersionedTable, VersionNotFoundError
 
 PARTITION_BY = ["country"]

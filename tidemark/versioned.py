@@ -473,12 +473,6 @@ class VersionedTable:
             versions.append(version)
         return versions
 
-    def read_commit(self, version: int) -> DataFrame:
-        """Only the rows written by the commit of ``version``."""
-        e = self._entry(version)
-        spec = Spec.from_json(e["spec"])
-        return self._scan(spec, [e["commit_id"]]).select(*[f.name for f in spec.schema.fields])
-
     def overwrite(self, df: DataFrame, operation: str = "WRITE", **kw) -> int:
         """Replace every row as a new version; older versions stay readable."""
         spec = kw.pop("spec", None) or self.spec()
