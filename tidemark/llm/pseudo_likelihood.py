@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +27,13 @@ from tidemark.llm.packing import VOCABULARY, _word_tokenizer
 from tidemark.sources.tables import read_table
 
 SIDE = 4
-HIDDEN = 24
+HIDDEN = 16
 #: Tokens are stored as 16-bit numbers; the last of these stands beyond the ends of a text.
 EDGE = (1 << 16) - 1
-#: So many of the most frequent tokens are classes of their own, the others share classes.
-FREQUENT = 64
-SHARED = 256
+#: Where a token's neighbours lie, counted from the first of them.
+OFFSETS = [k for k in range(2 * SIDE + 1) if k != SIDE]
+#: So many tokens are predicted at once.
+BATCH = 8192
 ROUNDS = 4
 BLOCK = 1024
 KNOWN_WORDS = 200_000
@@ -80,23 +81,24 @@ def count_tokens(tokens: DataFrame) -> np.ndarray:
 
 
 def predict(hidden: np.ndarray, rows: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A softmax over ``rows``: the target's log-probability, and all outcomes' shares and their sum."""
-    z = hidden @ rows[:, :HIDDEN].T
-    z += rows[:, HIDDEN]
-    z -= z.max(axis=1, keepdims=True)
-    own = z[np.arange(len(z)), target]
+    """A softmax over ``rows``: the target's log-probability, and all outcomes' shares and their sum.
+
+    ``hidden`` and ``rows`` have a column per token and per outcome.
+    """
+    z = rows.T @ hidden
+    z -= z.max(axis=0)
+    own = z[target, np.arange(len(target))]
     np.exp(z, out=z)
-    total = z @ np.ones(z.shape[1], dtype=z.dtype)
+    total = np.ones(len(z), dtype=z.dtype) @ z
     return own - np.log(total), z, total
 
 
 def errors(hidden: np.ndarray, rows: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The gradients of the cross-entropy of ``predict`` for ``hidden`` and for ``rows``."""
     _, error, total = predict(hidden, rows, target)
-    error /= total[:, None]
-    error[np.arange(len(error)), target] -= 1
-    back = error @ rows[:, :HIDDEN]
-    return back, error.T @ np.column_stack([hidden, np.ones(len(hidden), dtype=hidden.dtype)])
+    error /= total
+    error[target, np.arange(len(target))] -= 1
+    return rows[:HIDDEN] @ error, hidden @ error.T
 
 
 @dataclass
@@ -104,13 +106,16 @@ class TokenNetwork:
     """Predicts a token's class, then the token within its class.
 
     ``symbol`` ranks the tokens by frequency; one more rank stands for all that
-    the corpus lacks, and one for the edge of a text. ``table`` has all weights:
-    a row for every rank as a neighbour, every position of a neighbour, every
-    class and every rank as a prediction. A row's last two columns are its bias
-    and the sum of its squared gradients.
+    the corpus lacks, and one for the edge of a text. ``group`` gives each rank's
+    class: neighbours in rank share one, the more of them the rarer they are, so
+    that a prediction weighs few outcomes. ``table`` has all weights: a row for
+    every rank as a neighbour, every position of a neighbour, every class and
+    every rank as a prediction. A row's last two columns are its bias and the sum
+    of its squared gradients. Columns are contiguous: the work runs along tokens.
     """
 
     symbol: np.ndarray
+    group: np.ndarray
     table: np.ndarray
     size: int
 
@@ -120,23 +125,25 @@ class TokenNetwork:
         seen = np.flatnonzero(counts)
         ranked = seen[np.argsort(-counts[seen], kind="stable")]
         size = len(ranked) + 1
-        symbol = np.full(EDGE + 1, size - 1)
+        symbol = np.full(EDGE + 1, size - 1, dtype=np.uint16)
         symbol[ranked] = np.arange(size - 1)
         symbol[EDGE] = size
         share = np.append(counts[ranked], 1) / (counts.sum() + 1)
-        classes = np.bincount(cls.class_of(np.arange(size)), share)
+        # classes of 1 / sqrt(share) tokens make classes and members fewest, weighted by use
+        group = np.cumsum(np.sqrt(share)).astype(np.int64)
+        group -= group[0]
+        classes = np.bincount(group, share)
         rng = np.random.default_rng(seed)
-        table = np.zeros((2 * size + 1 + 2 * SIDE + len(classes), HIDDEN + 2), dtype=np.float32)
-        net = cls(symbol, table, size)
+        table = np.zeros((2 * size + 1 + 2 * SIDE + len(classes), HIDDEN + 2), dtype=np.float32, order="F")
+        net = cls(symbol, group, table, size)
         near, mix, heads, members = net.parts()
         near[:, :HIDDEN] = rng.normal(0, 0.3, (len(near), HIDDEN))
         mix[:, :HIDDEN] = rng.normal(0, 0.5, (len(mix), HIDDEN))
         heads[:, HIDDEN], members[:, HIDDEN] = np.log(classes), np.log(share)
         return net
 
-    @staticmethod
-    def class_of(rank: np.ndarray) -> np.ndarray:
-        return np.where(rank < FREQUENT, rank, FREQUENT + (rank - FREQUENT) // SHARED)
+    def copy(self) -> TokenNetwork:
+        return replace(self, table=self.table.copy(order="F"))
 
     def parts(self, table: np.ndarray | None = None) -> list[np.ndarray]:
         """Views of the rows for neighbours, positions, classes and members."""
@@ -144,38 +151,52 @@ class TokenNetwork:
         return np.split(table, [self.size + 1, self.size + 1 + 2 * SIDE, len(table) - self.size])
 
     def hidden(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The neighbours' weights, and what they tell about each symbol but the outer ``SIDE``."""
-        near, mix, _, _ = self.parts()
-        seen, n = np.take(near, symbols, axis=0)[:, :HIDDEN], len(symbols) - 2 * SIDE
-        return seen, np.tanh(sum(m[:HIDDEN] * seen[k : k + n] for k, m in zip(self.offsets(), mix, strict=True)))
+        """The neighbours' weights, and what they tell about each symbol but the outer ``SIDE``.
 
-    @staticmethod
-    def offsets() -> list[int]:
-        return [k for k in range(2 * SIDE + 1) if k != SIDE]
-
-    def shared(self, ranks: np.ndarray) -> Iterator[tuple[np.ndarray, slice]]:
-        """For each shared class among ``ranks``: where it occurs, and its ranks."""
-        order = np.argsort(ranks, kind="stable")
-        groups = self.class_of(ranks[order])
+        A last row of ones stands for the bias.
+        """
+        near, mix, _, _ = self.parts()
+        n = len(symbols) - 2 * SIDE
+        seen, symbols = np.empty((HIDDEN, len(symbols)), dtype=np.float32), symbols.astype(np.int64)
+        found, part = np.ones((HIDDEN + 1, n), dtype=np.float32), np.empty(n, dtype=np.float32)
+        for c in range(HIDDEN):
+            np.take(near[:, c], symbols, out=seen[c], mode="clip")
+            np.multiply(seen[c, :n], mix[0, c], out=found[c])
+            for j, k in enumerate(OFFSETS[1:], 1):
+                found[c] += np.multiply(seen[c, k : k + n], mix[j, c], out=part)
+        np.tanh(found[:HIDDEN], out=found[:HIDDEN])
+        return seen, found
+
+    def sorted_targets(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the inner symbols lie, in the order of their ranks, and these; edges are left out."""
+        target = symbols[SIDE:-SIDE]
+        order = np.argsort(target, kind="stable")[: np.count_nonzero(target < self.size)]
+        return order, target[order].astype(np.int64)
+
+    def shared(self, ranks: np.ndarray) -> Iterator[tuple[slice, slice]]:
+        """For each class of several tokens among the sorted ``ranks``: where it occurs, and its ranks."""
+        groups = self.group[ranks]
         starts = np.flatnonzero(np.diff(groups, prepend=-1))
-        for lo, hi in zip(starts, [*starts[1:], len(order)], strict=True):
-            if groups[lo] >= FREQUENT:
-                first = FREQUENT + (groups[lo] - FREQUENT) * SHARED
-                yield order[lo:hi], slice(first, min(first + SHARED, self.size))
+        firsts = np.searchsorted(self.group, groups[starts]).tolist()
+        ends = np.searchsorted(self.group, groups[starts], side="right").tolist()
+        starts = [*starts.tolist(), len(ranks)]
+        for lo, hi, first, end in zip(starts, starts[1:], firsts, ends, strict=False):
+            if end > first + 1:
+                yield slice(lo, hi), slice(first, end)
 
     def log_probability(self, tokens: np.ndarray) -> np.ndarray:
         """The logarithm of the probability of every token but the outer ``SIDE``; 0 for edges."""
         found = np.zeros(len(tokens) - 2 * SIDE)
-        _, _, heads, members = self.parts()
-        for lo in range(0, len(found), 1 << 13):
-            symbols = self.symbol[tokens[lo : lo + (1 << 13) + 2 * SIDE]]
-            target = symbols[SIDE:-SIDE]
-            at = np.flatnonzero(target < self.size)
-            hidden, target = self.hidden(symbols)[1][at], target[at]
-            each = predict(hidden, heads, self.class_of(target))[0]
-            for rows, own in self.shared(target):
-                each[rows] += predict(hidden[rows], members[own], target[rows] - own.start)[0]
-            found[lo + at] = each
+        _, _, heads, members = (part[:, : HIDDEN + 1].T for part in self.parts())
+        for lo in range(0, len(found), BATCH):
+            symbols = self.symbol[tokens[lo : lo + BATCH + 2 * SIDE]]
+            order, target = self.sorted_targets(symbols)
+            if len(order):
+                hidden = np.take(self.hidden(symbols)[1], order, axis=1)
+                each = predict(hidden, heads, self.group[target])[0]
+                for at, own in self.shared(target):
+                    each[at] += predict(hidden[:, at], members[:, own], target[at] - own.start)[0]
+                found[lo + order] = each
         return found
 
     def score(self, texts: list[bytes]) -> dict[str, np.ndarray]:
@@ -184,45 +205,53 @@ class TokenNetwork:
         text_of = np.repeat(np.arange(len(texts)), sizes + SIDE)
         return {"n_tokens": sizes, "log_likelihood": np.bincount(text_of, each[: len(text_of)], minlength=len(texts))}
 
-    def learn(self, tokens: np.ndarray, steps: np.ndarray, batch: int = 4096, rate: float = 0.1) -> None:
-        """Train on every token with Adagrad; ``steps`` counts the changes of every row."""
-        near, mix, heads, members = self.parts()
+    def learn(self, tokens: np.ndarray, steps: np.ndarray, rate: float = 0.2) -> None:
+        """Train on every token with Adagrad; ``steps`` counts the changes of every row.
+
+        Few tokens are taken in smaller batches, so that they too make many steps.
+        """
+        near, mix, heads, members = (part.T for part in self.parts())
         n_near, n_mix, n_heads, n_members = self.parts(steps)
 
         def change(rows: np.ndarray, at: np.ndarray | slice, count: np.ndarray, gradient: np.ndarray) -> None:
-            own = rows[at]
-            own[:, -1] += np.square(gradient).mean(axis=1)
-            own[:, : gradient.shape[1]] -= rate * gradient / np.sqrt(own[:, -1:] + 1e-8)
-            rows[at] = own
+            own = rows[:, at]
+            own[-1] += np.square(gradient).mean(axis=0)
+            own[: len(gradient)] -= gradient * (rate / np.sqrt(own[-1] + 1e-8))
+            if not isinstance(at, slice):
+                rows[:, at] = own
             count[at] += 1
 
+        batch = min(BATCH, max(32, len(tokens) // 128))
         for lo in range(0, len(tokens) - 2 * SIDE, batch):
             symbols = self.symbol[tokens[lo : lo + batch + 2 * SIDE]]
-            target = symbols[SIDE:-SIDE]
-            at = np.flatnonzero(target < self.size)
-            if not len(at):
+            order, target = self.sorted_targets(symbols)
+            if not len(order):
                 continue
             seen, every = self.hidden(symbols)
-            hidden, target = every[at], target[at]
-            back, gradient = errors(hidden, heads, self.class_of(target))
+            hidden = np.take(every, order, axis=1)
+            back, gradient = errors(hidden, heads[: HIDDEN + 1], self.group[target])
             change(heads, slice(None), n_heads, gradient)
-            for rows, own in self.shared(target):
-                inward, gradient = errors(hidden[rows], members[own], target[rows] - own.start)
-                back[rows] += inward
+            for at, own in self.shared(target):
+                inward, gradient = errors(hidden[:, at], members[: HIDDEN + 1, own], target[at] - own.start)
+                back[:, at] += inward
                 change(members, own, n_members, gradient)
-            inner = np.zeros_like(every)
-            inner[at] = back * (1 - hidden**2)
-            outer, moved = np.zeros_like(seen), np.empty((2 * SIDE, HIDDEN), dtype=np.float32)
-            for j, k in enumerate(self.offsets()):
-                outer[k : k + len(inner)] += mix[j, :HIDDEN] * inner
-                moved[j] = np.einsum("ij,ij->j", seen[k : k + len(inner)], inner)
+            back *= 1 - np.square(hidden[:HIDDEN])
+            n = every.shape[1]
+            inner, outer = np.zeros((HIDDEN, n), dtype=np.float32), np.zeros_like(seen)
+            moved, part = np.empty((HIDDEN, 2 * SIDE), dtype=np.float32), np.empty(n, dtype=np.float32)
+            for c in range(HIDDEN):
+                inner[c, order] = back[c]
+                for j, k in enumerate(OFFSETS):
+                    outer[c, k : k + n] += np.multiply(inner[c], mix[c, j], out=part)
+                    moved[c, j] = seen[c, k : k + n] @ inner[c]
             change(mix, slice(None), n_mix, moved)
             order = np.argsort(symbols, kind="stable")
-            starts = np.flatnonzero(np.diff(symbols[order], prepend=-1))
-            change(near, symbols[order[starts]], n_near, np.add.reduceat(outer[order], starts, axis=0))
+            ranks = symbols[order]
+            starts = np.flatnonzero(np.append(True, ranks[1:] != ranks[:-1]))
+            change(near, ranks[starts], n_near, np.add.reduceat(np.take(outer, order, axis=1), starts, axis=1))
 
 
-def train_round(tokens: DataFrame, net: TokenNetwork, repeats: int) -> None:
+def train_round(tokens: DataFrame, net: TokenNetwork) -> None:
     """Train ``net`` on all of ``tokens``, a copy in each task, and average the changes.
 
     A row of the table moves by the mean over the tasks that changed it, weighted
@@ -230,13 +259,12 @@ def train_round(tokens: DataFrame, net: TokenNetwork, repeats: int) -> None:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = TokenNetwork(net.symbol, net.table.copy(), net.size)
+        own = net.copy()
         steps = np.zeros(len(own.table), dtype=np.float32)
         for batch in batches:
             texts = batch.column(0).to_pylist()
             for lo, hi in chunks([len(t) for t in texts], 1 << 22):
-                for _ in range(repeats):
-                    own.learn(joined(texts[lo:hi]), steps)
+                own.learn(joined(texts[lo:hi]), steps)
         changes = np.column_stack([(own.table - net.table) * steps[:, None], steps])
         for lo in range(0, len(steps), BLOCK):
             if steps[lo : lo + BLOCK].any():
@@ -250,18 +278,15 @@ def train_round(tokens: DataFrame, net: TokenNetwork, repeats: int) -> None:
         net.table[first : first + len(values)] += values[:, :-1] / np.maximum(values[:, -1:], 1)
 
 
-def fit(tokens: DataFrame, least_tokens: int = 4_000_000) -> TokenNetwork:
+def fit(tokens: DataFrame) -> TokenNetwork:
     """Train on every token of ``tokens``, as ``tokenized`` gives them.
 
-    Each round takes another part of the texts. A corpus of fewer than
-    ``least_tokens`` tokens is gone through several times.
+    Each round takes another part of the texts.
     """
     shorten_batches()
-    counts = count_tokens(tokens)
-    net = TokenNetwork.start(counts)
+    net = TokenNetwork.start(count_tokens(tokens))
     for k in range(ROUNDS):
-        part = tokens.where(F.pmod("row", F.lit(ROUNDS)) == k)
-        train_round(part, net, repeats=int(min(50, max(1, least_tokens // max(1, counts.sum())))))
+        train_round(tokens.where(F.pmod("row", F.lit(ROUNDS)) == k), net)
     return net
 
 
