@@ -47,11 +47,14 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{work_root(spark)}/{job}/{uuid.uuid4().hex[:12]}"
 
 
-def _local(path: str) -> str | None:
-    """The OS path of a local-file location, else None (use Hadoop's FileSystem)."""
+def _local(spark: SparkSession, path: str) -> str | None:
+    """The OS path of a local-file location, else None (use Hadoop's FileSystem).
+
+    A path without a scheme lies on the cluster's default file system.
+    """
     if path.startswith("file:"):
         return path[len("file:"):].replace("///", "/", 1) if path.startswith("file:///") else path[5:]
-    if path.startswith("/"):
+    if path.startswith("/") and spark._jsc.hadoopConfiguration().get("fs.defaultFS", "file:").startswith("file:"):
         return path
     return None
 
@@ -63,15 +66,17 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    if _local(path):
-        return os.path.exists(_local(path))
+    local = _local(spark, path)
+    if local:
+        return os.path.exists(local)
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
 
 def mkdirs(spark: SparkSession, path: str) -> None:
-    if _local(path):
-        os.makedirs(_local(path), exist_ok=True)
+    local = _local(spark, path)
+    if local:
+        os.makedirs(local, exist_ok=True)
         return
     fs, p = _fs(spark, path)
     fs.mkdirs(p)
@@ -79,7 +84,7 @@ def mkdirs(spark: SparkSession, path: str) -> None:
 
 def list_dir(spark: SparkSession, path: str) -> list[tuple[str, bool, int]]:
     """Entries of a folder as (name, is_dir, size); empty when it is absent."""
-    local = _local(path)
+    local = _local(spark, path)
     if local:
         if not os.path.isdir(local):
             return []
@@ -131,7 +136,7 @@ def delete_inside(spark: SparkSession, root: str, paths: list[str]) -> int:
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small text file."""
-    local = _local(path)
+    local = _local(spark, path)
     if local:
         with open(local, encoding="utf-8") as f:
             return f.read()
@@ -153,7 +158,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small text file; False when it already exists (never overwrites)."""
-    local = _local(path)
+    local = _local(spark, path)
     if local:
         os.makedirs(os.path.dirname(local), exist_ok=True)
         try:
