@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 CSV_OPTIONS = {
     "header": "true",
@@ -19,8 +20,9 @@ CSV_OPTIONS = {
     "escape": '"',
 }
 
-#: Keeps text exactly: missing values are written as \\N, so empty text stays empty,
-#: and quoted text may hold line breaks.
+#: Keeps text exactly, if it is escaped before writing and unescaped after reading:
+#: missing values are written as \\N, so empty text stays empty, and quoted text may
+#: hold line breaks.
 EXACT_CSV_OPTIONS = CSV_OPTIONS | {"nullValue": "\\N", "lineSep": "\n", "multiLine": "true"}
 
 
@@ -29,22 +31,51 @@ def write_csv(df: DataFrame, path: str, mode: str = "errorifexists") -> None:
     df.write.mode(mode).options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: str, encoding: str = "UTF-8") -> DataFrame:
-    """CSV read with an explicit schema; a header that differs from it is an error."""
+def _text_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema if isinstance(f.dataType, StringType)]
+
+
+def escape_texts(df: DataFrame) -> DataFrame:
+    """Put a backslash before texts that start with one, so that none looks like a missing value."""
+    return df.withColumns({
+        c: F.when(F.col(c).startswith("\\"), F.concat(F.lit("\\"), c)).otherwise(F.col(c)) for c in _text_columns(df)
+    })
+
+
+def unescape_texts(df: DataFrame) -> DataFrame:
+    """Undo ``escape_texts``."""
+    return df.withColumns({
+        c: F.when(F.col(c).startswith("\\"), F.substr(c, F.lit(2))).otherwise(F.col(c)) for c in _text_columns(df)
+    })
+
+
+def read_csv(
+    spark: SparkSession, path: str, schema: str, encoding: str = "UTF-8", line_breaks: bool = True
+) -> DataFrame:
+    """CSV read with an explicit schema; a header that differs from it is an error.
+
+    Without ``line_breaks`` in texts, large files are split over several tasks; a
+    row that has one all the same is an error.
+    """
     return (
         spark.read.options(**CSV_OPTIONS)
         .option("enforceSchema", "false")
         .option("mode", "FAILFAST")
-        .option("multiLine", "true")
+        .option("multiLine", line_breaks)
         .option("encoding", encoding)
         .schema(schema)
         .csv(path)
     )
 
 
-def csv_to_parquet(spark: SparkSession, csv_path: str, schema: str, parquet_path: str) -> DataFrame:
-    """Convert CSV (of any size) to typed Parquet; rows stream through the executors."""
-    read_csv(spark, csv_path, schema).write.mode("errorifexists").parquet(parquet_path)
+def csv_to_parquet(
+    spark: SparkSession, csv_path: str, schema: str, parquet_path: str, line_breaks: bool = False
+) -> DataFrame:
+    """Convert CSV (of any size) to typed Parquet; rows stream through the executors.
+
+    Texts with line breaks must be announced, as files are then read whole.
+    """
+    read_csv(spark, csv_path, schema, line_breaks=line_breaks).write.mode("errorifexists").parquet(parquet_path)
     return spark.read.parquet(parquet_path)
 
 

@@ -36,11 +36,11 @@ def normalize_students(df: DataFrame) -> DataFrame:
 
 
 def student_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
-    """Landed student files, written with ``files.EXACT_CSV_OPTIONS``."""
+    """Landed student files, escaped and written with ``files.EXACT_CSV_OPTIONS``."""
     reader = spark.readStream.schema(STUDENT_FILE_SCHEMA).options(**files.EXACT_CSV_OPTIONS)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return normalize_students(reader.csv(landing))
+    return normalize_students(files.unescape_texts(reader.csv(landing)))
 
 
 def load_students_once(spark: SparkSession, landing: str, target: str, checkpoint: str) -> None:
