@@ -122,3 +122,12 @@ def test_open_loans_are_scored_by_their_features_alone(spark, sf001):
     assert {r.loan_id: r.loan_status for r in running} == {i: r.loan_status for i, r in found.items()}
     assert all(0 <= r.probability <= 1 and r.prediction == (r.probability >= 0.5) for r in found.values())
     assert len({r.probability for r in found.values()}) > 10
+
+
+def test_tuning_chooses_the_setting_with_the_lowest_error(spark, sf0001):
+    found = L.tune_loan_classifier(spark, sf0001).collect()
+    assert [r.setting_id for r in found] == list(range(1, 9))
+    assert len({tuple(sorted(r.parameters.items())) for r in found}) == 8
+    chosen = [r for r in found if r.chosen]
+    assert len(chosen) == 1 and chosen[0].validation_error == min(r.validation_error for r in found)
+    assert all(0 <= r.validation_error <= 1 for r in found)
