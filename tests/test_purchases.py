@@ -41,6 +41,27 @@ def test_totals_rerun_and_restart(spark, odd, monkeypatch):
         assert_same_rows(resumed.read(), odd, P.PURCHASE_TOTALS_SQL)
 
 
+def test_streamed_totals_keep_one_part_of_state_per_core(spark):
+    from tidemark.streaming import loads
+
+    root = storage.run_folder(spark, "streamed-totals")
+    schema = "customer_id bigint, transaction_date date, price double"
+    day = dt.date(2024, 1, 1)
+    for rows in ([(1, day, 5.0), (1, day, 5.0), (2, day, None)], [(1, day, 5.0), (1, day, 6.0)]):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+    totals, cores = P.PurchaseTotals(spark, f"{root}/totals"), spark.sparkContext.defaultParallelism
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 3 * cores)
+    try:
+        loads.run_purchase_totals(spark, f"{root}/landing", totals, f"{root}/checkpoint", schema)
+        assert spark.conf.get("spark.sql.shuffle.partitions") == str(3 * cores)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    parts = [name for name, is_dir, _ in storage.list_dir(spark, f"{root}/checkpoint/state/0") if is_dir and name.isdigit()]
+    assert len(parts) == cores
+    assert [tuple(r) for r in totals.read().collect()] == [(1, day, 11.0, 2)]
+
+
 def test_commit_times_never_decrease(spark, tmp_path):
     def day(d):
         return dt.datetime(2024, 1, d, tzinfo=dt.timezone.utc)

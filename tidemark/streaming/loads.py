@@ -10,6 +10,9 @@ delivered again after a failure changes nothing.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -107,6 +110,29 @@ def run_reading_lines(
     query.awaitTermination()
 
 
+@contextmanager
+def small_state_commits(spark: SparkSession) -> Iterator[None]:
+    """Streams started within keep one part of their state per core, in RocksDB.
+
+    Every micro-batch commits every part, however few rows it has, so parts
+    beyond the cores only cost time. RocksDB holds large parts on disk.
+    """
+    store = "spark.sql.streaming.stateStore"
+    settings = {
+        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
+        f"{store}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{store}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+
+
 def run_purchase_totals(spark: SparkSession, landing: str, totals: PurchaseTotals, checkpoint: str,
                         schema: str, files_per_batch: int = 1) -> None:
     """Add landed purchases to running totals, each purchase once.
@@ -117,11 +143,12 @@ def run_purchase_totals(spark: SparkSession, landing: str, totals: PurchaseTotal
     """
     stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing)
     accepted = stream.where("price IS NOT NULL").select(*IDENTITY).dropDuplicates(IDENTITY)
-    query = (
-        accepted.writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(lambda df, bid: totals.add(df.withColumn("batch_id", F.lit(bid))))
-        .trigger(availableNow=True).start()
-    )
+    with small_state_commits(spark):
+        query = (
+            accepted.writeStream.option("checkpointLocation", checkpoint)
+            .foreachBatch(lambda df, bid: totals.add(df.withColumn("batch_id", F.lit(bid))))
+            .trigger(availableNow=True).start()
+        )
     query.awaitTermination()
 
 
