@@ -78,3 +78,19 @@ def test_student_stream_keeps_text_as_it_is(spark):
     got = {r.line_no: r for r in spark.read.parquet(f"{root}/out").collect()}
     assert [(got[i].graduation_year, got[i].major) for i in range(len(names))] == [r[3:] for r in rows]
     assert [got[i].first_name for i in range(len(names))] == [n and n.split("XX")[0] for n in names]
+
+
+def test_periodic_load_takes_all_landed_files_at_once(spark):
+    from tidemark import storage
+    from tidemark.sources import files
+    from tidemark.streaming import loads
+
+    root = storage.run_folder(spark, "periodic")
+    rows = spark.range(12).selectExpr("'f' AS file_name", "int(id) AS line_no", "'AdaXXVale' AS student_name",
+                                      "'2024' AS graduation_year", "'Art' AS major")  # made-up names
+    rows.repartition(6).write.options(**files.EXACT_CSV_OPTIONS).csv(f"{root}/in")
+    query = loads.start_periodic_student_load(spark, f"{root}/in", f"{root}/out", f"{root}/checkpoint", "1 second")
+    query.processAllAvailable()
+    query.stop()
+    assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [12]
+    assert spark.read.parquet(f"{root}/out").count() == 12

@@ -38,11 +38,9 @@ def normalize_students(df: DataFrame) -> DataFrame:
     )
 
 
-def student_stream(spark: SparkSession, landing: str, files_per_batch: int | None = None) -> DataFrame:
+def student_stream(spark: SparkSession, landing: str) -> DataFrame:
     """Landed student files, escaped and written with ``files.EXACT_CSV_OPTIONS``."""
     reader = spark.readStream.schema(STUDENT_FILE_SCHEMA).options(**files.EXACT_CSV_OPTIONS)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return normalize_students(files.unescape_texts(reader.csv(landing)))
 
 
@@ -59,9 +57,9 @@ def load_students_once(spark: SparkSession, landing: str, target: str, checkpoin
 def start_periodic_student_load(
     spark: SparkSession, landing: str, target: str, checkpoint: str, interval: str = "2 seconds"
 ) -> StreamingQuery:
-    """Load new files every ``interval`` until the returned query is stopped."""
+    """Load all new files every ``interval`` until the returned query is stopped."""
     return (
-        student_stream(spark, landing, files_per_batch=1).writeStream.format("parquet")
+        student_stream(spark, landing).writeStream.format("parquet")
         .option("checkpointLocation", checkpoint).option("path", target)
         .trigger(processingTime=interval).start()
     )
