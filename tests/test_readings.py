@@ -65,6 +65,37 @@ def test_auto_compaction_keeps_limit(spark):
     assert t.read().exceptAll(df).count() == 0 and t.read().count() == 130
 
 
+def test_all_compactions_of_a_load_take_one_job(spark, monkeypatch):
+    monkeypatch.setattr(R, "PARTITION_BY", ["date"])
+    d = [dt.date(2024, 1, 1), dt.date(2024, 1, 2), None]
+    jobs = {}
+    for hours in (18, 90):
+        t, df = _table(spark, [(d[h % 3], float(h), h) for h in range(hours)])
+        spark.sparkContext.setJobGroup(f"load-{hours}", "")
+        R.auto_compact(t, df, "batch", max_files=5)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs[hours] = len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"load-{hours}"))
+    assert jobs[90] <= jobs[18] + 3  # 15 compactions instead of 3
+    merges = [e["version"] for e in t.commits() if e["operation"] == "OPTIMIZE"]
+    assert len(merges) == 15
+    report = spark.read.parquet(f"{t.root}/compactions").collect()
+    assert sorted(r.version for r in report) == merges and {(r.files_removed, r.files_added) for r in report} == {(6, 1)}
+    for version in (merges[0], merges[7] - 1, merges[7], t.latest_version()):
+        appended = sum(e["batch_id"] is not None for e in t.commits() if e["version"] <= version)
+        assert sorted(r.value for r in t.read(version).collect()) == [float(h) for h in range(appended)]
+
+
+def test_a_stopped_load_goes_on_within_the_file_limit(spark, monkeypatch):
+    monkeypatch.setattr(R, "PARTITION_BY", ["date"])
+    t, df = _table(spark, [(dt.date(2024, 1, 1 + h % 2), float(h), h) for h in range(40)])
+    t.append_batches(df.where("batch < 13"), "batch")  # stopped before its compaction
+    R.auto_compact(t, df, "batch", max_files=5)
+    assert sorted(r.value for r in t.read().collect()) == [float(h) for h in range(40)]
+    after = {e["version"]: e["operation"] for e in t.commits()}
+    for version in [v for v in after if v > 14 and after.get(v + 1) != "OPTIMIZE"][::5]:
+        assert max(r.files for r in layout.files_per_partition(t, version).collect()) <= 5
+
+
 def test_overwrite_rejects_rows_outside_filter(spark):
     d = [dt.date(2024, 1, i) for i in (1, 2, 3)]
     rows = [(x, float(i), 0) for x in d for i in range(3)]

@@ -97,17 +97,22 @@ def compact_readings(
     return table.read()
 
 
-def compaction_points(rows: DataFrame, batch_col: str, max_files: int) -> dict[int, list[tuple]]:
+def compaction_points(
+    rows: DataFrame, batch_col: str, max_files: int, held: DataFrame | None = None
+) -> dict[int, list[tuple]]:
     """Batches after which some partition would pass ``max_files`` files, with those partitions.
 
-    Each arrival batch adds one file to each partition it touches; a
-    compaction leaves one file.  So a partition is compacted at its
-    (max_files + 1)-th touch and then after every further ``max_files`` touches.
-    The window runs per date partition over the batches touching it.
+    Each arrival batch adds one file to each partition it touches, besides the
+    ``files`` that ``held`` counts; a compaction leaves one file.  So a partition
+    is compacted at its (max_files + 1)-th file and then after every further
+    ``max_files`` touches.  The window runs per date partition over the batches touching it.
     """
     touches = rows.select(*PARTITION_BY, batch_col).distinct()
     w = Window.partitionBy(*PARTITION_BY).orderBy(batch_col)
     k = F.row_number().over(w)
+    if held is not None:
+        touches = touches.join(F.broadcast(held), PARTITION_BY, "left")
+        k = k + F.coalesce("files", F.lit(0))
     due = touches.withColumn("_k", k).where(
         (F.col("_k") > max_files) & (((F.col("_k") - 1) % max_files) == 0))
     points: dict[int, list[tuple]] = {}
@@ -121,20 +126,28 @@ def auto_compact(
 ) -> VersionedTable:
     """Append batches in order and compact every partition that passes the file limit.
 
-    Batches between two compaction points are written by one job (one
-    version each); at each point the partitions over the limit are compacted.
+    Each append and each compaction is a version of its own; one job writes the
+    files of all of them. Partitions that a stopped load left over the limit are compacted first.
     """
-    points = compaction_points(rows, batch_col, max_files)
-    previous = None
-    for point in sorted(points):
-        segment = rows.where(F.col(batch_col) <= point)
-        if previous is not None:
-            segment = segment.where(F.col(batch_col) > previous)
-        table.append_batches(segment, batch_col)
-        layout.compact(table, points[point], min_files=1)
-        previous = point
-    rest = rows if previous is None else rows.where(F.col(batch_col) > previous)
-    table.append_batches(rest, batch_col)
+    held = layout.files_per_partition(table).persist()
+    over = [tuple(r[c] for c in PARTITION_BY) for r in held.where(F.col("files") > max_files).collect()]
+    if over:
+        layout.compact(table, over, min_files=1)
+        held.unpersist()
+        held = layout.files_per_partition(table).persist()
+    done = list(table.applied_batches())
+    new = rows.where(~F.col(batch_col).isin(done)) if done else rows
+    points = compaction_points(new, batch_col, max_files, held)
+    held.unpersist()
+    versions = table.append_batches(rows, batch_col, merged_after=points)
+    if points:
+        # The same report as of single compactions: each merges one file more than the limit.
+        merges = [e["version"] for e in table.commits() if e["version"] >= versions[0] and e["operation"] == "OPTIMIZE"]
+        report = [(version, *p, max_files + 1, 1) for version, b in zip(merges, sorted(points), strict=True) for p in points[b]]
+        columns = [table.spec().schema[c] for c in PARTITION_BY]
+        numbers = [T.StructField(c, T.LongType()) for c in ("version", "files_removed", "files_added")]
+        table.spark.createDataFrame(report, T.StructType([numbers[0], *columns, *numbers[1:]])).repartition(
+            "version").write.mode("append").partitionBy("version").parquet(f"{table.root}/compactions")
     return table
 
 
