@@ -72,6 +72,24 @@ def test_digit_decoding(spark, request, scale):
             assert r.grid[3][7] == b[28 * 3 + 7] and len(r.grid) == 28
 
 
+def _digits(spark):
+    images = [bytes(i % 256 for i in range(784)), bytes(783), bytes(785), b"", None, bytes([255]) * 784]
+    return spark.createDataFrame([(i, float(i), b) for i, b in enumerate(images)], "id long, label float, features binary")
+
+
+def _without_python(df):
+    return "Python" not in df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_training_rows_need_no_python_workers(spark):
+    from tidemark.ml import digits
+
+    rows = digits.training_rows(_digits(spark).where("id >= 0").localCheckpoint())
+    assert _without_python(rows)
+    found = {r.id: r.features.toArray() for r in rows.collect()}
+    assert set(found) == {0, 5} and abs(found[0][200] - 200 / 255) < 1e-6 and set(found[5]) == {1.0}
+
+
 def test_batches_and_shards(spark, sf001):
     b = D.digit_training_batches(spark, sf001)
     n = b.count()

@@ -1,20 +1,15 @@
 """Digit images: decoding, nested grids, shuffled batches, shards and a classifier.
 
-Image bytes become float arrays in Arrow batches (a pandas UDF over whole
-columns, no per-row Python objects besides the buffers).  Numbering and
-sharding use the distributed ``number_rows``; training uses MLlib.
+Image bytes become arrays of numbers by built-in functions, without Python
+workers.  Numbering and sharding use the distributed ``number_rows``; training uses MLlib.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.functions import pandas_udf
 
 from tidemark.operators.ordinal import number_rows
 
@@ -22,19 +17,20 @@ SIDE = 28
 PIXELS = SIDE * SIDE
 
 
-@pandas_udf(T.ArrayType(T.FloatType()))
-def _bytes_to_floats(images: pd.Series) -> pd.Series:
-    def one(b):
-        if b is None or len(b) != PIXELS:
-            return None
-        return np.frombuffer(b, dtype=np.uint8).astype(np.float32)
+def _byte_values(data: Column, kind: str) -> Column:
+    """The bytes of ``data`` as an array of numbers 0 to 255."""
+    # Latin-1 has one character for each byte, whose code is the byte's value.
+    return F.transform(F.split(F.decode(data, "ISO-8859-1"), ""), lambda c: F.ascii(c).cast(kind))
 
-    return images.map(one)
+
+def is_image(images: Column) -> Column:
+    """Whether there is an image of the right size; never null."""
+    return F.coalesce(F.length(images) == PIXELS, F.lit(False))
 
 
 def decode_pixels(images: Column) -> Column:
     """784 float pixel values in stored order, or null for a missing or wrong-sized image."""
-    return _bytes_to_floats(images)
+    return F.when(is_image(images), _byte_values(images, "float"))
 
 
 def decode_tensors(digits: DataFrame) -> DataFrame:
@@ -95,11 +91,9 @@ def take_by_ordinal(spark, path: str, wanted: list[int], shard_rows: int = 4096)
 
 
 def training_rows(digits: DataFrame) -> DataFrame:
-    decoded = digits.select("id", "label", decode_pixels(F.col("features")).alias("_px"))
-    scaled = F.transform("_px", lambda v: v / 255.0)
-    return decoded.select("id", "label", scaled.alias("pixels")).where(
-        F.col("label").isNotNull() & F.col("pixels").isNotNull()
-    ).withColumn("features", array_to_vector("pixels")).drop("pixels")
+    images = digits.where(F.col("label").isNotNull() & is_image(F.col("features")))
+    scaled = F.transform(decode_pixels(F.col("features")), lambda v: v / 255.0)
+    return images.select("id", "label", array_to_vector(scaled).alias("features"))
 
 
 def fit_classifier(train: DataFrame):
