@@ -90,6 +90,16 @@ def test_training_rows_need_no_python_workers(spark):
     assert set(found) == {0, 5} and abs(found[0][200] - 200 / 255) < 1e-6 and set(found[5]) == {1.0}
 
 
+def test_tensors_need_no_python_workers(spark):
+    from tidemark.ml import digits
+
+    rows = digits.decode_tensors(_digits(spark).localCheckpoint())
+    assert _without_python(rows)
+    found = {r.id: r for r in rows.collect()}
+    assert found[0].pixels == [float(i % 256) for i in range(784)] and found[0].shape == [28, 28]
+    assert all(found[i].pixels is None and found[i].shape is None for i in (1, 2, 3, 4))
+
+
 def test_batches_and_shards(spark, sf001):
     b = D.digit_training_batches(spark, sf001)
     n = b.count()

@@ -34,10 +34,9 @@ def decode_pixels(images: Column) -> Column:
 
 
 def decode_tensors(digits: DataFrame) -> DataFrame:
-    pixels = decode_pixels(F.col("features"))
     return digits.select(
-        "id", "label", pixels.alias("pixels"),
-        F.when(pixels.isNotNull(), F.array(F.lit(SIDE), F.lit(SIDE))).alias("shape"),
+        "id", "label", decode_pixels(F.col("features")).alias("pixels"),
+        F.when(is_image(F.col("features")), F.array(F.lit(SIDE), F.lit(SIDE))).alias("shape"),
     )
 
 
