@@ -100,6 +100,16 @@ def test_tensors_need_no_python_workers(spark):
     assert all(found[i].pixels is None and found[i].shape is None for i in (1, 2, 3, 4))
 
 
+def test_grids_need_no_python_workers(spark):
+    from tidemark.ml import digits
+
+    rows = digits.nested_rows(_digits(spark).localCheckpoint())
+    assert _without_python(rows)
+    found = {r.id: r.grid for r in rows.collect()}
+    assert found[0] == [[(28 * r + c) % 256 for c in range(28)] for r in range(28)]
+    assert all(found[i] is None for i in (1, 2, 3, 4))
+
+
 def test_batches_and_shards(spark, sf001):
     b = D.digit_training_batches(spark, sf001)
     n = b.count()

@@ -42,13 +42,10 @@ def decode_tensors(digits: DataFrame) -> DataFrame:
 
 def nested_rows(digits: DataFrame) -> DataFrame:
     """Images as 28 arrays of 28 integer pixels; the type holds even when all are null."""
-    # The UDF result is projected first: higher-order functions cannot wrap a Python UDF.
-    flat = digits.select("id", decode_pixels(F.col("features")).alias("_px"))
-    ints = F.transform("_px", lambda v: v.cast("int"))
     grid = F.transform(F.sequence(F.lit(0), F.lit(SIDE - 1)),
-                       lambda r: F.slice(ints, r * SIDE + 1, SIDE))
-    grid = F.when(F.col("_px").isNotNull(), grid)
-    return flat.select("id", grid.cast("array<array<int>>").alias("grid"))
+                       lambda r: _byte_values(F.substring(F.col("features"), r * SIDE + 1, F.lit(SIDE)), "int"))
+    grid = F.when(is_image(F.col("features")), grid)
+    return digits.select("id", grid.cast("array<array<int>>").alias("grid"))
 
 
 def shuffled_batches(digits: DataFrame, seed: int, epoch: int, batch_size: int = 32) -> DataFrame:
