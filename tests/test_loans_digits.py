@@ -110,6 +110,15 @@ def test_grids_need_no_python_workers(spark):
     assert all(found[i] is None for i in (1, 2, 3, 4))
 
 
+def test_trees_are_fitted_with_one_task_per_core(spark, monkeypatch):
+    from tidemark.ml import loans as ML
+
+    seen = []
+    monkeypatch.setattr(ML.GBTClassifier, "fit", lambda self, rows: seen.append(rows.rdd.getNumPartitions()))
+    ML.fit_gbt(spark.range(0, 1000, 1, 100))
+    assert seen == [spark.sparkContext.defaultParallelism]
+
+
 def test_batches_and_shards(spark, sf001):
     b = D.digit_training_batches(spark, sf001)
     n = b.count()

@@ -130,6 +130,12 @@ def training_frames(loans: DataFrame, seed: int = 7, codes: DataFrame | None = N
 
 
 def fit_gbt(train: DataFrame, **params):
+    """Boosted trees, fitted with one task per core.
+
+    Every level of every tree is a job over all partitions, and each task reports
+    to the driver; more partitions than cores would only add reports.
+    """
+    train = train.coalesce(train.sparkSession.sparkContext.defaultParallelism)
     gbt = GBTClassifier(featuresCol="features", labelCol="label", seed=11, maxBins=64, **params)
     return gbt.fit(train)
 
