@@ -94,3 +94,27 @@ def test_periodic_load_takes_all_landed_files_at_once(spark):
     query.stop()
     assert [p.numInputRows for p in query.recentProgress if p.numInputRows] == [12]
     assert spark.read.parquet(f"{root}/out").count() == 12
+
+
+def _many_files(spark, tmp_path, monkeypatch):
+    """A table of 20 files, each read by a task of its own, and the folder that a job will write to."""
+    from tidemark import storage
+
+    rows = spark.range(4000).selectExpr(
+        "format_string('id%03d', id % 50) id1", "format_string('id%03d', id % 70) id2", "'x' id3", "int(id) id4", "1 id5", "1 id6",
+        "int(id % 5) v1", "int(id % 15) v2", "double(id) v3")
+    rows.repartition(20).write.parquet(f"{tmp_path}/h2o_groupby.parquet")
+    monkeypatch.setattr(storage, "run_folder", lambda spark, job: f"{tmp_path}/{job}")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+
+
+def test_deletes_share_large_tables_out_over_more_files(spark, tmp_path, monkeypatch):
+    from tidemark import storage
+
+    _many_files(spark, tmp_path, monkeypatch)
+    try:
+        found = H.delete_then_total(spark, str(tmp_path)).first()
+    finally:
+        spark.conf.unset("spark.sql.files.maxPartitionBytes")
+    assert found.rows == sum(i % 15 >= 3 for i in range(4000))
+    assert len(storage.list_files(spark, f"{tmp_path}/delete_then_total/data")) == 20

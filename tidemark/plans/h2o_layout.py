@@ -54,7 +54,7 @@ def delete_then_total(spark: SparkSession, folder: str, soft: bool = True) -> Da
     """Delete rows with v2 < 3 (soft or by rewrite), then total the remaining rows."""
     root = storage.run_folder(spark, "delete_then_total")
     data = f"{root}/data"
-    _h2o(spark, folder).repartition(8).write.parquet(data)
+    _h2o(spark, folder).write.parquet(data)
     pred = F.col("v2") < 3
     if soft:
         rest = soft_delete_positions(spark, data, pred, f"{root}/tombstones")
