@@ -118,3 +118,16 @@ def test_deletes_share_large_tables_out_over_more_files(spark, tmp_path, monkeyp
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert found.rows == sum(i % 15 >= 3 for i in range(4000))
     assert len(storage.list_files(spark, f"{tmp_path}/delete_then_total/data")) == 20
+
+
+def test_merging_small_files_shuffles_nothing(spark, tmp_path, monkeypatch):
+    def refused(self, *args):
+        raise AssertionError("the rows are dealt out anew")
+
+    with monkeypatch.context() as m:
+        m.setattr(type(spark.range(1)), "hint", refused)
+        spark.range(4000).selectExpr(
+            "format_string('id%03d', id % 50) id1", "format_string('id%03d', id % 70) id2", "int(id % 5) v1",
+        ).write.parquet(f"{tmp_path}/h2o_groupby.parquet")
+        found = {(r.version, r["query"]): r for r in H.compare_table_layouts(spark, str(tmp_path)).collect()}
+    assert found[1, "a"].files < found[0, "a"].files / 2

@@ -11,6 +11,9 @@ from tidemark import storage
 from tidemark.operators import layout
 from tidemark.sources.tables import read_table, table_path
 
+#: About so many rows at most go into a merged file.
+MERGED_FILE_ROWS = 2_000_000
+
 
 def _h2o(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "h2o_groupby")
@@ -88,9 +91,11 @@ def compare_table_layouts(spark: SparkSession, folder: str, rows_per_file: int |
     """
     root = storage.run_folder(spark, "table_layouts")
     rows = _h2o(spark, folder)
-    rows_per_file = rows_per_file or rows.count() // 64 + 1
+    count = rows.count()
+    rows_per_file = rows_per_file or count // 64 + 1
     rows.repartition(100).write.parquet(f"{root}/0")
-    spark.read.parquet(f"{root}/0").hint("rebalance").write.parquet(f"{root}/1")
+    # A task reads many small files and writes one, so merging needs no shuffle.
+    spark.read.parquet(f"{root}/0").coalesce(count // MERGED_FILE_ROWS + 1).write.parquet(f"{root}/1")
     layout.rewrite_clustered(spark, f"{root}/1", f"{root}/2", ["id1"], rows_per_file)
     layout.rewrite_clustered(spark, f"{root}/1", f"{root}/3", ["id1", "id2"], rows_per_file)
     asked = {"a": {"id1": "id016"}, "b": {"id2": "id047"}, "c": {"id1": "id016", "id2": "id047"}}
