@@ -29,6 +29,22 @@ def test_words_give_the_ids_of_whole_texts():
             assert ids.tolist() == [*plain.encode(t, add_special_tokens=False).ids, 0], t
 
 
+def test_plain_words_skip_the_steps_before_the_word_model():
+    with open(VOCABULARY, encoding="utf-8") as f:
+        quick = P.WordTokenizer(f.read())
+    whole, sent = quick.tokenizer, []
+
+    class Recorder:
+        def encode(self, text, **options):
+            sent.extend(text.split())
+            return whole.encode(text, **options)
+
+    quick.tokenizer = Recorder()
+    text = "Plain words, éTÉ Straße! it's 12 ?!"
+    assert quick.encode([text.encode()])[0].tolist() == [*whole.encode(text, add_special_tokens=False).ids, 0]
+    assert sent == ["it's", "12", "?!"]
+
+
 @pytest.mark.parametrize("n,spread", [(0, 1.0), (5, 1.0), (700, 1.0), (60_000, 2.0), (60_000, 0.5)])
 def test_plans_hold_all_pieces_in_few_sequences(n, spread):
     rng = np.random.default_rng(n)

@@ -15,11 +15,13 @@ The pieces then take their places in parallel, by their rank in their length.
 
 from __future__ import annotations
 
+import json
 import os
+import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count, islice
+from itertools import chain, count, islice
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -35,6 +37,20 @@ SEPARATOR = 0
 VOCABULARY = "word_bpe_49k.json"
 #: Distinct words whose ids a Python worker remembers, at about half a kilobyte each.
 KNOWN_WORDS = 800_000
+#: Steps before the word model that lower-case a text and split it into runs of letters, digits, and other marks.
+LETTER_STEPS = [
+    {"type": "Sequence", "normalizers": [
+        {"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"},
+    ]},
+    {"type": "Sequence", "pretokenizers": [
+        {"type": "Split", "pattern": {"Regex": r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"},
+         "behavior": "Removed", "invert": True},
+        {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+    ]},
+]
+PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]?)")
+#: The letters by which word models write the bytes that are no visible Latin-1 characters.
+BYTE_LETTERS = {b: 256 + i for i, b in enumerate([*range(33), *range(127, 161), 173])}
 #: A sequence's content as {length: pieces}, and how many sequences have it.
 Configuration = tuple[dict[int, int], int]
 
@@ -44,12 +60,19 @@ class WordTokenizer:
 
     Valid for tokenizers that drop white space, so that a text's ids are those
     of its words in turn. At most ``most_words`` words, and those of the texts
-    at hand, are remembered.
+    at hand, are remembered. Where the tokenizer keeps runs of letters whole,
+    plain words go straight to its word model, which gives the same ids sooner.
     """
 
     def __init__(self, specification: str, most_words: int = KNOWN_WORDS):
         self.tokenizer = Tokenizer.from_str(specification)
+        self.model, steps = self.tokenizer.model, json.loads(specification)
+        self.keeps_letters = [steps["normalizer"], steps["pre_tokenizer"]] == LETTER_STEPS and all(
+            token["content"].startswith("<") for token in steps["added_tokens"]
+        )
         self.most_words = most_words
+        marks = ".,;:!?" if self.keeps_letters else ""
+        self.marks = {mark: [token.id for token in self.model.tokenize(mark)] for mark in marks}
         self.forget()
 
     def forget(self) -> None:
@@ -58,21 +81,38 @@ class WordTokenizer:
         self.learned = 1
         self.ids, self.ends = np.full(1 << 16, SEPARATOR, dtype="<u4"), np.ones(1 << 14, dtype=np.int64)
 
+    def plain_ids(self, word: str) -> list[int] | None:
+        """The ids of a word of Latin letters with at most one punctuation mark behind; None for others."""
+        parts = PLAIN_WORD.fullmatch(word) if self.keeps_letters else None
+        if parts is None:
+            return None
+        letters, mark = parts.groups()
+        letters = letters.lower()
+        if not letters.isascii():
+            letters = letters.encode().decode("latin-1").translate(BYTE_LETTERS)
+        ids = [token.id for token in self.model.tokenize(letters)]
+        return ids + self.marks[mark] if mark else ids
+
     def learn(self, words: list[bytes]) -> None:
         """Store the ids of ``words``, whose numbers follow those learned so far."""
-        for lo in range(0, len(words), 100):
-            decoded = [w.decode("utf-8", "replace") for w in words[lo : lo + 100]]
-            encoding = self.tokenizer.encode(" ".join(decoded), add_special_tokens=False)
-            starts = np.cumsum([0, *(len(w) + 1 for w in decoded)])
-            word_of = np.searchsorted(starts, [a for a, _ in encoding.offsets], side="right") - 1
+        for lo in range(0, len(words), 500):
+            decoded = [w.decode("utf-8", "replace") for w in words[lo : lo + 500]]
+            found = [self.plain_ids(w) for w in decoded]
+            others = [i for i, ids in enumerate(found) if ids is None]
+            encoding = self.tokenizer.encode(" ".join(decoded[i] for i in others), add_special_tokens=False)
+            starts = np.cumsum([0, *(len(decoded[i]) + 1 for i in others)])
+            cuts = np.searchsorted([a for a, _ in encoding.offsets], starts).tolist()
+            ids = encoding.ids
+            for i, a, b in zip(others, cuts, cuts[1:], strict=False):
+                found[i] = ids[a:b]
             first, n = self.learned, self.ends[self.learned - 1]
-            ends = n + np.cumsum(np.bincount(word_of, minlength=len(decoded)))
+            ends = n + np.cumsum([len(ids) for ids in found])
             if first + len(decoded) > len(self.ends):
                 self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
             while ends[-1] > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
             self.ends[first : first + len(decoded)] = ends
-            self.ids[n : ends[-1]] = encoding.ids
+            self.ids[n : ends[-1]] = [*chain.from_iterable(found)]
             self.learned += len(decoded)
 
     def encode(self, texts: list[bytes]) -> list[np.ndarray]:
@@ -80,7 +120,8 @@ class WordTokenizer:
         flat: list[bytes] = []
         text_ends = []
         for text in texts:
-            flat += text.split()
+            # "<" may begin one of the tokenizer's special tokens, which heed case
+            flat += (text.lower() if self.keeps_letters and b"<" not in text else text).split()
             flat.append(b"")
             text_ends.append(len(flat) - 1)
         # words with a number but no ids are left over from a call that failed

@@ -30,10 +30,10 @@ SIDE = 4
 HIDDEN = 16
 #: Tokens are stored as 16-bit numbers; the last of these stands beyond the ends of a text.
 EDGE = (1 << 16) - 1
-#: Where a token's neighbours lie, counted from the first of them.
-OFFSETS = [k for k in range(2 * SIDE + 1) if k != SIDE]
-#: So many tokens are predicted at once.
+#: So many tokens are learned from at once.
 BATCH = 8192
+#: So many are scored at once, with the same result for any number.
+SCORED = 32768
 ROUNDS = 4
 BLOCK = 1024
 KNOWN_WORDS = 200_000
@@ -80,23 +80,29 @@ def count_tokens(tokens: DataFrame) -> np.ndarray:
     return counts
 
 
-def predict(hidden: np.ndarray, rows: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A softmax over ``rows``: the target's log-probability, and all outcomes' shares and their sum.
+def outcomes(hidden: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The logarithms of all outcomes' odds, of which the greatest is 0.
 
     ``hidden`` and ``rows`` have a column per token and per outcome.
     """
     z = rows.T @ hidden
     z -= z.max(axis=0)
+    return z
+
+
+def predict(hidden: np.ndarray, rows: np.ndarray, target: np.ndarray) -> np.ndarray:
+    """The target's log-probability in a softmax over ``rows``."""
+    z = outcomes(hidden, rows)
     own = z[target, np.arange(len(target))]
     np.exp(z, out=z)
-    total = np.ones(len(z), dtype=z.dtype) @ z
-    return own - np.log(total), z, total
+    return own - np.log(np.ones(len(z), dtype=z.dtype) @ z)
 
 
 def errors(hidden: np.ndarray, rows: np.ndarray, target: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The gradients of the cross-entropy of ``predict`` for ``hidden`` and for ``rows``."""
-    _, error, total = predict(hidden, rows, target)
-    error /= total
+    error = outcomes(hidden, rows)
+    np.exp(error, out=error)
+    error *= 1 / (np.ones(len(error), dtype=error.dtype) @ error)
     error[target, np.arange(len(target))] -= 1
     return rows[:HIDDEN] @ error, hidden @ error.T
 
@@ -150,20 +156,21 @@ class TokenNetwork:
         table = self.table if table is None else table
         return np.split(table, [self.size + 1, self.size + 1 + 2 * SIDE, len(table) - self.size])
 
+    def weights(self) -> np.ndarray:
+        """What each position around a token counts for each hidden value; the token itself counts nothing."""
+        return np.insert(self.parts()[1][:, :HIDDEN].T, SIDE, 0, axis=1)
+
     def hidden(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The neighbours' weights, and what they tell about each symbol but the outer ``SIDE``.
 
         A last row of ones stands for the bias.
         """
-        near, mix, _, _ = self.parts()
-        n = len(symbols) - 2 * SIDE
+        near, weights = self.parts()[0], self.weights()
         seen, symbols = np.empty((HIDDEN, len(symbols)), dtype=np.float32), symbols.astype(np.int64)
-        found, part = np.ones((HIDDEN + 1, n), dtype=np.float32), np.empty(n, dtype=np.float32)
+        found = np.ones((HIDDEN + 1, len(symbols) - 2 * SIDE), dtype=np.float32)
         for c in range(HIDDEN):
             np.take(near[:, c], symbols, out=seen[c], mode="clip")
-            np.multiply(seen[c, :n], mix[0, c], out=found[c])
-            for j, k in enumerate(OFFSETS[1:], 1):
-                found[c] += np.multiply(seen[c, k : k + n], mix[j, c], out=part)
+            found[c] = np.correlate(seen[c], weights[c], "valid")
         np.tanh(found[:HIDDEN], out=found[:HIDDEN])
         return seen, found
 
@@ -188,14 +195,14 @@ class TokenNetwork:
         """The logarithm of the probability of every token but the outer ``SIDE``; 0 for edges."""
         found = np.zeros(len(tokens) - 2 * SIDE)
         _, _, heads, members = (part[:, : HIDDEN + 1].T for part in self.parts())
-        for lo in range(0, len(found), BATCH):
-            symbols = self.symbol[tokens[lo : lo + BATCH + 2 * SIDE]]
+        for lo in range(0, len(found), SCORED):
+            symbols = self.symbol[tokens[lo : lo + SCORED + 2 * SIDE]]
             order, target = self.sorted_targets(symbols)
             if len(order):
                 hidden = np.take(self.hidden(symbols)[1], order, axis=1)
-                each = predict(hidden, heads, self.group[target])[0]
+                each = predict(hidden, heads, self.group[target])
                 for at, own in self.shared(target):
-                    each[at] += predict(hidden[:, at], members[:, own], target[at] - own.start)[0]
+                    each[at] += predict(hidden[:, at], members[:, own], target[at] - own.start)
                 found[lo + order] = each
         return found
 
@@ -212,14 +219,14 @@ class TokenNetwork:
         """
         near, mix, heads, members = (part.T for part in self.parts())
         n_near, n_mix, n_heads, n_members = self.parts(steps)
+        results = self.table[-len(n_heads) - self.size :].T
 
-        def change(rows: np.ndarray, at: np.ndarray | slice, count: np.ndarray, gradient: np.ndarray) -> None:
+        def change(rows: np.ndarray, at: np.ndarray | slice, gradient: np.ndarray) -> None:
             own = rows[:, at]
             own[-1] += np.square(gradient).mean(axis=0)
             own[: len(gradient)] -= gradient * (rate / np.sqrt(own[-1] + 1e-8))
             if not isinstance(at, slice):
                 rows[:, at] = own
-            count[at] += 1
 
         batch = min(BATCH, max(32, len(tokens) // 128))
         for lo in range(0, len(tokens) - 2 * SIDE, batch):
@@ -229,26 +236,29 @@ class TokenNetwork:
                 continue
             seen, every = self.hidden(symbols)
             hidden = np.take(every, order, axis=1)
-            back, gradient = errors(hidden, heads[: HIDDEN + 1], self.group[target])
-            change(heads, slice(None), n_heads, gradient)
+            gradient = np.zeros((HIDDEN + 1, results.shape[1]), dtype=np.float32)
+            to_heads, to_members = np.split(gradient, [len(n_heads)], axis=1)
+            back, to_heads[:] = errors(hidden, heads[: HIDDEN + 1], self.group[target])
+            n_heads += 1
             for at, own in self.shared(target):
-                inward, gradient = errors(hidden[:, at], members[: HIDDEN + 1, own], target[at] - own.start)
+                inward, to_members[:, own] = errors(hidden[:, at], members[: HIDDEN + 1, own], target[at] - own.start)
                 back[:, at] += inward
-                change(members, own, n_members, gradient)
+                n_members[own] += 1
+            change(results, slice(None), gradient)
             back *= 1 - np.square(hidden[:HIDDEN])
-            n = every.shape[1]
-            inner, outer = np.zeros((HIDDEN, n), dtype=np.float32), np.zeros_like(seen)
-            moved, part = np.empty((HIDDEN, 2 * SIDE), dtype=np.float32), np.empty(n, dtype=np.float32)
-            for c in range(HIDDEN):
+            inner, outer = np.zeros((HIDDEN, every.shape[1]), dtype=np.float32), np.empty_like(seen)
+            moved = np.empty((HIDDEN, 2 * SIDE + 1), dtype=np.float32)
+            for c, weights in enumerate(self.weights()):
                 inner[c, order] = back[c]
-                for j, k in enumerate(OFFSETS):
-                    outer[c, k : k + n] += np.multiply(inner[c], mix[c, j], out=part)
-                    moved[c, j] = seen[c, k : k + n] @ inner[c]
-            change(mix, slice(None), n_mix, moved)
+                outer[c] = np.convolve(inner[c], weights)
+                moved[c] = np.correlate(seen[c], inner[c], "valid")
+            change(mix, slice(None), np.delete(moved, SIDE, axis=1))
+            n_mix += 1
             order = np.argsort(symbols, kind="stable")
             ranks = symbols[order]
             starts = np.flatnonzero(np.append(True, ranks[1:] != ranks[:-1]))
-            change(near, ranks[starts], n_near, np.add.reduceat(np.take(outer, order, axis=1), starts, axis=1))
+            change(near, ranks[starts], np.add.reduceat(np.take(outer, order, axis=1), starts, axis=1))
+            n_near[ranks[starts]] += 1
 
 
 def train_round(tokens: DataFrame, net: TokenNetwork) -> None:
