@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter
 
 import pytest
@@ -54,3 +55,22 @@ def test_agrees_with_comparing_all_strings(spark, length, array_symbols):
 
 def test_empty_table(spark):
     assert repeats.without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_texts_without_repeats_are_not_shuffled(spark, capsys):
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdef ", k=1000)) for _ in range(300)]
+    texts += [texts[0][:500] + "x"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        left = repeats.without_repeats(docs)
+        assert {r.doc_id: r.n_removed for r in left.collect() if r.n_removed} == {0: 500, 300: 500}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    capsys.readouterr()
+    left.explain("formatted")
+    plan = capsys.readouterr().out.split("Initial Plan")[0]
+    shuffled = [float(n) for n in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan)]
+    assert shuffled and max(shuffled) == 2, plan
